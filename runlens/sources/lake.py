@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from runlens.functions.columns import to_utc_datetime
 from runlens.operators import history
 from runlens.operators.layout import PARTITION_COLUMNS, with_partition_columns
-from runlens.schema import COMMIT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from runlens.schema import COMMIT_SCHEMA, EVENT_SCHEMA
 
 # Target size of the files written by compaction.
 COMPACTION_TARGET_BYTES = 134_217_728
@@ -52,6 +52,12 @@ CHANGE_SCHEMA = T.StructType(
     ]
 )
 _TYPES = {"string": T.StringType(), "double": T.DoubleType(), "bigint": T.LongType(), "int": T.IntegerType()}
+_TYPE_NAMES = {v.simpleString(): k for k, v in _TYPES.items()}
+# Columns every event table has, before any added column.
+BASE_FIELDS = EVENT_SCHEMA.fields + [
+    T.StructField("event_timestamp", T.TimestampType()),
+    T.StructField("commit_id", T.LongType()),
+]
 
 
 def _now() -> dt.datetime:
@@ -95,16 +101,33 @@ class EventTable:
 
     def attach(self, events_path: str, commits_path: str) -> EventTable:
         """Take earlier rows and their commit log from existing Parquet data,
-        read in place and never rewritten."""
-        self._record_change("attach", {"events": events_path, "commits": commits_path})
+        read in place and never rewritten. Columns the rows have beyond the
+        base columns become columns of the table."""
+        base = {f.name for f in BASE_FIELDS}
+        extra = [
+            [f.name, _TYPE_NAMES[f.dataType.simpleString()]]
+            for f in self.spark.read.parquet(events_path).schema.fields
+            if f.name not in base
+        ]
+        self._record_change("attach", {"events": events_path, "commits": commits_path, "columns": extra})
         return self
 
     def added_columns(self) -> list[tuple[str, str]]:
-        return [(c["detail"]["name"], c["detail"]["type"]) for c in self.changes() if c["kind"] == "add_column"]
+        out = []
+        for c in self.changes():
+            if c["kind"] == "attach":
+                out += [(n, t) for n, t in c["detail"]["columns"] if n not in [o[0] for o in out]]
+            elif c["kind"] == "add_column":
+                out.append((c["detail"]["name"], c["detail"]["type"]))
+        return out
 
     def schema(self) -> T.StructType:
-        extra = [T.StructField(n, _TYPES[t]) for n, t in self.added_columns()]
-        return T.StructType(RAW_SCHEMA.fields + extra)
+        """Base columns in record order, then error_code if present, the
+        commit id, and other added columns in the order they were added."""
+        added = [T.StructField(n, _TYPES[t]) for n, t in self.added_columns()]
+        first = [f for f in added if f.name == "error_code"]
+        rest = [f for f in added if f.name != "error_code"]
+        return T.StructType(BASE_FIELDS[:-1] + first + [BASE_FIELDS[-1]] + rest)
 
     def columns(self) -> list[str]:
         return [f.name for f in self.schema().fields]
@@ -245,17 +268,14 @@ class EventTable:
             if name not in rows.columns:
                 rows = rows.withColumn(name, F.lit(None).cast(self.schema()[name].dataType))
         rows = rows.drop("commit_id").select(*[c for c in self.columns() if c != "commit_id"], *PARTITION_COLUMNS)
-        rows.cache()
-        try:
-            added = rows.count()
-            (
-                rows.repartition(*PARTITION_COLUMNS)
-                .write.mode("overwrite")
-                .partitionBy(*PARTITION_COLUMNS)
-                .parquet(f"{self.root}/data/commit_id={commit_id}")
-            )
-        finally:
-            rows.unpersist()
+        folder = f"{self.root}/data/commit_id={commit_id}"
+        (
+            rows.repartitionByRange(*PARTITION_COLUMNS, "event_time")
+            .write.mode("overwrite")
+            .partitionBy(*PARTITION_COLUMNS)
+            .parquet(folder)
+        )
+        added = self._read(folder, partitioned=True).count()
         entry = [(commit_id, _now(), run_id, batch_id, checkpoint, added)]
         (
             self.spark.createDataFrame(entry, LOG_SCHEMA)

@@ -1,9 +1,11 @@
 """The rollup store: rollup rows in Parquet, partitioned by UTC event hour.
 
-Writers add partial rows (one set per micro-batch or rebuild); readers sum
-the rows of each key before any per-row arithmetic. The hour partition
-column is text 'YYYY-MM-DDTHH' so that it sorts in time order and a time
-filter prunes whole hours.
+Writers add partial rows, one set per micro-batch or rebuild, each in its
+own (hour, batch) folders; writing the same batch again replaces its folders
+(dynamic partition overwrite), so a replayed batch is not counted twice.
+Readers sum the rows of each key before any per-row arithmetic. The hour
+partition column is text 'YYYY-MM-DDTHH', which sorts in time order, so a
+time filter prunes whole hours.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from runlens.operators.rollup import merge_rollup
 from runlens.schema import ROLLUP_DIMENSIONS, ROLLUP_METRICS
 
 HOUR_COLUMN = "event_hour"
+BATCH_COLUMN = "batch"
 
 
 def hour_label(ts: Column) -> Column:
@@ -36,27 +39,35 @@ def rollup_schema(dimensions: Sequence[str] = ROLLUP_DIMENSIONS) -> T.StructType
     fields = [T.StructField("time_bucket", T.TimestampType())]
     fields += [T.StructField(d, T.StringType()) for d in dimensions]
     fields += [T.StructField(m, T.LongType()) for m in ROLLUP_METRICS]
-    fields += [T.StructField(HOUR_COLUMN, T.StringType())]
+    fields += [T.StructField(HOUR_COLUMN, T.StringType()), T.StructField(BATCH_COLUMN, T.StringType())]
     return T.StructType(fields)
 
 
 def write_rollup(
     rows: DataFrame,
     path: str,
-    mode: str = "append",
+    batch: str = "0",
     dimensions: Sequence[str] = ROLLUP_DIMENSIONS,
 ) -> None:
-    """Write rollup rows under ``path``, one folder per UTC hour.
+    """Write rollup rows under ``path`` as batch ``batch``, one folder per
+    UTC hour; rows written before under the same batch are replaced.
 
     Rows are range-partitioned by hour, minute and the leading dimensions
     before the write, so each hour lands in few files while a busy hour or
     minute is still split across tasks.
     """
     dims = list(dimensions)
-    laid_out = rows.withColumn(HOUR_COLUMN, hour_label(F.col("time_bucket"))).repartitionByRange(
-        HOUR_COLUMN, "time_bucket", *dims[:2]
+    laid_out = (
+        rows.withColumn(HOUR_COLUMN, hour_label(F.col("time_bucket")))
+        .withColumn(BATCH_COLUMN, F.lit(batch))
+        .repartitionByRange(HOUR_COLUMN, "time_bucket", *dims[:2])
+    )
+    (
+        laid_out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(HOUR_COLUMN, BATCH_COLUMN)
+        .parquet(path)
     )
-    laid_out.write.mode(mode).partitionBy(HOUR_COLUMN).parquet(path)
 
 
 def read_rollup(
@@ -76,5 +87,5 @@ def read_rollup(
             (F.col(HOUR_COLUMN) >= F.lit(hour_label_of(since)))
             & (F.col("time_bucket") >= utc_literal(since))
         )
-    rows = rows.drop(HOUR_COLUMN)
+    rows = rows.drop(HOUR_COLUMN, BATCH_COLUMN)
     return merge_rollup(rows, dimensions) if merged else rows
