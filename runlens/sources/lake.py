@@ -79,14 +79,20 @@ class EventTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._changes: list[dict] | None = None
 
     # ----- the change log -------------------------------------------------
     def changes(self) -> list[dict]:
-        path = f"{self.root}/changes"
-        if not _exists(self.spark, path):
-            return []
-        rows = self.spark.read.schema(CHANGE_SCHEMA).parquet(path).orderBy("change_id").collect()
-        return [{**r.asDict(), "detail": json.loads(r["detail"])} for r in rows]
+        """The table's changes in order. Read once per object; this object is
+        the table's only writer while it is in use."""
+        if self._changes is None:
+            path = f"{self.root}/changes"
+            if not _exists(self.spark, path):
+                self._changes = []
+            else:
+                rows = self.spark.read.schema(CHANGE_SCHEMA).parquet(path).orderBy("change_id").collect()
+                self._changes = [{**r.asDict(), "detail": json.loads(r["detail"])} for r in rows]
+        return list(self._changes)
 
     def _record_change(self, kind: str, detail: dict) -> int:
         change_id = max([c["change_id"] for c in self.changes()], default=-1) + 1
@@ -97,19 +103,21 @@ class EventTable:
             .write.mode("overwrite")
             .parquet(f"{self.root}/changes/change_id={change_id}")
         )
+        self._changes = None
         return change_id
 
     def attach(self, events_path: str, commits_path: str) -> EventTable:
         """Take earlier rows and their commit log from existing Parquet data,
         read in place and never rewritten. Columns the rows have beyond the
         base columns become columns of the table."""
+        events = self.spark.read.parquet(events_path)
         base = {f.name for f in BASE_FIELDS}
-        extra = [
-            [f.name, _TYPE_NAMES[f.dataType.simpleString()]]
-            for f in self.spark.read.parquet(events_path).schema.fields
-            if f.name not in base
-        ]
-        self._record_change("attach", {"events": events_path, "commits": commits_path, "columns": extra})
+        extra = [[f.name, _TYPE_NAMES[f.dataType.simpleString()]] for f in events.schema.fields if f.name not in base]
+        # New commits must not reuse the id of a failed write whose rows are
+        # in the attached data, or those rows would become visible.
+        highest = events.agg(F.max("commit_id")).first()[0]
+        detail = {"events": events_path, "commits": commits_path, "columns": extra, "max_commit_id": highest}
+        self._record_change("attach", detail)
         return self
 
     def added_columns(self) -> list[tuple[str, str]]:
@@ -243,8 +251,11 @@ class EventTable:
 
     # ----- writing --------------------------------------------------------
     def last_commit_id(self) -> int:
+        """The highest commit id in use, recorded or left in attached rows."""
         row = self.commit_log().agg(F.max("commit_id")).first()
-        return -1 if row[0] is None else int(row[0])
+        ids = [int(row[0])] if row[0] is not None else []
+        ids += [c["detail"]["max_commit_id"] for c in self.changes() if c["kind"] == "attach"]
+        return max([i for i in ids if i is not None], default=-1)
 
     def committed_batch(self, checkpoint: str, batch_id: int) -> bool:
         log = self.commit_log()

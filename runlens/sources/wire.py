@@ -236,7 +236,8 @@ def _varint_hex(z: Column) -> Column:
     parts = []
     for k in range(10):
         rest = F.shiftrightunsigned(z, 7 * k)
-        more = F.shiftrightunsigned(z, 7 * (k + 1)) != 0
+        # Shift distances are taken modulo 64, so the tenth byte is always last.
+        more = F.shiftrightunsigned(z, 7 * (k + 1)) != 0 if k < 9 else F.lit(False)
         byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
         piece = F.lpad(F.hex(byte), 2, "0")
         parts.append(piece if k == 0 else F.when(rest != 0, piece).otherwise(F.lit("")))
