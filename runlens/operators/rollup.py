@@ -17,23 +17,40 @@ from runlens.functions.columns import minute_floor
 from runlens.schema import ROLLUP_DIMENSIONS, ROLLUP_METRICS
 
 
-def minute_rollup(events: DataFrame, dimensions: Sequence[str] = ROLLUP_DIMENSIONS) -> DataFrame:
+def clustered_by_time(rows: DataFrame, dimensions: Sequence[str] = ROLLUP_DIMENSIONS) -> DataFrame:
+    """Range-partition rows on the minute and the first two dimensions.
+
+    An aggregate grouped by the minute and all dimensions needs no further
+    shuffle after this, and its output comes out in time ranges, so a write
+    partitioned by hour produces few files per hour. The extra sort keys let
+    a busy minute spread over several tasks.
+    """
+    return rows.repartitionByRange("time_bucket", *list(dimensions)[:2])
+
+
+def minute_rollup(
+    events: DataFrame, dimensions: Sequence[str] = ROLLUP_DIMENSIONS, for_storage: bool = False
+) -> DataFrame:
     """Merge events sharing a UTC minute and all ``dimensions``.
 
     Null dimension values form their own groups and strings compare exactly.
-    The aggregate is partial on the map side, so the shuffle carries at most
-    one row per key and input partition.
+    By default the aggregate is partial on the map side and hash-shuffled on
+    the full key. With ``for_storage`` the rows are range-clustered by time
+    instead (see ``clustered_by_time``), ready for an hourly write with a
+    single shuffle.
     """
     dims = list(dimensions)
+    keyed = events.select(
+        minute_floor(F.col("event_timestamp")).alias("time_bucket"),
+        *dims,
+        "latency_ms",
+        "input_tokens",
+        "output_tokens",
+    )
+    if for_storage:
+        keyed = clustered_by_time(keyed, dims)
     return (
-        events.select(
-            minute_floor(F.col("event_timestamp")).alias("time_bucket"),
-            *dims,
-            "latency_ms",
-            "input_tokens",
-            "output_tokens",
-        )
-        .groupBy("time_bucket", *dims)
+        keyed.groupBy("time_bucket", *dims)
         .agg(
             F.count(F.lit(1)).alias("event_count"),
             F.sum("latency_ms").cast("long").alias("total_latency_ms"),
@@ -43,9 +60,14 @@ def minute_rollup(events: DataFrame, dimensions: Sequence[str] = ROLLUP_DIMENSIO
     )
 
 
-def merge_rollup(rows: DataFrame, dimensions: Sequence[str] = ROLLUP_DIMENSIONS) -> DataFrame:
-    """One row per (time_bucket, dimensions): the sums of the partial rows."""
+def merge_rollup(
+    rows: DataFrame, dimensions: Sequence[str] = ROLLUP_DIMENSIONS, for_storage: bool = False
+) -> DataFrame:
+    """One row per (time_bucket, dimensions): the sums of the partial rows.
+    ``for_storage`` clusters by time as in ``minute_rollup``."""
     dims = list(dimensions)
+    if for_storage:
+        rows = clustered_by_time(rows, dims)
     return rows.groupBy("time_bucket", *dims).agg(
         *[F.sum(m).cast("long").alias(m) for m in ROLLUP_METRICS]
     )

@@ -121,7 +121,8 @@ FROM agent_events
 
 def _rollup_job(spark: SparkSession, folder: str, dims, job: str, out: str | None) -> DataFrame:
     out = out or new_run_dir(spark, job)
-    write_rollup(build_minute_rollup(_current(spark, folder), dims), out, dimensions=dims)
+    rollup = build_minute_rollup(_current(spark, folder), dims, for_storage=True)
+    write_rollup(rollup, out, dimensions=dims, clustered=True)
     return read_rollup(spark, out, merged=False, dimensions=dims)
 
 

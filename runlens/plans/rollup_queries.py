@@ -208,7 +208,7 @@ def merge_rollup_rows(spark: SparkSession, folder: str, out: str | None = None)
     Returns the merged rollup read back from where it was written.
     """
     out = out or new_run_dir(spark, "merged-rollup")
-    write_rollup(merge_rollup(rollup_rows(spark, folder)), out)
+    write_rollup(merge_rollup(rollup_rows(spark, folder), for_storage=True), out, clustered=True)
     return read_rollup(spark, out, merged=False)
 
 

@@ -48,19 +48,22 @@ def write_rollup(
     path: str,
     batch: str = "0",
     dimensions: Sequence[str] = ROLLUP_DIMENSIONS,
+    clustered: bool = False,
 ) -> None:
     """Write rollup rows under ``path`` as batch ``batch``, one folder per
     UTC hour; rows written before under the same batch are replaced.
 
-    Rows are range-partitioned by hour, minute and the leading dimensions
-    before the write, so each hour lands in few files while a busy hour or
-    minute is still split across tasks.
+    Unless ``clustered`` says the rows already come in time ranges (as from
+    ``minute_rollup`` or ``merge_rollup`` with ``for_storage``), they are
+    range-partitioned by minute and the leading dimensions first, so each
+    hour lands in few files while a busy hour or minute is still split
+    across tasks.
     """
     dims = list(dimensions)
-    laid_out = (
-        rows.withColumn(HOUR_COLUMN, hour_label(F.col("time_bucket")))
-        .withColumn(BATCH_COLUMN, F.lit(batch))
-        .repartitionByRange(HOUR_COLUMN, "time_bucket", *dims[:2])
+    if not clustered:
+        rows = rows.repartitionByRange("time_bucket", *dims[:2])
+    laid_out = rows.withColumn(HOUR_COLUMN, hour_label(F.col("time_bucket"))).withColumn(
+        BATCH_COLUMN, F.lit(batch)
     )
     (
         laid_out.write.mode("overwrite")

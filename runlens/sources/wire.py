@@ -1,10 +1,11 @@
 """The topic's wire format: framed Avro records.
 
 A record's value is a magic byte (0), a 4-byte big-endian schema id and an
-Avro binary body written with that schema. Unframing and encoding are plain
-column expressions and stay in the JVM; decoding a body walks variable-length
-fields one after another, so it runs as an Arrow-batched ``mapInArrow`` step
-around the small per-record helper in ``runlens.functions.avro_binary``.
+Avro binary body written with that schema. Unframing and the header checks are
+plain column expressions and stay in the JVM. Decoding a body walks
+variable-length fields one after another, and encoding builds one, so both
+run as Arrow-batched ``mapInArrow`` steps around the small per-record helper
+in ``runlens.functions.avro_binary``.
 
 Checks on a record, in order, and the dead-letter reason of the first that
 fails: value is null (null_value), shorter than 5 bytes (short_header),
@@ -55,6 +56,16 @@ _ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
 _DECODED_KINDS = {f.name: f.kind for f in avro_binary.parse_schema(V1_SCHEMA_JSON)} | {"error_code": "string"}
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over every core when the input has fewer
+    partitions than cores, before a CPU-bound Python step. A large input
+    already has many splits and passes through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _byte_value(b: Column) -> Column:
     return F.conv(F.hex(b), 16, 10).cast("long")
 
@@ -154,7 +165,7 @@ def classify_records(records: DataFrame, registry: dict[int, str]) -> DataFrame:
     version lacks (error_code before v2) come out null. The record's own
     columns pass through the Arrow batches untouched.
     """
-    checked = header_checks(records)
+    checked = spread_for_python(header_checks(records))
     schema = T.StructType(
         checked.schema.fields
         + [T.StructField("reason", T.StringType())]
@@ -219,54 +230,36 @@ def decode_events(records: DataFrame, schema_json: str = V1_SCHEMA_JSON) -> Data
         ]
         + [T.StructField(f.name, _SPARK_TYPES[f.kind]) for f in fields]
     )
-    return records.select("topic", "partition", "offset", "value").mapInArrow(_decode_fixed(schema_json), schema)
-
-
-# ----- encoding, as column expressions -----------------------------------
+    selected = spread_for_python(records.select("topic", "partition", "offset", "value"))
+    return selected.mapInArrow(_decode_fixed(schema_json), schema)
 
 
-def _zigzag(n: Column) -> Column:
-    n = n.cast("long")
-    return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
+# ----- encoding ----------------------------------------------------------
 
 
-def _varint_hex(z: Column) -> Column:
-    """Hex text of the variable-length encoding of an unsigned 64-bit value
-    held in a long: 7 bits per byte, low bits first, high bit = more."""
-    parts = []
-    for k in range(10):
-        rest = F.shiftrightunsigned(z, 7 * k)
-        # Shift distances are taken modulo 64, so the tenth byte is always last.
-        more = F.shiftrightunsigned(z, 7 * (k + 1)) != 0 if k < 9 else F.lit(False)
-        byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
-        piece = F.lpad(F.hex(byte), 2, "0")
-        parts.append(piece if k == 0 else F.when(rest != 0, piece).otherwise(F.lit("")))
-    return F.concat(*parts)
-
-
-def _field_hex(col: Column, field: avro_binary.Field) -> Column:
-    if field.kind == "string":
-        data = F.encode(col, "UTF-8")
-        value = F.concat(_varint_hex(_zigzag(F.length(data))), F.hex(data))
-    else:
-        value = _varint_hex(_zigzag(col))
-    if field.null_branch is None:
-        return value
-    null_hex = f"{2 * field.null_branch:02X}"
-    some_hex = f"{2 * (1 - field.null_branch):02X}"
-    return F.when(col.isNull(), F.lit(null_hex)).otherwise(F.concat(F.lit(some_hex), value))
+def _encode_batches(schema_json: str, schema_id: int):
+    """mapInArrow body: key and framed value of each event."""
+    fields = avro_binary.parse_schema(schema_json)
+    names = [f.name for f in fields]
+    header = bytes([MAGIC_BYTE]) + schema_id.to_bytes(4, "big")
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(n).to_pylist() for n in names]
+            values = [header + avro_binary.encode(row, fields) for row in zip(*columns)]
+            keys = [None if a is None else a.encode("utf-8") for a in batch.column("agent_id").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.binary()), pa.array(values, pa.binary())], names=["key", "value"]
+            )
 
-def avro_value(schema_json: str = V1_SCHEMA_JSON, schema_id: int = V1_SCHEMA_ID) -> Column:
-    """Framed record value: magic byte, big-endian schema id, Avro body of
-    the columns named by the schema's fields."""
-    fields = avro_binary.parse_schema(schema_json)
-    header = F.lit(f"{MAGIC_BYTE:02X}{schema_id:08X}")
-    return F.unhex(F.concat(header, *[_field_hex(F.col(f.name), f) for f in fields]))
+    return run
 
 
 def encode_events(events: DataFrame, schema_json: str = V1_SCHEMA_JSON, schema_id: int = V1_SCHEMA_ID) -> DataFrame:
-    """Topic records of events: key = UTF-8 agent_id, value = framed Avro."""
-    return events.select(
-        F.encode(F.col("agent_id"), "UTF-8").alias("key"), avro_value(schema_json, schema_id).alias("value")
-    )
+    """Topic records of events: key = UTF-8 agent_id, value = magic byte,
+    big-endian schema id and the Avro body of the schema's fields, taken
+    from the columns of the same names."""
+    names = [f.name for f in avro_binary.parse_schema(schema_json)]
+    schema = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
+    selected = events.select(*dict.fromkeys(names + ["agent_id"]))
+    return spread_for_python(selected).mapInArrow(_encode_batches(schema_json, schema_id), schema)

@@ -145,7 +145,8 @@ def ingest_rollup(
         classified = wire.classify_records(batch, registry).persist()
         try:
             tag = f"{key}-{batch_id:010d}"
-            write_rollup(minute_rollup(decoded_events(classified, False)), store, batch=tag)
+            rollup = minute_rollup(decoded_events(classified, False), for_storage=True)
+            write_rollup(rollup, store, batch=tag, clustered=True)
             _write_dead_letters(classified, dead_letters, tag)
         finally:
             classified.unpersist()
