@@ -80,6 +80,11 @@ class EventTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self._changes: list[dict] | None = None
+        # Writer state: highest commit id, and the newest committed batch id
+        # of each checkpoint (a checkpoint's batches commit in order). Read
+        # from the logs once and kept current by ``append``.
+        self._last_commit: int | None = None
+        self._committed: dict[str, int] | None = None
 
     # ----- the change log -------------------------------------------------
     def changes(self) -> list[dict]:
@@ -257,10 +262,21 @@ class EventTable:
         ids += [c["detail"]["max_commit_id"] for c in self.changes() if c["kind"] == "attach"]
         return max([i for i in ids if i is not None], default=-1)
 
+    def _load_writer_state(self) -> None:
+        if self._committed is None:
+            self._last_commit = self.last_commit_id()
+            newest = (
+                self.commit_log()
+                .where(F.col("checkpoint").isNotNull())
+                .groupBy("checkpoint")
+                .agg(F.max("batch_id").alias("batch_id"))
+            )
+            self._committed = {r[0]: int(r[1]) for r in newest.collect()}
+
     def committed_batch(self, checkpoint: str, batch_id: int) -> bool:
-        log = self.commit_log()
-        hit = log.where((F.col("checkpoint") == F.lit(checkpoint)) & (F.col("batch_id") == F.lit(batch_id)))
-        return hit.limit(1).count() > 0
+        """Whether micro-batch ``batch_id`` of ``checkpoint`` is committed."""
+        self._load_writer_state()
+        return batch_id <= self._committed.get(checkpoint, -1)
 
     def append(self, events: DataFrame, run_id: str, batch_id: int, checkpoint: str) -> int | None:
         """Append one micro-batch as one commit; idempotent per (checkpoint,
@@ -273,7 +289,7 @@ class EventTable:
         """
         if self.committed_batch(checkpoint, batch_id):
             return None
-        commit_id = self.last_commit_id() + 1
+        commit_id = self._last_commit + 1
         rows = with_partition_columns(events)
         for name in self.columns():
             if name not in rows.columns:
@@ -294,6 +310,8 @@ class EventTable:
             .write.mode("overwrite")
             .parquet(f"{self.root}/commits/commit_id={commit_id}")
         )
+        self._last_commit = commit_id
+        self._committed[checkpoint] = batch_id
         return commit_id
 
     def data_bytes(self) -> int:
@@ -332,9 +350,14 @@ class EventTable:
         data/ and are read beside the compacted files.
         """
         through = self.last_commit_id()
-        files = max(1, math.ceil(self.data_bytes() / target_bytes))
         recorded = history.recorded(self.rows(), self.commits().where(F.col("commit_id") <= F.lit(through)))
         laid_out = with_partition_columns(recorded.select(*self.columns()))
+        # Each (day, bucket) folder needs a file of its own, so the write can
+        # use up to one task per folder, and no fewer tasks than the target
+        # size asks for.
+        folders = laid_out.select(*PARTITION_COLUMNS).distinct().count()
+        cores = self.spark.sparkContext.defaultParallelism
+        files = max(math.ceil(self.data_bytes() / target_bytes), min(folders, cores), 1)
         change_id = max([c["change_id"] for c in self.changes()], default=-1) + 1
         path = f"{self.root}/compacted-{change_id}"
         (
