@@ -28,6 +28,7 @@ from runlens.operators.analytics import (
     trailing,
 )
 from runlens.operators.rollup import merge_rollup
+from runlens.schema import ROLLUP_DIMENSIONS, ROLLUP_METRICS
 
 # Error rate, in percent, above which the trend card shows 'up'.
 ERROR_TREND_THRESHOLD_PCT = 5
@@ -56,6 +57,13 @@ def dashboard_summary(rows: DataFrame, as_of: Instant) -> DataFrame:
             F.avg(truncating_div("total_latency_ms", "event_count")).alias("model_latency"),
         )
     )
+    return _summary_from_models(per_model)
+
+
+def _summary_from_models(per_model: DataFrame) -> DataFrame:
+    """The one-row summary from one row per model over the trailing day:
+    n1 (events in the last hour), e24 (failures), n24 (events) and
+    model_latency (that model's mean latency)."""
     totals = per_model.agg(
         F.coalesce(F.sum("n1"), F.lit(0)).cast("long").alias("total_events"),
         F.coalesce(F.sum("e24"), F.lit(0)).cast("long").alias("total_errors"),
@@ -77,6 +85,92 @@ def dashboard_summary(rows: DataFrame, as_of: Instant) -> DataFrame:
     )
 
 
+# ----- incremental figures -------------------------------------------------
+#
+# A merged rollup row contributes to the figures through its event count and
+# its truncated mean latency q = total div count. When a micro-batch adds
+# partial rows, only the keys it touches change, so the figures can be kept
+# as sums of per-batch changes: for each touched key, what the merged row
+# contributes after the batch minus what it contributed before. Summed over
+# all batches, the changes equal the contributions of the fully merged rollup.
+
+CONTRIBUTION_COLUMNS = ["time_bucket", "model", "status", "d_rows", "d_q_sum", "d_q_rows", "d_events"]
+
+
+def _signed(merged: DataFrame, sign: int) -> DataFrame:
+    q = truncating_div("total_latency_ms", "event_count")
+    return merged.select(
+        "time_bucket",
+        "model",
+        "status",
+        F.lit(sign).cast("long").alias("d_rows"),
+        (F.lit(sign) * F.coalesce(q, F.lit(0))).cast("long").alias("d_q_sum"),
+        (F.lit(sign) * F.when(q.isNotNull(), 1).otherwise(0)).cast("long").alias("d_q_rows"),
+        (F.lit(sign) * F.col("event_count")).cast("long").alias("d_events"),
+    )
+
+
+def figure_changes(batch_rows: DataFrame, prior_rows: DataFrame) -> DataFrame:
+    """Per (minute, model, status), how a batch's rollup rows change the
+    dashboard figures given the partial rows stored before it.
+
+    Only prior rows whose key the batch touches are read (a null-safe semi
+    join), merged, and compared with the merged rows after the batch.
+    """
+    key = ["time_bucket", *ROLLUP_DIMENSIONS]
+    touched = batch_rows.select(*key).distinct()
+    cond = [prior_rows[c].eqNullSafe(touched[c]) for c in key]
+    before = merge_rollup(prior_rows.join(touched, cond, "left_semi").select(*key, *ROLLUP_METRICS))
+    after = merge_rollup(before.unionByName(batch_rows.select(*key, *ROLLUP_METRICS)))
+    changes = _signed(after, 1).unionByName(_signed(before, -1))
+    return changes.groupBy("time_bucket", "model", "status").agg(
+        *[F.sum(c).cast("long").alias(c) for c in CONTRIBUTION_COLUMNS[3:]]
+    )
+
+
+def figures_from_changes(changes: DataFrame, as_of: Instant) -> dict[str, DataFrame]:
+    """traffic_last_hour, errors_last_day, latency_by_model and
+    dashboard_summary computed from summed figure changes."""
+    recent = changes.where(F.col("time_bucket") >= utc_literal(as_of, minus_hours=24))
+    hour_cut = utc_literal(as_of, minus_hours=1)
+    traffic = (
+        recent.where(F.col("time_bucket") >= hour_cut)
+        .groupBy("time_bucket")
+        .agg(F.sum("d_events").cast("long").alias("requests"), F.sum("d_rows").alias("_rows"))
+        .where(F.col("_rows") > 0)
+        .drop("_rows")
+        .orderBy(F.col("time_bucket").desc())
+    )
+    errors = (
+        recent.where(F.col("status") != F.lit("success"))
+        .groupBy("status")
+        .agg(F.sum("d_events").cast("long").alias("error_count"), F.sum("d_rows").alias("_rows"))
+        .where(F.col("_rows") > 0)
+        .drop("_rows")
+        .orderBy(F.col("error_count").desc(), F.col("status"))
+    )
+    per_model = (
+        recent.groupBy("model")
+        .agg(
+            F.sum(F.when(F.col("time_bucket") >= hour_cut, F.col("d_events"))).alias("n1"),
+            F.sum(F.when(F.col("status") != F.lit("success"), F.col("d_events"))).alias("e24"),
+            F.sum("d_events").alias("n24"),
+            F.try_divide(F.sum("d_q_sum").cast("double"), F.sum("d_q_rows")).alias("model_latency"),
+            F.sum("d_rows").alias("_rows"),
+        )
+        .where(F.col("_rows") > 0)
+    )
+    latency = per_model.select(
+        "model", F.col("model_latency").alias("avg_latency_ms"), F.col("n24").cast("long").alias("requests")
+    ).orderBy(F.col("avg_latency_ms").desc(), F.col("model"))
+    return {
+        "traffic": traffic,
+        "errors": errors,
+        "latency": latency,
+        "summary": _summary_from_models(per_model),
+    }
+
+
 def dashboard_cards(summary: DataFrame) -> DataFrame:
     """The four headline cards as display text, from ``dashboard_summary``."""
     return summary.select(

@@ -62,6 +62,12 @@ def write_rollup(
     dims = list(dimensions)
     if not clustered:
         rows = rows.repartitionByRange("time_bucket", *dims[:2])
+    write_hourly(rows, path, batch)
+
+
+def write_hourly(rows: DataFrame, path: str, batch: str) -> None:
+    """Write rows keyed by ``time_bucket`` into (hour, batch) folders,
+    replacing the folders of the same batch."""
     laid_out = rows.withColumn(HOUR_COLUMN, hour_label(F.col("time_bucket"))).withColumn(
         BATCH_COLUMN, F.lit(batch)
     )

@@ -19,16 +19,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from runlens.functions.columns import to_utc_datetime
 from runlens.operators import dashboard
-from runlens.operators.analytics import errors_last_day, latency_by_model, traffic_last_hour
 from runlens.operators.rollup import minute_rollup
 from runlens.schema import EVENT_FIELDS
 from runlens.sources import wire
 from runlens.sources.lake import EventTable
-from runlens.sources.rollup_store import read_rollup, write_rollup
+from runlens.sources.rollup_store import (
+    BATCH_COLUMN,
+    HOUR_COLUMN,
+    hour_label,
+    hour_label_of,
+    rollup_schema,
+    write_hourly,
+    write_rollup,
+)
 
 # Trigger interval of the production jobs.
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
@@ -101,25 +109,57 @@ def ingest_raw_events(
 
 @dataclass
 class DashboardTables:
-    """Where the refresher writes its result tables, and for which instant.
-    ``as_of`` None means the wall-clock time of each batch."""
+    """Where the refresher keeps its figure changes and result tables, and
+    for which instant. ``as_of`` None means the wall-clock time of each batch."""
 
     folder: str
     as_of: str | dt.datetime | None = None
 
+    @property
+    def changes(self) -> str:
+        return f"{self.folder}/changes"
 
-def refresh_results(spark: SparkSession, store: str, out: DashboardTables) -> None:
-    """Recompute and overwrite the traffic, errors, latency and summary tables
-    from the rollup store. Only the trailing day's hour folders are read."""
+
+_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("time_bucket", T.TimestampType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+    + [T.StructField(c, T.LongType()) for c in dashboard.CONTRIBUTION_COLUMNS[3:]]
+    + [T.StructField(HOUR_COLUMN, T.StringType()), T.StructField(BATCH_COLUMN, T.StringType())]
+)
+
+
+def record_figure_changes(
+    spark: SparkSession, batch_rollup: DataFrame, store: str, tag: str, out: DashboardTables
+) -> None:
+    """Store how batch ``tag`` changes the dashboard figures.
+
+    The prior state is the store without this batch's own rows, read only in
+    the hours the batch touches, so a replayed batch computes the same
+    changes and overwrites them.
+    """
+    hours = [r[0] for r in batch_rollup.select(hour_label(F.col("time_bucket"))).distinct().collect()]
+    prior = (
+        spark.read.schema(rollup_schema())
+        .parquet(store)
+        .where(F.col(HOUR_COLUMN).isin(hours) & (F.col(BATCH_COLUMN) != F.lit(tag)))
+    )
+    write_hourly(dashboard.figure_changes(batch_rollup, prior), out.changes, tag)
+
+
+def refresh_results(spark: SparkSession, out: DashboardTables) -> None:
+    """Overwrite the traffic, errors, latency and summary tables from the
+    stored figure changes of the trailing day, a few rows per minute."""
     as_of = to_utc_datetime(out.as_of) if out.as_of else dt.datetime.now(dt.timezone.utc)
-    rows = read_rollup(spark, store, since=as_of - dt.timedelta(hours=24), merged=False)
-    results = {
-        "traffic": traffic_last_hour(rows, as_of),
-        "errors": errors_last_day(rows, as_of),
-        "latency": latency_by_model(rows, as_of),
-        "summary": dashboard.dashboard_summary(rows, as_of),
-    }
-    for name, df in results.items():
+    since = as_of - dt.timedelta(hours=24)
+    changes = (
+        spark.read.schema(_CHANGES_SCHEMA)
+        .parquet(out.changes)
+        .where(F.col(HOUR_COLUMN) >= F.lit(hour_label_of(since)))
+    )
+    for name, df in dashboard.figures_from_changes(changes, as_of).items():
         df.coalesce(1).write.mode("overwrite").parquet(f"{out.folder}/{name}")
 
 
@@ -135,8 +175,9 @@ def ingest_rollup(
     """Keep the per-minute rollup current: each micro-batch's good records
     are rolled up and written as partial rows into the store by hour.
 
-    With ``results``, the dashboard's result tables are recomputed from the
-    store and overwritten after every batch.
+    With ``results``, each batch also records how it changes the dashboard
+    figures, and the result tables are rebuilt from those changes and
+    overwritten after every batch; no batch rescans the day of rollup rows.
     """
     key = checkpoint_key(checkpoint)
     spark = stream.sparkSession
@@ -145,12 +186,15 @@ def ingest_rollup(
         classified = wire.classify_records(batch, registry).persist()
         try:
             tag = f"{key}-{batch_id:010d}"
-            rollup = minute_rollup(decoded_events(classified, False), for_storage=True)
+            rollup = minute_rollup(decoded_events(classified, False), for_storage=True).persist()
             write_rollup(rollup, store, batch=tag, clustered=True)
             _write_dead_letters(classified, dead_letters, tag)
+            if results is not None:
+                record_figure_changes(spark, rollup, store, tag, results)
+            rollup.unpersist()
         finally:
             classified.unpersist()
         if results is not None:
-            refresh_results(spark, store, results)
+            refresh_results(spark, results)
 
     return _start(stream, handle, checkpoint, trigger, f"rollup-{key}")

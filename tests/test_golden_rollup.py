@@ -140,3 +140,32 @@ def test_time_zone_of_session_does_not_matter(spark, rollup):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r[1] for r in got] == [1, 3, 1]
     assert labels == ["11:01", "11:59", "12:05"]
+
+
+def test_figures_from_batch_changes_equal_direct_figures(spark):
+    from pyspark.sql import functions as F
+
+    events = golden_events(spark)
+    # Three batches; golden rows 1 and 2 share a key and land in different
+    # batches, and the third batch repeats row 2, so merged rows change.
+    batches = [
+        events.where(F.col("latency_ms").isin(100, 1000, 5000, 400)),
+        events.where(F.col("latency_ms").isin(201, 50, 303, 700)),
+        events.where(F.col("latency_ms").isin(600, 900, 201)),
+    ]
+    stored = None
+    changes = None
+    for batch in batches:
+        rolled = minute_rollup(batch)
+        prior = stored if stored is not None else rolled.limit(0)
+        step = dashboard.figure_changes(rolled, prior)
+        changes = step if changes is None else changes.unionByName(step)
+        stored = rolled if stored is None else stored.unionByName(rolled)
+    figures = dashboard.figures_from_changes(changes, AS_OF)
+    assert naive_rows(figures["summary"]) == naive_rows(dashboard.dashboard_summary(stored, AS_OF))
+    assert naive_rows(figures["traffic"]) == naive_rows(analytics.traffic_last_hour(stored, AS_OF))
+    assert naive_rows(figures["errors"]) == naive_rows(analytics.errors_last_day(stored, AS_OF))
+    got = naive_rows(figures["latency"])
+    want = naive_rows(analytics.latency_by_model(stored, AS_OF))
+    assert [(m, n) for m, _, n in got] == [(m, n) for m, _, n in want]
+    assert [a for _, a, _ in got] == pytest.approx([a for _, a, _ in want])

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from runlens.operators import dashboard
+from runlens.operators import analytics, dashboard
 from runlens.operators.rollup import minute_rollup
 from runlens.schema import EVENT_FIELDS
 from runlens.sources import tables, wire
@@ -77,6 +77,10 @@ def _multiset(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
+def _rounded(df):
+    return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+
+
 def test_raw_ingest_survives_restart_and_replay(spark, tmp_path, topic_parts, registry, expected_events):
     source = tmp_path / "source"
     source.mkdir()
@@ -140,5 +144,9 @@ def test_rollup_ingest_and_dashboard_refresh(spark, tmp_path, topic_parts, regis
     assert partial.agg(F.sum("event_count")).first()[0] == expected_events.count()
     summary = spark.read.parquet(f"{results.folder}/summary")
     assert _multiset(summary) == _multiset(dashboard.dashboard_summary(want, AS_OF))
-    traffic = spark.read.parquet(f"{results.folder}/traffic")
-    assert traffic.agg(F.sum("requests")).first()[0] == summary.first()["total_events"]
+    for name, direct in [
+        ("traffic", analytics.traffic_last_hour(want, AS_OF)),
+        ("errors", analytics.errors_last_day(want, AS_OF)),
+        ("latency", analytics.latency_by_model(want, AS_OF)),
+    ]:
+        assert _rounded(spark.read.parquet(f"{results.folder}/{name}")) == _rounded(direct)
