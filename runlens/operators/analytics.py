@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import truncating_div, utc_literal
+from runlens.functions.columns import truncating_div, utc_date, utc_literal
 from runlens.operators.rollup import merge_rollup
 
 Instant = str | dt.datetime
@@ -162,3 +162,16 @@ def agent_breakdown_all_agents(rows: DataFrame, as_of: Instant) -> DataFrame:
 def agent_usage_all_time(rows: DataFrame, agent_id: str) -> DataFrame:
     """One agent over all time: event counts per model and status, unordered."""
     return for_agent(rows, agent_id).groupBy("model", "status").agg(events_sum("usage_count"))
+
+
+def daily_token_usage(rows: DataFrame) -> DataFrame:
+    """Token use per UTC day, agent and model: events, input and output
+    tokens. Sums only, so partial rollup rows need no merge; one partial
+    aggregate per task leaves at most one row per (day, agent, model)."""
+    return rows.groupBy(
+        utc_date(F.col("time_bucket")).alias("day"), F.col("agent_id"), F.col("model")
+    ).agg(
+        events_sum("events"),
+        F.sum("total_input_tokens").cast("long").alias("input_tokens"),
+        F.sum("total_output_tokens").cast("long").alias("output_tokens"),
+    )

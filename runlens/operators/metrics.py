@@ -3,9 +3,11 @@ latency percentiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens.functions.columns import hour_floor
+
 PARTITION_KEY = ["topic", "partition"]
 
 
@@ -167,3 +169,38 @@ def latency_percentiles_approx(events: DataFrame, accuracy: int = APPROX_ACCURAC
         )
         .orderBy("model", "status")
     )
+
+
+def topic_retries(records: DataFrame) -> DataFrame:
+    """Records a producer wrote again: the same key and value as a record
+    at an earlier offset of the same topic partition. Each repeat is listed
+    with the offset of the first copy.
+
+    The shuffle carries a SHA-256 digest of the value instead of the value,
+    and groups are single records or a few copies, so no group is large.
+    """
+    keyed = records.where(F.col("value").isNotNull()).select(
+        "topic",
+        "partition",
+        "offset",
+        "key",
+        F.sha2(F.col("value"), 256).alias("_digest"),
+    )
+    first = F.min("offset").over(Window.partitionBy("topic", "partition", "key", "_digest"))
+    return (
+        keyed.withColumn("first_offset", first)
+        .where(F.col("offset") > F.col("first_offset"))
+        .select("topic", "partition", "offset", "key", "first_offset")
+    )
+
+
+def dead_letter_summary(dead_letters: DataFrame) -> DataFrame:
+    """Dead-letter records per UTC hour of the record time, reason and
+    header schema id."""
+    return (
+        dead_letters.groupBy(
+            hour_floor(F.col("timestamp")).alias("hour"), F.col("reason"), F.col("schema_id")
+        )
+        .agg(F.count(F.lit(1)).alias("records"))
+        .orderBy("hour", "reason", F.col("schema_id").asc_nulls_first())
+    )

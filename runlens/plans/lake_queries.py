@@ -308,3 +308,18 @@ def add_event_column(
 
 
 ADD_EVENT_COLUMN_SQL = f"SELECT *, CAST(NULL AS DOUBLE) AS cost_usd FROM ({_CURRENT_SQL}) c"
+
+
+def topic_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Records the producer wrote again at a later offset, with the offset
+    of the first copy."""
+    return metrics.topic_retries(tables.wire_records(spark, folder))
+
+
+TOPIC_RETRIES_SQL = """
+SELECT topic, "partition", "offset", "key", first_offset FROM (
+  SELECT topic, "partition", "offset", "key",
+         MIN("offset") OVER (PARTITION BY topic, "partition", "key", value) AS first_offset
+  FROM wire_records WHERE value IS NOT NULL
+) WHERE "offset" > first_offset
+"""

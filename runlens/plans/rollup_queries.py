@@ -300,3 +300,17 @@ def api_json_export(
 ) -> DataFrame:
     """The five primary routes' results as JSON rows."""
     return dashboard.api_json_export(rollup_rows(spark, folder), as_of, model, agent_id)
+
+
+def daily_token_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and tokens per UTC day, agent and model, over all time."""
+    return analytics.daily_token_usage(rollup_rows(spark, folder))
+
+
+DAILY_TOKEN_USAGE_SQL = """
+SELECT CAST(time_bucket AT TIME ZONE 'UTC' AS DATE) AS day, agent_id, model,
+       CAST(SUM(event_count) AS BIGINT) AS events,
+       CAST(SUM(total_input_tokens) AS BIGINT) AS input_tokens,
+       CAST(SUM(total_output_tokens) AS BIGINT) AS output_tokens
+FROM rollup_rows GROUP BY 1, 2, 3
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.session import new_run_dir
+from runlens.operators import metrics
 from runlens.sources import tables, wire
 
 
@@ -62,3 +63,8 @@ def encode_events(spark: SparkSession, folder: str, out: str | None = None) -> D
     out = out or new_run_dir(spark, "encoded-records")
     wire.encode_events(tables.agent_events(spark, folder)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def dead_letter_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable records per hour, reason and schema id."""
+    return metrics.dead_letter_summary(wire.split_dead_letters(_classified(spark, folder), with_time=True))

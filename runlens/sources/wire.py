@@ -182,11 +182,11 @@ def decode_versions(classified: DataFrame) -> DataFrame:
     )
 
 
-def split_dead_letters(classified: DataFrame) -> DataFrame:
-    """Records that cannot be decoded, with their bytes and the reason."""
-    return classified.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "key", "value", "schema_id", "reason"
-    )
+def split_dead_letters(classified: DataFrame, with_time: bool = False) -> DataFrame:
+    """Records that cannot be decoded, with their bytes and the reason; with
+    ``with_time`` also the record's timestamp."""
+    columns = ["topic", "partition", "offset", "key", "value", "schema_id", "reason"]
+    return classified.where(F.col("reason").isNotNull()).select(*columns, *(["timestamp"] if with_time else []))
 
 
 def _decode_fixed(schema_json: str):

@@ -139,3 +139,33 @@ def test_encode_then_decode_gives_rows_back(spark):
     enc = enc.withColumn("offset", F.monotonically_increasing_id()).withColumn("timestamp", F.current_timestamp())
     back = wire.decode_versions(wire.classify_records(enc, {wire.V1_SCHEMA_ID: wire.V1_SCHEMA_JSON}))
     assert sorted(tuple(r)[4:14] for r in back.collect()) == sorted(rows)
+
+
+def test_dead_letter_summary_counts_every_dead_letter(spark):
+    from runlens.operators import metrics
+
+    values = [ROW1_V1, None, None, ROW1_V1[:2], ROW1_V1[:-3], ROW3_V2]
+    classified = wire.classify_records(records(spark, values), REGISTRY)
+    summary = metrics.dead_letter_summary(wire.split_dead_letters(classified, with_time=True))
+    got = {(r["reason"], r["schema_id"]): r["records"] for r in summary.collect()}
+    assert got == {("null_value", None): 2, ("short_header", None): 1, ("bad_body", 1): 1}
+    assert {r["hour"] for r in summary.collect()} == {dt.datetime(2024, 1, 2)}
+
+
+def test_topic_retries(spark):
+    from runlens.operators import metrics
+
+    now = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    rows = [
+        (b"agent_1", ROW1_V1, "events", 0, 10, now),
+        (b"agent_1", ROW1_V1, "events", 0, 14, now),  # retry of offset 10
+        (b"agent_1", ROW1_V1, "events", 0, 19, now),  # second retry of offset 10
+        (b"agent_1", ROW1_V1, "events", 1, 3, now),  # same record, other partition
+        (b"agent_2", ROW1_V1, "events", 0, 20, now),  # same value, other key
+        (b"agent_1", None, "events", 0, 21, now),
+        (b"agent_1", None, "events", 0, 22, now),  # null values are not retries
+        (None, ROW3_V1, "events", 0, 30, now),
+        (None, ROW3_V1, "events", 0, 31, now),  # null keys still compare
+    ]
+    got = metrics.topic_retries(spark.createDataFrame(rows, TOPIC_SCHEMA)).collect()
+    assert sorted((r["partition"], r["offset"], r["first_offset"]) for r in got) == [(0, 14, 10), (0, 19, 10), (0, 31, 30)]
