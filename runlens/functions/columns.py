@@ -46,6 +46,12 @@ def utc_literal(value: str | dt.datetime | dt.date, minus_hours: float = 0) -> C
     return F.timestamp_micros(F.lit(micros))
 
 
+def floor_div(value: Column, unit: int) -> Column:
+    """Exact floor division of a long by a positive constant: the dividend is
+    first moved down to a multiple, so the division is exact."""
+    return ((value - F.pmod(value, F.lit(unit))) / F.lit(unit)).cast("long")
+
+
 def _floor_micros(ts: Column, unit: int) -> Column:
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit)))
@@ -68,17 +74,15 @@ def window_floor(ts: Column, seconds: int) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(
-        F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
-    )
+    return F.date_from_unix_date(floor_div(F.unix_micros(ts), _MICROS_PER_DAY).cast("int"))
 
 
 def hour_minute_label(ts: Column) -> Column:
     """'HH:MM' of a timestamp on the UTC 24-hour clock."""
-    seconds = F.floor(F.unix_micros(ts) / F.lit(1_000_000))
-    hours = F.pmod(F.floor(seconds / F.lit(3600)), F.lit(24))
-    minutes = F.pmod(F.floor(seconds / F.lit(60)), F.lit(60))
-    return F.format_string("%02d:%02d", hours.cast("int"), minutes.cast("int"))
+    minutes = floor_div(F.unix_micros(ts), _MICROS_PER_MINUTE)
+    hour_of_day = F.pmod(floor_div(minutes, 60), F.lit(24))
+    minute_of_hour = F.pmod(minutes, F.lit(60))
+    return F.format_string("%02d:%02d", hour_of_day.cast("int"), minute_of_hour.cast("int"))
 
 
 def truncating_div(numerator: str, denominator: str) -> Column:

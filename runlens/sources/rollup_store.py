@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runlens.functions.columns import to_utc_datetime, utc_date, utc_literal
+from runlens.functions.columns import floor_div, to_utc_datetime, utc_date, utc_literal
 from runlens.operators.rollup import merge_rollup
 from runlens.schema import ROLLUP_DIMENSIONS, ROLLUP_METRICS
 
@@ -27,7 +27,7 @@ BATCH_COLUMN = "batch"
 
 def hour_label(ts: Column) -> Column:
     """'YYYY-MM-DDTHH' of a timestamp's UTC hour."""
-    hours = F.pmod(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+    hours = F.pmod(floor_div(F.unix_micros(ts), 3_600_000_000), F.lit(24)).cast("int")
     return F.concat(utc_date(ts).cast("string"), F.lit("T"), F.lpad(hours.cast("string"), 2, "0"))
 
 

@@ -60,10 +60,13 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     """Round-robin the rows over every core when the input has fewer
     partitions than cores, before a CPU-bound Python step. A large input
     already has many splits and passes through unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's splits.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def _byte_value(b: Column) -> Column:
