@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from runlens.functions.columns import to_utc_datetime
+from runlens.functions.columns import to_utc_datetime, utc_date
 from runlens.operators import dashboard
 from runlens.operators.rollup import minute_rollup
 from runlens.schema import EVENT_FIELDS
@@ -32,9 +32,7 @@ from runlens.sources.rollup_store import (
     BATCH_COLUMN,
     HOUR_COLUMN,
     hour_label,
-    hour_label_of,
     rollup_schema,
-    write_hourly,
     write_rollup,
 )
 
@@ -127,7 +125,7 @@ _CHANGES_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
     ]
     + [T.StructField(c, T.LongType()) for c in dashboard.CONTRIBUTION_COLUMNS[3:]]
-    + [T.StructField(HOUR_COLUMN, T.StringType()), T.StructField(BATCH_COLUMN, T.StringType())]
+    + [T.StructField("event_date", T.DateType()), T.StructField(BATCH_COLUMN, T.StringType())]
 )
 
 
@@ -146,7 +144,17 @@ def record_figure_changes(
         .parquet(store)
         .where(F.col(HOUR_COLUMN).isin(hours) & (F.col(BATCH_COLUMN) != F.lit(tag)))
     )
-    write_hourly(dashboard.figure_changes(batch_rollup, prior), out.changes, tag)
+    # A few rows per minute touched: one file per UTC day and batch.
+    (
+        dashboard.figure_changes(batch_rollup, prior)
+        .withColumn("event_date", utc_date(F.col("time_bucket")))
+        .withColumn(BATCH_COLUMN, F.lit(tag))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date", BATCH_COLUMN)
+        .parquet(out.changes)
+    )
 
 
 def refresh_results(spark: SparkSession, out: DashboardTables) -> None:
@@ -157,7 +165,7 @@ def refresh_results(spark: SparkSession, out: DashboardTables) -> None:
     changes = (
         spark.read.schema(_CHANGES_SCHEMA)
         .parquet(out.changes)
-        .where(F.col(HOUR_COLUMN) >= F.lit(hour_label_of(since)))
+        .where(F.col("event_date") >= F.lit(since.date()))
     )
     for name, df in dashboard.figures_from_changes(changes, as_of).items():
         df.coalesce(1).write.mode("overwrite").parquet(f"{out.folder}/{name}")
