@@ -7,6 +7,7 @@ folder under the session's shared folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlens.session import new_run_dir
 from runlens.operators import metrics
@@ -45,16 +46,16 @@ def decode_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_dead_letters(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Route undecodable records to a dead-letter folder, good events to
-    another; returns the dead letters as written."""
-    out = out or new_run_dir(spark, "dead-letters")
-    classified = _classified(spark, folder).persist()
-    try:
-        wire.split_dead_letters(classified).write.mode("overwrite").parquet(f"{out}/dead_letters")
-        wire.decode_versions(classified).write.mode("overwrite").parquet(f"{out}/events")
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(f"{out}/dead_letters")
+    """Route undecodable records to a dead-letter folder and good events to
+    another, in one pass over the topic; returns the dead letters as written.
+
+    Each record is decoded once and written under ``route=dead_letter`` or
+    ``route=event``, so nothing is cached and no record is decoded twice.
+    """
+    out = out or new_run_dir(spark, "routed-records")
+    wire.route_records(_classified(spark, folder)).write.mode("overwrite").partitionBy("route").parquet(out)
+    routed = spark.read.parquet(out)
+    return wire.split_dead_letters(routed.where(F.col("route") == wire.DEAD_LETTER_ROUTE))
 
 
 def encode_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

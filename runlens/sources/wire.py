@@ -185,6 +185,23 @@ def decode_versions(classified: DataFrame) -> DataFrame:
     )
 
 
+DEAD_LETTER_ROUTE = "dead_letter"
+EVENT_ROUTE = "event"
+
+
+def route_records(classified: DataFrame) -> DataFrame:
+    """Classified records with a ``route`` column for a partitioned write:
+    dead letters keep their bytes and reason, events their decoded fields."""
+    dead = F.col("reason").isNotNull()
+    columns = ["topic", "partition", "offset", "timestamp", "schema_id", "reason", *DECODED_FIELDS]
+    return classified.select(
+        *columns,
+        F.when(dead, F.col("key")).alias("key"),
+        F.when(dead, F.col("value")).alias("value"),
+        F.when(dead, F.lit(DEAD_LETTER_ROUTE)).otherwise(F.lit(EVENT_ROUTE)).alias("route"),
+    )
+
+
 def split_dead_letters(classified: DataFrame, with_time: bool = False) -> DataFrame:
     """Records that cannot be decoded, with their bytes and the reason; with
     ``with_time`` also the record's timestamp."""

@@ -166,9 +166,15 @@ def refresh_results(spark: SparkSession, out: DashboardTables) -> None:
         spark.read.schema(_CHANGES_SCHEMA)
         .parquet(out.changes)
         .where(F.col("event_date") >= F.lit(since.date()))
+        .groupBy("time_bucket", "model", "status")
+        .agg(*[F.sum(c).alias(c) for c in dashboard.CONTRIBUTION_COLUMNS[3:]])
+        .persist()
     )
-    for name, df in dashboard.figures_from_changes(changes, as_of).items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{out.folder}/{name}")
+    try:
+        for name, df in dashboard.figures_from_changes(changes, as_of).items():
+            df.coalesce(1).write.mode("overwrite").parquet(f"{out.folder}/{name}")
+    finally:
+        changes.unpersist()
 
 
 def ingest_rollup(
