@@ -297,9 +297,15 @@ def api_json_export(
     as_of=REPORT_TIME,
     model=REPORT_MODEL,
     agent_id=REPORT_AGENT,
+    out: str | None = None,
 ) -> DataFrame:
-    """The five primary routes' results as JSON rows."""
-    return dashboard.api_json_export(rollup_rows(spark, folder), as_of, model, agent_id)
+    """The five primary routes' results as JSON objects, written one JSON
+    line per result row into a folder per route; returns the written rows."""
+    out = out or new_run_dir(spark, "api-json")
+    exported = dashboard.api_json_export(rollup_rows(spark, folder), as_of, model, agent_id)
+    exported.write.mode("overwrite").partitionBy("route").text(out)
+    written = spark.read.text(out).withColumnRenamed("value", "json")
+    return written.select("route", "json")
 
 
 def daily_token_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,6 +111,13 @@ class EventTable:
         self._changes = None
         return change_id
 
+    def create_if_missing(self) -> EventTable:
+        """Record the table's creation, with its base columns, unless it has
+        any change already."""
+        if not self.changes():
+            self._record_change("create", {"columns": [f.name for f in BASE_FIELDS]})
+        return self
+
     def attach(self, events_path: str, commits_path: str) -> EventTable:
         """Take earlier rows and their commit log from existing Parquet data,
         read in place and never rewritten. Columns the rows have beyond the

@@ -89,6 +89,7 @@ def ingest_raw_events(
     added to the table first when missing, so earlier rows read it as null.
     Undecodable records go to ``dead_letters``.
     """
+    table.create_if_missing()
     if with_error_code and "error_code" not in table.columns():
         table.add_column("error_code", "string")
     run_id = str(uuid.uuid4())

@@ -44,3 +44,14 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
         folder, name = os.path.split(local.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Write (key, value) records to a topic with Spark's Kafka sink."""
+    (
+        records.select("key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )

@@ -46,3 +46,30 @@ def con(folder):
 @pytest.mark.parametrize("query,sql,name", list(_cases()))
 def test_query_matches_sql(spark, folder, con, query, sql, name):
     assert_same(query(spark, folder), con, sql, ordered_by=DESCENDING.get(name))
+
+
+def test_json_export_matches_route_results(spark, sf001):
+    import datetime as dt
+    import json
+
+    routes = {
+        "traffic": rollup_queries.traffic_last_hour(spark, sf001),
+        "errors": rollup_queries.errors_last_day(spark, sf001),
+        "latency": rollup_queries.latency_by_model(spark, sf001),
+        "model": rollup_queries.model_breakdown(spark, sf001),
+        "agent": rollup_queries.agent_breakdown(spark, sf001),
+    }
+
+    def as_json_value(v):
+        if isinstance(v, dt.datetime):
+            return v.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.") + f"{v.microsecond // 1000:03d}Z"
+        return v
+
+    exported = rollup_queries.api_json_export(spark, sf001).collect()
+    for route, result in routes.items():
+        got = sorted((json.dumps(json.loads(r["json"]), sort_keys=True) for r in exported if r["route"] == route))
+        want = sorted(
+            json.dumps({k: as_json_value(v) for k, v in row.asDict().items()}, sort_keys=True)
+            for row in result.collect()
+        )
+        assert got == want, route
