@@ -65,12 +65,18 @@ def _now() -> dt.datetime:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds a readable dataset."""
+    """Whether a path exists, asked of the cluster's file system."""
     try:
-        spark.read.format("binaryFile").load(path).limit(0)
-    except AnalysisException:
-        return False
-    return True
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+    except AttributeError:
+        # Without a JVM gateway (Spark Connect), probe with a read.
+        try:
+            spark.read.format("binaryFile").load(path).limit(0)
+        except AnalysisException:
+            return False
+        return True
 
 
 class EventTable:
