@@ -120,3 +120,27 @@ def test_appends_after_attach_and_replay_is_skipped(spark, table):
     table.append(extra, "run-b", 1, "ckpt")
     assert table.current().count() == 13
     assert table.as_of("2024-01-02 12:10:45").count() == 6
+
+
+def test_failed_write_is_invisible_and_replaced(spark, tmp_path):
+    from runlens.operators.layout import PARTITION_COLUMNS, with_partition_columns
+
+    table = EventTable(spark, str(tmp_path / "fresh")).create_if_missing()
+    events = golden_events(spark)
+    first = events.where(F.col("agent_id") == "agent_1")
+    second = events.where(F.col("agent_id") == "agent_2")
+    assert table.append(first, "run-a", 0, "ckpt") == 0
+    # Rows a crashed attempt at the next commit left behind: written, never
+    # recorded.
+    orphan = with_partition_columns(events.where(F.col("agent_id") == "agent_3"))
+    for name in table.columns():
+        if name not in orphan.columns and name != "commit_id":
+            orphan = orphan.withColumn(name, F.lit(None).cast("string"))
+    orphan.select(*[c for c in table.columns() if c != "commit_id"], *PARTITION_COLUMNS).write.partitionBy(
+        *PARTITION_COLUMNS
+    ).parquet(str(tmp_path / "fresh" / "data" / "commit_id=1"))
+    assert table.current().count() == 4
+    assert table.append(second, "run-a", 1, "ckpt") == 1
+    got = sorted(r["agent_id"] for r in table.current().collect())
+    assert got == ["agent_1"] * 4 + ["agent_2"] * 2
+    assert table.create_if_missing().changes()[0]["kind"] == "create"
