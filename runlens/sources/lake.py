@@ -6,6 +6,9 @@ Layout under the table's root folder:
     commits/commit_id=<K>/                                one commit log row
     changes/change_id=<N>/                                one table change
     compacted-<N>/event_date=<D>/agent_bucket=<B>/        rows rewritten by change N
+    data-after-<N>/commit_id=<K>/...                      rows of commits after compaction N
+    commit-log-<N>/                                       commit log folded by change N
+    commits-after-<N>/commit_id=<K>/                      commit log rows after that
 
 A writer first writes a commit's rows, then its commit log row. Readers see
 only rows of recorded commits, so a write that failed before recording is
@@ -38,6 +41,8 @@ from runlens.schema import COMMIT_SCHEMA, EVENT_SCHEMA
 
 # Target size of the files written by compaction.
 COMPACTION_TARGET_BYTES = 134_217_728
+# Commits after which the writer folds the commit log into one file.
+LOG_CHECKPOINT_EVERY = 1000
 
 LOG_SCHEMA = T.StructType(
     COMMIT_SCHEMA.fields
@@ -91,6 +96,7 @@ class EventTable:
         # from the logs once and kept current by ``append``.
         self._last_commit: int | None = None
         self._committed: dict[str, int] | None = None
+        self._since_log_checkpoint = 0
 
     # ----- the change log -------------------------------------------------
     def changes(self) -> list[dict]:
@@ -168,6 +174,49 @@ class EventTable:
         self._record_change("add_column", {"name": name, "type": type_name})
 
     # ----- the commit log -------------------------------------------------
+    def _latest(self, kind: str) -> dict | None:
+        found = [c for c in self.changes() if c["kind"] == kind]
+        return found[-1] if found else None
+
+    def _data_folder(self) -> str:
+        """Where new commits write rows: a fresh folder after each compaction,
+        so readers never list the folders a compaction replaced."""
+        last = self._latest("compact")
+        return f"{self.root}/data" if last is None else f"{self.root}/data-after-{last['change_id']}"
+
+    def _commits_folder(self) -> str:
+        """Where new commit entries go: a fresh folder after each log
+        checkpoint, so readers list only the entries since then."""
+        last = self._latest("log_checkpoint")
+        return f"{self.root}/commits" if last is None else f"{self.root}/commits-after-{last['change_id']}"
+
+    def _own_commit_log(self) -> DataFrame | None:
+        parts = []
+        last = self._latest("log_checkpoint")
+        if last is not None:
+            parts.append(self.spark.read.schema(LOG_SCHEMA).parquet(last["detail"]["path"]))
+        folder = self._commits_folder()
+        if _exists(self.spark, folder):
+            parts.append(self.spark.read.schema(LOG_SCHEMA).parquet(folder))
+        if not parts:
+            return None
+        out = parts[0].select(*LOG_SCHEMA.fieldNames())
+        for p in parts[1:]:
+            out = out.unionByName(p.select(*LOG_SCHEMA.fieldNames()))
+        return out
+
+    def checkpoint_log(self) -> None:
+        """Fold the table's own commit entries into one file; later entries
+        go to a new folder."""
+        own = self._own_commit_log()
+        if own is None:
+            return
+        change_id = max([c["change_id"] for c in self.changes()], default=-1) + 1
+        path = f"{self.root}/commit-log-{change_id}"
+        own.coalesce(1).write.mode("overwrite").parquet(path)
+        self._record_change("log_checkpoint", {"path": path})
+        self._since_log_checkpoint = 0
+
     def commit_log(self) -> DataFrame:
         """Every recorded commit, attached ones included."""
         parts = []
@@ -181,9 +230,9 @@ class EventTable:
                         "added_rows", F.lit(None).cast("long")
                     )
                 )
-        own = f"{self.root}/commits"
-        if _exists(self.spark, own):
-            parts.append(self.spark.read.schema(LOG_SCHEMA).parquet(own).select(*LOG_SCHEMA.fieldNames()))
+        own = self._own_commit_log()
+        if own is not None:
+            parts.append(own)
         if not parts:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         out = parts[0]
@@ -220,24 +269,23 @@ class EventTable:
     def rows(self) -> DataFrame:
         """All landed rows, including rows of unrecorded commits, with the
         layout columns when every source has them."""
-        changes = self.changes()
-        compactions = [c for c in changes if c["kind"] == "compact"]
+        last = self._latest("compact")
         parts = []
-        through = None
-        if compactions:
-            last = compactions[-1]["detail"]
-            parts.append(self._read(last["path"], partitioned=True))
-            through = last["through_commit"]
+        if last is not None:
+            parts.append(self._read(last["detail"]["path"], partitioned=True))
+            # A writer that had not yet seen the compaction may have added
+            # commits to the folder in use before it.
+            previous = last["detail"]["previous_data"]
+            if _exists(self.spark, previous):
+                late = self._read(previous, partitioned=True)
+                parts.append(late.where(F.col("commit_id") > F.lit(last["detail"]["through_commit"])))
         else:
-            for c in changes:
+            for c in self.changes():
                 if c["kind"] == "attach":
                     parts.append(with_partition_columns(self._read(c["detail"]["events"], partitioned=False)))
-        own = f"{self.root}/data"
+        own = self._data_folder()
         if _exists(self.spark, own):
-            data = self._read(own, partitioned=True)
-            if through is not None:
-                data = data.where(F.col("commit_id") > F.lit(through))
-            parts.append(data)
+            parts.append(self._read(own, partitioned=True))
         if not parts:
             empty = T.StructType(
                 self.schema().fields
@@ -285,6 +333,10 @@ class EventTable:
                 .agg(F.max("batch_id").alias("batch_id"))
             )
             self._committed = {r[0]: int(r[1]) for r in newest.collect()}
+            folder = self._commits_folder()
+            self._since_log_checkpoint = (
+                self.spark.read.schema(LOG_SCHEMA).parquet(folder).count() if _exists(self.spark, folder) else 0
+            )
 
     def committed_batch(self, checkpoint: str, batch_id: int) -> bool:
         """Whether micro-batch ``batch_id`` of ``checkpoint`` is committed."""
@@ -300,6 +352,7 @@ class EventTable:
         of the same commit may have left, and the commit is then recorded.
         Returns the commit id, or None when the batch was already committed.
         """
+        self._changes = None
         if self.committed_batch(checkpoint, batch_id):
             return None
         commit_id = self._last_commit + 1
@@ -308,7 +361,7 @@ class EventTable:
             if name not in rows.columns:
                 rows = rows.withColumn(name, F.lit(None).cast(self.schema()[name].dataType))
         rows = rows.drop("commit_id").select(*[c for c in self.columns() if c != "commit_id"], *PARTITION_COLUMNS)
-        folder = f"{self.root}/data/commit_id={commit_id}"
+        folder = f"{self._data_folder()}/commit_id={commit_id}"
         (
             rows.repartitionByRange(*PARTITION_COLUMNS, "event_time")
             .write.mode("overwrite")
@@ -321,23 +374,25 @@ class EventTable:
             self.spark.createDataFrame(entry, LOG_SCHEMA)
             .coalesce(1)
             .write.mode("overwrite")
-            .parquet(f"{self.root}/commits/commit_id={commit_id}")
+            .parquet(f"{self._commits_folder()}/commit_id={commit_id}")
         )
         self._last_commit = commit_id
         self._committed[checkpoint] = batch_id
+        self._since_log_checkpoint += 1
+        if self._since_log_checkpoint >= LOG_CHECKPOINT_EVERY:
+            self.checkpoint_log()
         return commit_id
 
     def data_bytes(self) -> int:
         """Bytes of the Parquet files the current rows live in."""
         paths = []
-        changes = self.changes()
-        compactions = [c for c in changes if c["kind"] == "compact"]
-        if compactions:
-            paths.append(compactions[-1]["detail"]["path"])
+        last = self._latest("compact")
+        if last is not None:
+            paths.append(last["detail"]["path"])
         else:
-            paths += [c["detail"]["events"] for c in changes if c["kind"] == "attach"]
-        if _exists(self.spark, f"{self.root}/data"):
-            paths.append(f"{self.root}/data")
+            paths += [c["detail"]["events"] for c in self.changes() if c["kind"] == "attach"]
+        if _exists(self.spark, self._data_folder()):
+            paths.append(self._data_folder())
         total = 0
         for path in paths:
             listing = (
@@ -359,10 +414,12 @@ class EventTable:
         output keeps the day and bucket folders. Rows are range-partitioned
         on (day, bucket, event time) into about total/target tasks, so each
         task writes about one target-sized file and a large bucket is split
-        over several tasks. New commits after the compaction keep landing in
-        data/ and are read beside the compacted files.
+        over several tasks. Commits after the compaction land in a new data
+        folder that is read beside the compacted files; the replaced folders
+        are no longer read or listed.
         """
         through = self.last_commit_id()
+        previous_data = self._data_folder()
         recorded = history.recorded(self.rows(), self.commits().where(F.col("commit_id") <= F.lit(through)))
         laid_out = with_partition_columns(recorded.select(*self.columns()))
         # Each (day, bucket) folder needs a file of its own, so the write can
@@ -380,5 +437,6 @@ class EventTable:
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(path)
         )
-        self._record_change("compact", {"path": path, "through_commit": through, "files": files})
+        detail = {"path": path, "through_commit": through, "files": files, "previous_data": previous_data}
+        self._record_change("compact", detail)
         return self.current()

@@ -144,3 +144,23 @@ def test_failed_write_is_invisible_and_replaced(spark, tmp_path):
     got = sorted(r["agent_id"] for r in table.current().collect())
     assert got == ["agent_1"] * 4 + ["agent_2"] * 2
     assert table.create_if_missing().changes()[0]["kind"] == "create"
+
+
+def test_log_checkpoint_and_data_epochs(spark, tmp_path, monkeypatch):
+    from runlens.sources import lake
+
+    monkeypatch.setattr(lake, "LOG_CHECKPOINT_EVERY", 2)
+    table = EventTable(spark, str(tmp_path / "epochs")).create_if_missing()
+    events = golden_events(spark)
+    for batch, agent in enumerate(["agent_1", "agent_2", "agent_3"]):
+        table.append(events.where(F.col("agent_id") == agent), "run", batch, "ckpt")
+    kinds = [c["kind"] for c in table.changes()]
+    assert kinds == ["create", "log_checkpoint"]
+    assert table.commits().count() == 3 and table.current().count() == 10
+    table.compact(target_bytes=1024)
+    table.append(events.where(F.col("agent_id") == "agent_o'x"), "run", 3, "ckpt")
+    assert table.current().count() == 11
+    compaction = [c for c in table.changes() if c["kind"] == "compact"][-1]
+    assert (tmp_path / "epochs" / f"data-after-{compaction['change_id']}").exists()
+    assert sorted(r[0] for r in table.commits().collect()) == [0, 1, 2, 3]
+    assert table.append(events, "run", 2, "ckpt") is None
