@@ -150,3 +150,21 @@ def test_rollup_ingest_and_dashboard_refresh(spark, tmp_path, topic_parts, regis
         ("latency", analytics.latency_by_model(want, AS_OF)),
     ]:
         assert _rounded(spark.read.parquet(f"{results.folder}/{name}")) == _rounded(direct)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_catch_up_jobs_equal_batch_decoding(spark, data_root, name):
+    from runlens.plans import stream_queries
+
+    folder = os.path.join(data_root, name)
+    registry = wire.registry_of(tables.schema_versions(spark, folder))
+    batch = jobs.decoded_events(wire.classify_records(tables.wire_records(spark, folder), registry), True).cache()
+    evolved = stream_queries.ingest_evolved_events(spark, folder)
+    assert _multiset(evolved) == _multiset(batch)
+    raw = stream_queries.ingest_raw_events(spark, folder)
+    assert _multiset(raw) == _multiset(batch.drop("error_code"))
+    rollup = stream_queries.ingest_rollup(spark, folder)
+    assert _multiset(rollup) == _multiset(minute_rollup(batch.drop("error_code")))
+    summary = stream_queries.refresh_dashboard(spark, folder)
+    direct = dashboard.dashboard_summary(minute_rollup(batch.drop("error_code")), stream_queries.REPORT_TIME)
+    assert _multiset(summary) == _multiset(direct)
