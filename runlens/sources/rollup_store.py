@@ -1,8 +1,9 @@
 """The rollup store: rollup rows in Parquet, partitioned by UTC event hour.
 
 Writers add partial rows, one set per micro-batch or rebuild, each in its
-own (hour, batch) folders; writing the same batch again replaces its folders
-(dynamic partition overwrite), so a replayed batch is not counted twice.
+own batch folder split by hour (``batch=<tag>/event_hour=<hour>/``); writing
+the same batch again replaces only that batch's folder, so a replayed batch
+is not counted twice.
 Readers sum the rows of each key before any per-row arithmetic. The hour
 partition column is text 'YYYY-MM-DDTHH', which sorts in time order, so a
 time filter prunes whole hours.
@@ -66,17 +67,10 @@ def write_rollup(
 
 
 def write_hourly(rows: DataFrame, path: str, batch: str) -> None:
-    """Write rows keyed by ``time_bucket`` into (hour, batch) folders,
-    replacing the folders of the same batch."""
-    laid_out = rows.withColumn(HOUR_COLUMN, hour_label(F.col("time_bucket"))).withColumn(
-        BATCH_COLUMN, F.lit(batch)
-    )
-    (
-        laid_out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(HOUR_COLUMN, BATCH_COLUMN)
-        .parquet(path)
-    )
+    """Write rows keyed by ``time_bucket`` into the folder of batch ``batch``,
+    one subfolder per hour, replacing whatever that batch folder held."""
+    laid_out = rows.withColumn(HOUR_COLUMN, hour_label(F.col("time_bucket")))
+    laid_out.write.mode("overwrite").partitionBy(HOUR_COLUMN).parquet(f"{path}/{BATCH_COLUMN}={batch}")
 
 
 def read_rollup(

@@ -55,16 +55,11 @@ def decoded_events(classified: DataFrame, with_error_code: bool) -> DataFrame:
 
 
 def _write_dead_letters(classified: DataFrame, path: str | None, batch: str) -> None:
+    """Dead letters of one batch, in that batch's own folder (replaced on
+    replay)."""
     if path is None:
         return
-    (
-        wire.split_dead_letters(classified)
-        .withColumn("batch", F.lit(batch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(path)
-    )
+    wire.split_dead_letters(classified).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -145,16 +140,14 @@ def record_figure_changes(
         .parquet(store)
         .where(F.col(HOUR_COLUMN).isin(hours) & (F.col(BATCH_COLUMN) != F.lit(tag)))
     )
-    # A few rows per minute touched: one file per UTC day and batch.
+    # A few rows per minute touched: one file per batch and UTC day.
     (
         dashboard.figure_changes(batch_rollup, prior)
         .withColumn("event_date", utc_date(F.col("time_bucket")))
-        .withColumn(BATCH_COLUMN, F.lit(tag))
         .coalesce(1)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date", BATCH_COLUMN)
-        .parquet(out.changes)
+        .partitionBy("event_date")
+        .parquet(f"{out.changes}/{BATCH_COLUMN}={tag}")
     )
 
 
