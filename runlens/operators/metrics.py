@@ -176,15 +176,16 @@ def topic_retries(records: DataFrame) -> DataFrame:
     at an earlier offset of the same topic partition. Each repeat is listed
     with the offset of the first copy.
 
-    The shuffle carries a SHA-256 digest of the value instead of the value,
-    and groups are single records or a few copies, so no group is large.
+    The shuffle carries the 32-byte SHA-256 digest of the value instead of
+    the value, and groups are single records or a few copies, so no group is
+    large.
     """
     keyed = records.where(F.col("value").isNotNull()).select(
         "topic",
         "partition",
         "offset",
         "key",
-        F.sha2(F.col("value"), 256).alias("_digest"),
+        F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"),
     )
     first = F.min("offset").over(Window.partitionBy("topic", "partition", "key", "_digest"))
     return (

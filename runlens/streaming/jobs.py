@@ -5,8 +5,8 @@ as if every record had been processed exactly once.
 
 The raw-table writer records each batch as one commit and skips a batch
 already committed. The rollup indexer writes each batch's partial rows into
-its own (hour, batch) folders with dynamic partition overwrite, so a replay
-replaces rather than adds. Neither sets a watermark: late events are kept,
+that batch's own folder, split by hour, so a replay replaces rather than
+adds. Neither sets a watermark: late events are kept,
 and a late event adds a partial row to its old minute.
 """
 
