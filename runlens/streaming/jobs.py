@@ -54,12 +54,24 @@ def decoded_events(classified: DataFrame, with_error_code: bool) -> DataFrame:
     return good.select(*cols)
 
 
+class UndecodableRecord(ValueError):
+    """A record failed to decode and the job has no dead-letter sink."""
+
+
 def _write_dead_letters(classified: DataFrame, path: str | None, batch: str) -> None:
     """Dead letters of one batch, in that batch's own folder (replaced on
-    replay)."""
+    replay). Without a dead-letter folder the job fails fast on the first
+    undecodable record instead of dropping it."""
+    letters = wire.split_dead_letters(classified)
     if path is None:
+        first = letters.select("topic", "partition", "offset", "reason").first()
+        if first is not None:
+            raise UndecodableRecord(
+                f"record {first['topic']}/{first['partition']}@{first['offset']} cannot be decoded: "
+                f"{first['reason']}; give a dead-letter folder to route such records"
+            )
         return
-    wire.split_dead_letters(classified).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    letters.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -82,7 +94,8 @@ def ingest_raw_events(
 
     With ``with_error_code`` the table carries the version-2 field; it is
     added to the table first when missing, so earlier rows read it as null.
-    Undecodable records go to ``dead_letters``.
+    Undecodable records go to ``dead_letters``; without it the job stops at
+    the first one.
     """
     table.create_if_missing()
     if with_error_code and "error_code" not in table.columns():
@@ -93,8 +106,8 @@ def ingest_raw_events(
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = wire.classify_records(batch, registry).persist()
         try:
-            table.append(decoded_events(classified, with_error_code), run_id, batch_id, key)
             _write_dead_letters(classified, dead_letters, f"{key}-{batch_id:010d}")
+            table.append(decoded_events(classified, with_error_code), run_id, batch_id, key)
         finally:
             classified.unpersist()
 
@@ -194,9 +207,9 @@ def ingest_rollup(
         classified = wire.classify_records(batch, registry).persist()
         try:
             tag = f"{key}-{batch_id:010d}"
+            _write_dead_letters(classified, dead_letters, tag)
             rollup = minute_rollup(decoded_events(classified, False), for_storage=True).persist()
             write_rollup(rollup, store, batch=tag, clustered=True)
-            _write_dead_letters(classified, dead_letters, tag)
             if results is not None:
                 record_figure_changes(spark, rollup, store, tag, results)
             rollup.unpersist()

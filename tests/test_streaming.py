@@ -168,3 +168,35 @@ def test_catch_up_jobs_equal_batch_decoding(spark, data_root, name):
     summary = stream_queries.refresh_dashboard(spark, folder)
     direct = dashboard.dashboard_summary(minute_rollup(batch.drop("error_code")), stream_queries.REPORT_TIME)
     assert _multiset(summary) == _multiset(direct)
+
+
+def test_without_dead_letter_folder_the_job_fails_fast(spark, tmp_path, topic_parts, registry):
+    import datetime as dt
+
+    import pyarrow as pa
+    from pyspark.errors import StreamingQueryException
+
+    source = tmp_path / "source"
+    source.mkdir()
+    _feed(source, topic_parts[:1])
+    # A made-up record whose value is two bytes long, too short for a header.
+    bad = pa.table(
+        {
+            "key": pa.array([b"agent_1"]),
+            "value": pa.array([b"\x00\x00"]),
+            "topic": pa.array(["events"]),
+            "partition": pa.array([0], pa.int32()),
+            "offset": pa.array([1], pa.int64()),
+            "timestamp": pa.array([dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)], pa.timestamp("us", tz="UTC")),
+        }
+    )
+    pq.write_table(bad, source / "part-bad.parquet")
+    query = jobs.ingest_raw_events(
+        file_stream(spark, str(source)),
+        EventTable(spark, str(tmp_path / "table")),
+        str(tmp_path / "checkpoint"),
+        registry,
+        trigger={"availableNow": True},
+    )
+    with pytest.raises(StreamingQueryException, match="cannot be decoded"):
+        query.awaitTermination()
