@@ -5,6 +5,10 @@ before and after merging, so the count-only queries aggregate the partial
 rows directly; the queries that average a per-row mean first merge the rows
 of each (minute, six dimensions) key, as the store's own readers do.
 
+The queries that merge take ``premerged=True`` when their input is known to
+hold one row per key already, such as a merged copy of the store written by
+``merge_rollup_rows``; they then skip the merge and its shuffle.
+
 Time windows are trailing: ``time_bucket >= as_of - hours`` with no upper
 bound, the cutoff itself not floored to the minute. String parameters are
 compared exactly (case, spaces, quotes and Unicode form all matter).
@@ -41,6 +45,11 @@ def for_agent(rows: DataFrame, agent_id: str) -> DataFrame:
     return rows.where(F.col("agent_id") == F.lit(agent_id))
 
 
+def merged(rows: DataFrame, premerged: bool = False) -> DataFrame:
+    """The rows merged per (minute, six dimensions), unless already merged."""
+    return rows if premerged else merge_rollup(rows)
+
+
 def events_sum(name: str) -> Column:
     return F.sum("event_count").cast("long").alias(name)
 
@@ -75,7 +84,9 @@ def errors_all_time(rows: DataFrame) -> DataFrame:
     return failures(rows).groupBy("status").agg(events_sum("error_count"))
 
 
-def latency_by_model(rows: DataFrame, as_of: Instant, weighted: bool = False) -> DataFrame:
+def latency_by_model(
+    rows: DataFrame, as_of: Instant, weighted: bool = False, premerged: bool = False
+) -> DataFrame:
     """Per model over 24 hours: average latency and requests, slowest first.
 
     By default the average is the unweighted mean of each merged row's
@@ -89,14 +100,14 @@ def latency_by_model(rows: DataFrame, as_of: Instant, weighted: bool = False) ->
             events_sum("requests"),
         )
     else:
-        out = merge_rollup(recent).groupBy("model").agg(row_mean_latency(), events_sum("requests"))
+        out = merged(recent, premerged).groupBy("model").agg(row_mean_latency(), events_sum("requests"))
     return out.orderBy(F.col("avg_latency_ms").desc(), F.col("model"))
 
 
-def latency_all_time(rows: DataFrame) -> DataFrame:
+def latency_all_time(rows: DataFrame, premerged: bool = False) -> DataFrame:
     """Per model, the mean of merged rows' total latency (not divided by count)."""
     return (
-        merge_rollup(rows)
+        merged(rows, premerged)
         .groupBy("model")
         .agg(F.avg("total_latency_ms").alias("avg_latency_ms"))
     )
@@ -111,18 +122,17 @@ def _model_breakdown(merged: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def model_breakdown(rows: DataFrame, model: str, as_of: Instant) -> DataFrame:
+def model_breakdown(rows: DataFrame, model: str, as_of: Instant, premerged: bool = False) -> DataFrame:
     """One model over 24 hours, per tool and status, most used first."""
-    merged = merge_rollup(for_model(trailing(rows, as_of, 24), model))
-    return _model_breakdown(merged, ["tool", "status"]).orderBy(
+    one_model = merged(for_model(trailing(rows, as_of, 24), model), premerged)
+    return _model_breakdown(one_model, ["tool", "status"]).orderBy(
         F.col("usage_count").desc(), F.col("tool").asc_nulls_first(), F.col("status")
     )
 
 
-def model_breakdown_all_models(rows: DataFrame, as_of: Instant) -> DataFrame:
+def model_breakdown_all_models(rows: DataFrame, as_of: Instant, premerged: bool = False) -> DataFrame:
     """The per-tool and per-status breakdown of every model at once."""
-    merged = merge_rollup(trailing(rows, as_of, 24))
-    return _model_breakdown(merged, ["model", "tool", "status"])
+    return _model_breakdown(merged(trailing(rows, as_of, 24), premerged), ["model", "tool", "status"])
 
 
 def model_usage_all_time(rows: DataFrame, model: str) -> DataFrame:
@@ -147,16 +157,14 @@ def _agent_breakdown(merged: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def agent_breakdown(rows: DataFrame, agent_id: str, as_of: Instant) -> DataFrame:
+def agent_breakdown(rows: DataFrame, agent_id: str, as_of: Instant, premerged: bool = False) -> DataFrame:
     """One agent over 24 hours, per model and status, unordered."""
-    merged = merge_rollup(for_agent(trailing(rows, as_of, 24), agent_id))
-    return _agent_breakdown(merged, ["model", "status"])
+    return _agent_breakdown(merged(for_agent(trailing(rows, as_of, 24), agent_id), premerged), ["model", "status"])
 
 
-def agent_breakdown_all_agents(rows: DataFrame, as_of: Instant) -> DataFrame:
+def agent_breakdown_all_agents(rows: DataFrame, as_of: Instant, premerged: bool = False) -> DataFrame:
     """The per-model and per-status breakdown of every agent at once."""
-    merged = merge_rollup(trailing(rows, as_of, 24))
-    return _agent_breakdown(merged, ["agent_id", "model", "status"])
+    return _agent_breakdown(merged(trailing(rows, as_of, 24), premerged), ["agent_id", "model", "status"])
 
 
 def agent_usage_all_time(rows: DataFrame, agent_id: str) -> DataFrame:

@@ -23,6 +23,7 @@ from runlens.operators.analytics import (
     agent_breakdown,
     errors_last_day,
     latency_by_model,
+    merged,
     model_breakdown,
     traffic_last_hour,
     trailing,
@@ -34,7 +35,7 @@ from runlens.schema import ROLLUP_DIMENSIONS, ROLLUP_METRICS
 ERROR_TREND_THRESHOLD_PCT = 5
 
 
-def dashboard_summary(rows: DataFrame, as_of: Instant) -> DataFrame:
+def dashboard_summary(rows: DataFrame, as_of: Instant, premerged: bool = False) -> DataFrame:
     """The headline figures as exactly one row, also on empty input.
 
     total_events is the trailing hour's event count, total_errors the
@@ -48,7 +49,7 @@ def dashboard_summary(rows: DataFrame, as_of: Instant) -> DataFrame:
     """
     hour_cut = utc_literal(as_of, minus_hours=1)
     per_model = (
-        merge_rollup(trailing(rows, as_of, 24))
+        merged(trailing(rows, as_of, 24), premerged)
         .groupBy("model")
         .agg(
             F.sum(F.when(F.col("time_bucket") >= hour_cut, F.col("event_count"))).alias("n1"),
@@ -184,11 +185,11 @@ def dashboard_cards(summary: DataFrame) -> DataFrame:
     )
 
 
-def latency_table(rows: DataFrame, as_of: Instant) -> DataFrame:
+def latency_table(rows: DataFrame, as_of: Instant, premerged: bool = False) -> DataFrame:
     """Per model over 24 hours: latency rounded to whole ms, requests (0 if
     missing), in ``latency_by_model``'s order."""
     return (
-        latency_by_model(rows, as_of)
+        latency_by_model(rows, as_of, premerged=premerged)
         .select(
             "model",
             round_half_up(F.col("avg_latency_ms")).alias("avg_latency_ms"),

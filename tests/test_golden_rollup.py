@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from runlens.operators import analytics, dashboard
-from runlens.operators.rollup import minute_rollup
+from runlens.operators.rollup import merge_rollup, minute_rollup
+from runlens.schema import ROLLUP_DIMENSIONS, ROLLUP_METRICS
 from tests.fixtures import GOLDEN_AS_OF, golden_events, naive_rows, ts
 
 AS_OF = GOLDEN_AS_OF
@@ -143,8 +145,6 @@ def test_time_zone_of_session_does_not_matter(spark, rollup):
 
 
 def test_figures_from_batch_changes_equal_direct_figures(spark):
-    from pyspark.sql import functions as F
-
     events = golden_events(spark)
     # Three batches; golden rows 1 and 2 share a key and land in different
     # batches, and the third batch repeats row 2, so merged rows change.
@@ -169,3 +169,23 @@ def test_figures_from_batch_changes_equal_direct_figures(spark):
     want = naive_rows(analytics.latency_by_model(stored, AS_OF))
     assert [(m, n) for m, _, n in got] == [(m, n) for m, _, n in want]
     assert [a for _, a, _ in got] == pytest.approx([a for _, a, _ in want])
+
+
+def test_premerged_input_gives_the_same_answers(spark, rollup):
+    # The golden rollup split into partial rows: each row as two halves.
+    key = ["time_bucket", *ROLLUP_DIMENSIONS]
+    upper = [(F.col(m) - F.floor(F.col(m) / 2)).cast("long").alias(m) for m in ROLLUP_METRICS]
+    lower = [F.floor(F.col(m) / 2).cast("long").alias(m) for m in ROLLUP_METRICS]
+    halves = rollup.select(*key, *upper).unionByName(rollup.select(*key, *lower))
+    whole = merge_rollup(halves).cache()
+    pairs = [
+        (analytics.latency_by_model(halves, AS_OF), analytics.latency_by_model(whole, AS_OF, premerged=True)),
+        (analytics.model_breakdown(halves, "m1", AS_OF), analytics.model_breakdown(whole, "m1", AS_OF, premerged=True)),
+        (analytics.agent_breakdown_all_agents(halves, AS_OF),
+         analytics.agent_breakdown_all_agents(whole, AS_OF, premerged=True)),
+        (dashboard.dashboard_summary(halves, AS_OF), dashboard.dashboard_summary(whole, AS_OF, premerged=True)),
+        (analytics.latency_all_time(halves), analytics.latency_all_time(whole, premerged=True)),
+    ]
+    for split, direct in pairs:
+        assert sorted(naive_rows(split), key=repr) == sorted(naive_rows(direct), key=repr)
+    assert sorted(naive_rows(dashboard.dashboard_summary(halves, AS_OF))) == [(5, 6, 120.0, "up", 1217, 2, 60.0)]
