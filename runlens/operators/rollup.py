@@ -17,19 +17,26 @@ from runlens.functions.columns import minute_floor
 from runlens.schema import ROLLUP_DIMENSIONS, ROLLUP_METRICS
 
 
-def clustered_by_time(rows: DataFrame, dimensions: Sequence[str] = ROLLUP_DIMENSIONS) -> DataFrame:
-    """Range-partition rows on the minute and the first two dimensions.
+def clustered_by_time(
+    rows: DataFrame, dimensions: Sequence[str] = ROLLUP_DIMENSIONS, partitions: int | None = None
+) -> DataFrame:
+    """Range-partition rows on the minute and the first two dimensions, into
+    ``partitions`` tasks (the session's shuffle partitions by default).
 
     An aggregate grouped by the minute and all dimensions needs no further
     shuffle after this, and its output comes out in time ranges, so a write
     partitioned by hour produces few files per hour. The extra sort keys let
     a busy minute spread over several tasks.
     """
-    return rows.repartitionByRange("time_bucket", *list(dimensions)[:2])
+    keys = ["time_bucket", *list(dimensions)[:2]]
+    return rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
 
 
 def minute_rollup(
-    events: DataFrame, dimensions: Sequence[str] = ROLLUP_DIMENSIONS, for_storage: bool = False
+    events: DataFrame,
+    dimensions: Sequence[str] = ROLLUP_DIMENSIONS,
+    for_storage: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Merge events sharing a UTC minute and all ``dimensions``.
 
@@ -48,7 +55,7 @@ def minute_rollup(
         "output_tokens",
     )
     if for_storage:
-        keyed = clustered_by_time(keyed, dims)
+        keyed = clustered_by_time(keyed, dims, partitions)
     return (
         keyed.groupBy("time_bucket", *dims)
         .agg(
@@ -61,13 +68,16 @@ def minute_rollup(
 
 
 def merge_rollup(
-    rows: DataFrame, dimensions: Sequence[str] = ROLLUP_DIMENSIONS, for_storage: bool = False
+    rows: DataFrame,
+    dimensions: Sequence[str] = ROLLUP_DIMENSIONS,
+    for_storage: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per (time_bucket, dimensions): the sums of the partial rows.
     ``for_storage`` clusters by time as in ``minute_rollup``."""
     dims = list(dimensions)
     if for_storage:
-        rows = clustered_by_time(rows, dims)
+        rows = clustered_by_time(rows, dims, partitions)
     return rows.groupBy("time_bucket", *dims).agg(
         *[F.sum(m).cast("long").alias(m) for m in ROLLUP_METRICS]
     )

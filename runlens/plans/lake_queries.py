@@ -20,6 +20,7 @@ from runlens.operators.rollup import minute_rollup as build_minute_rollup
 from runlens.schema import FOUR_DIMENSIONS, RAW_COLUMNS, RAW_SCHEMA, ROLLUP_DIMENSIONS
 from runlens.session import new_run_dir
 from runlens.sources import tables
+from runlens.sources.files import write_tasks
 from runlens.sources.lake import COMPACTION_TARGET_BYTES, EventTable
 from runlens.sources.rollup_store import read_rollup, write_rollup
 
@@ -121,7 +122,8 @@ FROM agent_events
 
 def _rollup_job(spark: SparkSession, folder: str, dims, job: str, out: str | None) -> DataFrame:
     out = out or new_run_dir(spark, job)
-    rollup = build_minute_rollup(_current(spark, folder), dims, for_storage=True)
+    tasks = write_tasks(spark, [tables.table_path(folder, "agent_events")])
+    rollup = build_minute_rollup(_current(spark, folder), dims, for_storage=True, partitions=tasks)
     write_rollup(rollup, out, dimensions=dims, clustered=True)
     return read_rollup(spark, out, merged=False, dimensions=dims)
 

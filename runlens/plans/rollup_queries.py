@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from runlens.operators import analytics, dashboard
 from runlens.operators.rollup import merge_rollup
 from runlens.sources.rollup_store import read_rollup, write_rollup
-from runlens.sources.tables import rollup_rows
+from runlens.sources.files import write_tasks
+from runlens.sources.tables import rollup_rows, table_path
 from runlens.session import new_run_dir
 
 REPORT_TIME = "2025-03-07 18:00:00"
@@ -208,7 +209,8 @@ def merge_rollup_rows(spark: SparkSession, folder: str, out: str | None = None)
     Returns the merged rollup read back from where it was written.
     """
     out = out or new_run_dir(spark, "merged-rollup")
-    write_rollup(merge_rollup(rollup_rows(spark, folder), for_storage=True), out, clustered=True)
+    tasks = write_tasks(spark, [table_path(folder, "rollup_rows")])
+    write_rollup(merge_rollup(rollup_rows(spark, folder), for_storage=True, partitions=tasks), out, clustered=True)
     return read_rollup(spark, out, merged=False)
 
 

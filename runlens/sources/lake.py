@@ -38,6 +38,7 @@ from runlens.functions.columns import to_utc_datetime
 from runlens.operators import history
 from runlens.operators.layout import PARTITION_COLUMNS, with_partition_columns
 from runlens.schema import COMMIT_SCHEMA, EVENT_SCHEMA
+from runlens.sources.files import parquet_bytes
 
 # Target size of the files written by compaction.
 COMPACTION_TARGET_BYTES = 134_217_728
@@ -393,18 +394,7 @@ class EventTable:
             paths += [c["detail"]["events"] for c in self.changes() if c["kind"] == "attach"]
         if _exists(self.spark, self._data_folder()):
             paths.append(self._data_folder())
-        total = 0
-        for path in paths:
-            listing = (
-                self.spark.read.format("binaryFile")
-                .option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", "*.parquet")
-                .load(path)
-                .agg(F.sum("length"))
-                .first()[0]
-            )
-            total += int(listing or 0)
-        return total
+        return sum(parquet_bytes(self.spark, p) for p in paths)
 
     def compact(self, target_bytes: int = COMPACTION_TARGET_BYTES) -> DataFrame:
         """Rewrite the current rows into files near ``target_bytes``.
