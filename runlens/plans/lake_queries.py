@@ -104,7 +104,8 @@ def partition_events(spark: SparkSession, folder: str, out: str | None = None) -
     """Lay the raw rows out by UTC event day and agent bucket; returns the
     written rows with their partition values."""
     out = out or new_run_dir(spark, "partitioned-events")
-    write_partitioned(tables.agent_events(spark, folder), out)
+    tasks = write_tasks(spark, [tables.table_path(folder, "agent_events")])
+    write_partitioned(tables.agent_events(spark, folder), out, partitions=tasks)
     schema = T.StructType(
         RAW_SCHEMA.fields
         + [T.StructField("event_date", T.DateType()), T.StructField("agent_bucket", T.IntegerType())]
