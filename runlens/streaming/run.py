@@ -44,7 +44,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.files:
         stream = topic.file_stream(spark, args.files, args.max_per_trigger)
     else:
-        stream = topic.kafka_stream(spark, args.bootstrap, args.topic, args.max_per_trigger)
+        cores = spark.sparkContext.defaultParallelism
+        stream = topic.kafka_stream(spark, args.bootstrap, args.topic, args.max_per_trigger, min_partitions=cores)
     registry = wire.registry_of(spark.read.parquet(args.registry))
     trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
     if args.job == "raw":

@@ -15,9 +15,18 @@ from runlens.schema import TOPIC_SCHEMA
 
 
 def kafka_stream(
-    spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """The topic from its earliest offset, carrying on past lost offsets."""
+    """The topic from its earliest offset, carrying on past lost offsets.
+
+    A topic has few partitions; ``min_partitions`` (for example the cluster's
+    cores) splits each batch's offset ranges into that many tasks, so the
+    decode step runs wide without a shuffle.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -27,6 +36,8 @@ def kafka_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load().select(*TOPIC_SCHEMA.fieldNames())
 
 
