@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,21 @@ from pyspark.sql import functions as F
 TASK_INPUT_BYTES = 134_217_728
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the cluster's file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+    except AttributeError:
+        # Without a JVM gateway (Spark Connect), probe with a read.
+        try:
+            spark.read.format("binaryFile").load(path).limit(0)
+        except AnalysisException:
+            return False
+        return True
+
+
 def parquet_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the Parquet files under ``path``, from a file listing
     (the files' contents are not read)."""

@@ -29,7 +29,6 @@ import datetime as dt
 import json
 import math
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +37,7 @@ from runlens.functions.columns import to_utc_datetime
 from runlens.operators import history
 from runlens.operators.layout import PARTITION_COLUMNS, with_partition_columns
 from runlens.schema import COMMIT_SCHEMA, EVENT_SCHEMA
-from runlens.sources.files import parquet_bytes
+from runlens.sources.files import parquet_bytes, path_exists
 
 # Target size of the files written by compaction.
 COMPACTION_TARGET_BYTES = 134_217_728
@@ -70,21 +69,6 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked of the cluster's file system."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
-    except AttributeError:
-        # Without a JVM gateway (Spark Connect), probe with a read.
-        try:
-            spark.read.format("binaryFile").load(path).limit(0)
-        except AnalysisException:
-            return False
-        return True
-
-
 class EventTable:
     """A raw event table rooted at a folder of the shared file system."""
 
@@ -105,7 +89,7 @@ class EventTable:
         the table's only writer while it is in use."""
         if self._changes is None:
             path = f"{self.root}/changes"
-            if not _exists(self.spark, path):
+            if not path_exists(self.spark, path):
                 self._changes = []
             else:
                 rows = self.spark.read.schema(CHANGE_SCHEMA).parquet(path).orderBy("change_id").collect()
@@ -197,7 +181,7 @@ class EventTable:
         if last is not None:
             parts.append(self.spark.read.schema(LOG_SCHEMA).parquet(last["detail"]["path"]))
         folder = self._commits_folder()
-        if _exists(self.spark, folder):
+        if path_exists(self.spark, folder):
             parts.append(self.spark.read.schema(LOG_SCHEMA).parquet(folder))
         if not parts:
             return None
@@ -277,7 +261,7 @@ class EventTable:
             # A writer that had not yet seen the compaction may have added
             # commits to the folder in use before it.
             previous = last["detail"]["previous_data"]
-            if _exists(self.spark, previous):
+            if path_exists(self.spark, previous):
                 late = self._read(previous, partitioned=True)
                 parts.append(late.where(F.col("commit_id") > F.lit(last["detail"]["through_commit"])))
         else:
@@ -285,7 +269,7 @@ class EventTable:
                 if c["kind"] == "attach":
                     parts.append(with_partition_columns(self._read(c["detail"]["events"], partitioned=False)))
         own = self._data_folder()
-        if _exists(self.spark, own):
+        if path_exists(self.spark, own):
             parts.append(self._read(own, partitioned=True))
         if not parts:
             empty = T.StructType(
@@ -336,7 +320,7 @@ class EventTable:
             self._committed = {r[0]: int(r[1]) for r in newest.collect()}
             folder = self._commits_folder()
             self._since_log_checkpoint = (
-                self.spark.read.schema(LOG_SCHEMA).parquet(folder).count() if _exists(self.spark, folder) else 0
+                self.spark.read.schema(LOG_SCHEMA).parquet(folder).count() if path_exists(self.spark, folder) else 0
             )
 
     def committed_batch(self, checkpoint: str, batch_id: int) -> bool:
@@ -392,7 +376,7 @@ class EventTable:
             paths.append(last["detail"]["path"])
         else:
             paths += [c["detail"]["events"] for c in self.changes() if c["kind"] == "attach"]
-        if _exists(self.spark, self._data_folder()):
+        if path_exists(self.spark, self._data_folder()):
             paths.append(self._data_folder())
         return sum(parquet_bytes(self.spark, p) for p in paths)
 

@@ -27,6 +27,7 @@ from runlens.operators import dashboard
 from runlens.operators.rollup import minute_rollup
 from runlens.schema import EVENT_FIELDS
 from runlens.sources import wire
+from runlens.sources.files import path_exists
 from runlens.sources.lake import EventTable
 from runlens.sources.rollup_store import (
     BATCH_COLUMN,
@@ -139,20 +140,29 @@ _CHANGES_SCHEMA = T.StructType(
 
 
 def record_figure_changes(
-    spark: SparkSession, batch_rollup: DataFrame, store: str, tag: str, out: DashboardTables
+    spark: SparkSession,
+    batch_rollup: DataFrame,
+    store: str,
+    tag: str,
+    out: DashboardTables,
+    earlier_batches: bool = True,
 ) -> None:
     """Store how batch ``tag`` changes the dashboard figures.
 
     The prior state is the store without this batch's own rows, read only in
     the hours the batch touches, so a replayed batch computes the same
-    changes and overwrites them.
+    changes and overwrites them. ``earlier_batches=False`` says the store
+    held nothing before this batch, so there is nothing to read.
     """
-    hours = [r[0] for r in batch_rollup.select(hour_label(F.col("time_bucket"))).distinct().collect()]
-    prior = (
-        spark.read.schema(rollup_schema())
-        .parquet(store)
-        .where(F.col(HOUR_COLUMN).isin(hours) & (F.col(BATCH_COLUMN) != F.lit(tag)))
-    )
+    if earlier_batches:
+        hours = [r[0] for r in batch_rollup.select(hour_label(F.col("time_bucket"))).distinct().collect()]
+        prior = (
+            spark.read.schema(rollup_schema())
+            .parquet(store)
+            .where(F.col(HOUR_COLUMN).isin(hours) & (F.col(BATCH_COLUMN) != F.lit(tag)))
+        )
+    else:
+        prior = spark.createDataFrame([], rollup_schema())
     # A few rows per minute touched: one file per batch and UTC day.
     (
         dashboard.figure_changes(batch_rollup, prior)
@@ -202,6 +212,8 @@ def ingest_rollup(
     """
     key = checkpoint_key(checkpoint)
     spark = stream.sparkSession
+    # Whether the store holds batches written before the current one.
+    store_used = {"earlier": path_exists(spark, store)}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = wire.classify_records(batch, registry).persist()
@@ -211,7 +223,8 @@ def ingest_rollup(
             rollup = minute_rollup(decoded_events(classified, False), for_storage=True).persist()
             write_rollup(rollup, store, batch=tag, clustered=True)
             if results is not None:
-                record_figure_changes(spark, rollup, store, tag, results)
+                record_figure_changes(spark, rollup, store, tag, results, store_used["earlier"])
+            store_used["earlier"] = True
             rollup.unpersist()
         finally:
             classified.unpersist()
