@@ -156,3 +156,65 @@ def agent_day_events(rows: DataFrame, agent_id: str, day: str | dt.date) -> Data
     if "agent_bucket" in rows.columns:
         cond = cond & (F.col("agent_bucket") == agent_bucket(F.lit(agent_id)))
     return rows.where(cond)
+
+
+def replayed_commits(rows: DataFrame, commits: DataFrame) -> DataFrame:
+    """Recorded commits that repeat rows of an earlier recorded commit with
+    the same batch id, as a writer restart that replays its last batch
+    leaves them: replayed_rows counts the commit's rows that have an
+    identical row (all event columns) in such an earlier commit, replay_of
+    is the earliest of those commits, rows is the commit's row count.
+
+    Rows are matched by an equality join on (batch id, row content), so only
+    copies of the same row meet; no pairs of different rows are formed.
+    """
+    event_columns = [c for c in RAW_COLUMNS if c != "commit_id"]
+    log = commits.select("commit_id", "committed_at", "run_id", "batch_id")
+    keyed = rows.join(log, "commit_id").select(
+        "commit_id",
+        "committed_at",
+        "batch_id",
+        F.xxhash64(*event_columns).alias("_h"),
+        F.struct(*event_columns).alias("_row"),
+    )
+    earlier = keyed.select(
+        F.col("batch_id").alias("_b"),
+        F.col("_h").alias("_eh"),
+        F.col("_row").alias("_erow"),
+        F.col("commit_id").alias("_ecommit"),
+        F.col("committed_at").alias("_eat"),
+    )
+    matched = (
+        keyed.join(
+            earlier,
+            (keyed["batch_id"] == earlier["_b"])
+            & (keyed["_h"] == earlier["_eh"])
+            & keyed["_row"].eqNullSafe(earlier["_erow"])
+            & (F.struct(earlier["_eat"], earlier["_ecommit"]) < F.struct(keyed["committed_at"], keyed["commit_id"])),
+        )
+        .groupBy("commit_id", "_h", "_row")
+        .agg(F.min(F.struct("_eat", "_ecommit")).alias("_first"))
+    )
+    per_commit = matched.groupBy("commit_id").agg(
+        F.count(F.lit(1)).alias("_distinct_rows"),
+        F.min("_first").alias("_first"),
+    )
+    # Count the commit's rows (with repeats) whose content matched.
+    copies = keyed.join(matched.select("commit_id", "_h", "_row"), ["commit_id", "_h", "_row"], "left_semi")
+    replayed = copies.groupBy("commit_id").agg(F.count(F.lit(1)).alias("replayed_rows"))
+    totals = rows.groupBy("commit_id").agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        log.join(per_commit, "commit_id")
+        .join(replayed, "commit_id")
+        .join(totals, "commit_id")
+        .select(
+            "commit_id",
+            "committed_at",
+            "run_id",
+            "batch_id",
+            F.col("_first._ecommit").alias("replay_of"),
+            F.col("replayed_rows").cast("long").alias("replayed_rows"),
+            F.col("rows").cast("long").alias("rows"),
+        )
+        .orderBy("committed_at", "commit_id")
+    )

@@ -326,3 +326,8 @@ SELECT topic, "partition", "offset", "key", first_offset FROM (
   FROM wire_records WHERE value IS NOT NULL
 ) WHERE "offset" > first_offset
 """
+
+
+def replayed_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits whose rows repeat an earlier commit of the same batch id."""
+    return history.replayed_commits(tables.agent_events(spark, folder), tables.commits(spark, folder))

@@ -164,3 +164,34 @@ def test_log_checkpoint_and_data_epochs(spark, tmp_path, monkeypatch):
     assert (tmp_path / "epochs" / f"data-after-{compaction['change_id']}").exists()
     assert sorted(r[0] for r in table.commits().collect()) == [0, 1, 2, 3]
     assert table.append(events, "run", 2, "ckpt") is None
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_replayed_commits_match_a_brute_force_count(spark, data_root, name):
+    from collections import defaultdict
+
+    from runlens.plans import lake_queries
+    from runlens.schema import RAW_COLUMNS
+
+    folder = os.path.join(data_root, name)
+    got = sorted(
+        (r.commit_id, r.replay_of, r.replayed_rows, r.rows) for r in lake_queries.replayed_commits(spark, folder).collect()
+    )
+    log = {r.commit_id: r for r in spark.read.parquet(os.path.join(folder, "commits.parquet")).collect()}
+    rows = defaultdict(list)
+    for r in spark.read.parquet(os.path.join(folder, "agent_events.parquet")).collect():
+        if r.commit_id in log:
+            rows[r.commit_id].append(tuple(r[c] for c in RAW_COLUMNS if c != "commit_id"))
+
+    def order(c):
+        return (log[c].committed_at, c)
+
+    want = []
+    for c, mine in rows.items():
+        earlier = [d for d in rows if log[d].batch_id == log[c].batch_id and order(d) < order(c)]
+        seen = {d: set(rows[d]) for d in earlier}
+        repeated = [x for x in mine if any(x in s for s in seen.values())]
+        if repeated:
+            first = min((d for d in earlier if seen[d] & set(repeated)), key=order)
+            want.append((c, first, len(repeated), len(mine)))
+    assert got == sorted(want)
