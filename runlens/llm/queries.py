@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import simhash
+from runlens.llm import backoff_model, simhash, substrings
 from runlens.sources.tables import read_table
 
 
@@ -21,3 +21,23 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("group_id").alias("component_id"),
     )
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it earlier documents already have, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return substrings.without_repeats(docs).select(
+        "document.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model learnt from nine tenths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = backoff_model.score_texts(docs, training=~held_out).withColumnRenamed("id", "doc_id")
+    return scores.select("doc_id", held_out.alias("held_out"), *[c for c in scores.columns if c != "doc_id"])
