@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.exchange import REQUEST, answered, answers_of, in_blocks, mix, request
+from runlens.llm.exchange import REQUEST, answered, answers_to, in_blocks, mix, request, totals_of
 
 # Weight of the word frequencies against the counts of words that followed a word.
 PRIOR_WEIGHT = 20.0
@@ -165,15 +165,13 @@ def score_texts(
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = Tokens(table.column("body").to_pylist())
         orders = [order for _, order in hashed(tokens)]
-        counts, totals = [], []
+        counts = []
         for step, order in enumerate(orders, 1):
-            parts = [np.frombuffer(a, np.int64) for a in answers_of(answers, step)]
-            totals.append(Totals(*sum(p[:4] for p in parts).tolist()))
             found = np.empty(len(order), np.int64)
-            found[order] = np.concatenate([p[4:] for p in parts])
+            found[order] = answers_to(answers, step, np.int64)
             counts.append(found)
         word_counts, pair_counts = counts
-        total = totals[0]
+        total = Totals(*totals_of(answers, 1).tolist())
         model = BackoffAutomaton.build(word_counts, tokens.pairs, pair_counts, total, prior_weight)
         base = np.log10((word_counts + BASE_COUNT) / (total.tokens + BASE_COUNT * (total.words + 1)))
         per_text = lambda values: np.add.reduceat(values, tokens.starts)

@@ -16,25 +16,25 @@ the same exchange.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Text bytes of a block; a task holds about twenty times as much while it works.
-BLOCK_BYTES = 8_000_000
+# Text bytes of a block; a task holds up to fifty times as much while it works.
+BLOCK_BYTES = 5_000_000
 # Blocks for each range of keys: more make fewer rows and larger tasks.
 BLOCKS_PER_RANGE = 4
 
 REQUEST = "key_range int, block long, step int, keys binary, numbers binary"
-ANSWER = "block long, step int, key_range int, answers binary"
+ANSWER = "block long, step int, key_range int, answers binary, totals binary"
 _REQUEST_FIELDS = pa.schema(
     [("key_range", pa.int32()), ("block", pa.int64()), ("step", pa.int32()), ("keys", pa.binary()), ("numbers", pa.binary())]
 )
 _ANSWER_FIELDS = pa.schema(
-    [("block", pa.int64()), ("step", pa.int32()), ("key_range", pa.int32()), ("answers", pa.binary())]
+    [("block", pa.int64()), ("step", pa.int32()), ("key_range", pa.int32()), ("answers", pa.binary()), ("totals", pa.binary())]
 )
 
 
@@ -54,6 +54,16 @@ def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return h
 
 
+def to_planes(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, which Spark's compression makes much smaller."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, dtype: str | np.dtype | type) -> np.ndarray:
+    dtype = np.dtype(dtype)
+    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1).T.tobytes(), dtype)
+
+
 def request(
     block: int, step: int, keys: np.ndarray, numbers: np.ndarray | None, ranges: int, first_range: int = 0
 ) -> pa.Table:
@@ -65,7 +75,7 @@ def request(
     bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
     cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
     rows = [
-        {"key_range": first_range + i, "block": block, "step": step, "keys": keys[a:b].tobytes(), "numbers": b"" if numbers is None else numbers[a:b].tobytes()}
+        {"key_range": first_range + i, "block": block, "step": step, "keys": to_planes(keys[a:b]), "numbers": b"" if numbers is None else to_planes(numbers[a:b])}
         for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
     ]
     return pa.Table.from_pylist(rows, schema=_REQUEST_FIELDS)
@@ -81,26 +91,33 @@ def answered(
 
     `answer(keys, numbers)` gets the entries of all blocks in one range of
     keys, and returns an array with an answer to each. `number` is the numpy
-    type of the numbers, None if there are none. `total(keys, answers)` sums
-    up a range in an array that goes in front of every block's answers.
+    type of the numbers, None if there are none. `total(keys, answers)` gives
+    integer totals of the range, which every block gets with its answers.
     """
 
     def per_range(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("keys")]
+        keys = [from_planes(x.as_py(), np.uint64) for x in table.column("keys")]
         numbers = None
         if number is not None:
-            numbers = np.concatenate([np.frombuffer(x.as_py(), number) for x in table.column("numbers")])
+            numbers = np.concatenate([from_planes(x.as_py(), number) for x in table.column("numbers")])
         joined = np.concatenate(keys)
         answers = answer(joined, numbers)
-        head = total(joined, answers).tobytes() if total else b""
+        totals = total(joined, answers).astype(np.int64).tobytes() if total else b""
         parts = np.split(answers, np.cumsum([len(k) for k in keys])[:-1])
         columns = [table.column(c) for c in ("block", "step", "key_range")]
-        return pa.Table.from_arrays([*columns, pa.array([head + p.tobytes() for p in parts], pa.binary())], schema=_ANSWER_FIELDS)
+        values = [pa.array(map(to_planes, parts), pa.binary()), pa.array([totals] * len(keys), pa.binary())]
+        return pa.Table.from_arrays([*columns, *values], schema=_ANSWER_FIELDS)
 
     return requests.groupBy("key_range").applyInArrow(per_range, ANSWER)
 
 
-def answers_of(table: pa.Table, step: int) -> Iterator[bytes]:
-    """A block's answers of one step, by range of keys."""
+def answers_to(table: pa.Table, step: int, dtype: str | np.dtype | type) -> np.ndarray:
+    """What a block's keys of one step were answered, in the order of its keys."""
     rows = [r for r in table.select(["step", "key_range", "answers"]).to_pylist() if r["step"] == step]
-    return (r["answers"] for r in sorted(rows, key=lambda r: r["key_range"]))
+    return np.concatenate([from_planes(r["answers"], dtype) for r in sorted(rows, key=lambda r: r["key_range"])])
+
+
+def totals_of(table: pa.Table, step: int) -> np.ndarray:
+    """The sums of the totals of all ranges in one step."""
+    rows = table.select(["step", "totals"]).to_pylist()
+    return sum(np.frombuffer(r["totals"], np.int64) for r in rows if r["step"] == step)

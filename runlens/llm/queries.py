@@ -6,10 +6,14 @@ token lists and spans to digests that are small enough to compare.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import backoff_model, simhash, substrings
+from runlens.llm import backoff_model, simhash, substrings, token_automaton, token_files
+from runlens.session import new_run_dir
 from runlens.sources.tables import read_table
 
 
@@ -41,3 +45,30 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scores = backoff_model.score_texts(docs, training=~held_out).withColumnRenamed("id", "doc_id")
     return scores.select("doc_id", held_out.alias("held_out"), *[c for c in scores.columns if c != "doc_id"])
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The text of a tokenizer file, by default in the folder that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE tokens and of the text they decode to."""
+    docs = read_table(spark, folder, "documents")
+    coded = token_automaton.encode_and_decode(docs, tokenizer_file("byte_bpe_50k.json"))
+    return coded.select(
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def stored_tokens(spark: SparkSession, folder: str, end_id: int = 2) -> DataFrame:
+    """Writes all documents as token files and reads back where each document lies."""
+    path = new_run_dir(spark, "tokens")
+    token_files.write_tokens(read_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id)
+    sums = token_files.checksums(token_files.read_tokens(spark, path))
+    return token_files.with_starts(sums, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.col("crc32").alias("ids_crc32")
+    )

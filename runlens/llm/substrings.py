@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from runlens.llm.exchange import REQUEST, answered, answers_of, in_blocks, mix, request
+from runlens.llm.exchange import REQUEST, answered, answers_to, in_blocks, mix, request
 
 MIN_BYTES = 50
 _PIECE = 1_000_000
@@ -53,7 +53,7 @@ class Passages:
                     pieces, size = [], 0
         if pieces:
             parts.append(self._ranked(pieces, half))
-        empty = [np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)]
+        empty = [np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int32)]
         anchors, self.ranks, self.doc, self.start = map(np.concatenate, zip(*(parts or [empty])))
         first = np.flatnonzero(_changes(anchors) | _changes(self.doc))
         # In periodic texts a run could go on for ever; its first and last passage have to touch.
@@ -84,8 +84,8 @@ class Passages:
         counts = sizes - self.length + 1
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         at = within + np.repeat(np.cumsum(sizes) - sizes, counts)
-        docs, offsets = np.array([d for d, _, _ in pieces]), np.array([o for _, o, _ in pieces])
-        return anchors[at], passages[at], np.repeat(docs, counts), within + np.repeat(offsets, counts)
+        docs, offsets = np.array([(d, o) for d, o, _ in pieces], np.int32).T
+        return anchors[at], passages[at], np.repeat(docs, counts), (within + np.repeat(offsets, counts)).astype(np.int32)
 
 
 class Question:
@@ -196,7 +196,7 @@ def without_repeats(
         bodies = table.column("body").to_pylist()
         found = Passages(ids, [b if k else b"" for b, k in zip(bodies, known)], min_bytes)
         block = table.column("block")[0].as_py()
-        read = lambda n: np.frombuffer(b"".join(answers_of(answers, n)), np.uint8)
+        read = lambda n: answers_to(answers, n, np.uint8)
 
         asked = Question(found.run_id, found.run_anchor)
         if step == 1:
