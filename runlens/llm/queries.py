@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import backoff_model, simhash, substrings, token_automaton, token_files
+from runlens.llm import backoff_model, licences, shards, simhash, substrings, token_automaton, token_files
 from runlens.session import new_run_dir
 from runlens.sources.tables import read_table
 
@@ -72,3 +72,26 @@ def stored_tokens(spark: SparkSession, folder: str, end_id: int = 2) -> DataFram
     return token_files.with_starts(sums, path).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.col("crc32").alias("ids_crc32")
     )
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return licences.licence_notices(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals all documents into 16 shards of nearly equal size in bytes."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+    )
+    return shards.sharded(docs, F.col("doc_id"), F.col("size")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
