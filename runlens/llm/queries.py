@@ -12,7 +12,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import backoff_model, licences, shards, simhash, substrings, token_automaton, token_files
+from runlens.llm import (
+    backoff_model,
+    languages,
+    licences,
+    shards,
+    simhash,
+    substrings,
+    token_automaton,
+    token_files,
+    top_products,
+)
 from runlens.session import new_run_dir
 from runlens.sources.tables import read_table
 
@@ -95,3 +105,29 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str, k: int = 20, every: int = 20) -> DataFrame:
+    """For every 20th vector, the 20 others with the largest inner products."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = top_products.top_products(vectors, F.col("vec_id") % every == 0, k, scale=64)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address and host."""
+    docs = read_table(spark, folder, "documents")
+    model = languages.TextModel.fit(docs, "text", "lang", "doc_id")
+    pages = read_table(spark, folder, "pages")
+    html = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[a-z]+;", " ")
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1))
+    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]+)", 1))
+    return languages.identify_languages(
+        pages,
+        model,
+        id_col="page_id",
+        text=html,
+        declared=F.nullif(declared, F.lit("")),
+        suffix=F.nullif(F.regexp_extract(host, r"\.([a-z]+)$", 1), F.lit("")),
+        host=F.nullif(host, F.lit("")),
+    ).withColumnRenamed("id", "page_id")
