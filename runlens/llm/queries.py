@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from runlens.llm import (
     backoff_model,
+    contamination,
     languages,
     licences,
     shards,
@@ -131,3 +132,9 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
         suffix=F.nullif(F.regexp_extract(host, r"\.([a-z]+)$", 1), F.lit("")),
         host=F.nullif(host, F.lit("")),
     ).withColumnRenamed("id", "page_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place where a document holds a benchmark item."""
+    docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return contamination.contaminated_spans(docs, items).withColumnRenamed("id", "doc_id")
