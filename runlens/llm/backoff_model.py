@@ -17,6 +17,8 @@ from runlens.llm.exchange import REQUEST, answered, answers_to, in_blocks, mix,
 # Weight of the word frequencies against the counts of words that followed a word.
 PRIOR_WEIGHT = 20.0
 BASE_COUNT = 0.1
+# Text bytes of a block; a task holds about twenty times as much while it works.
+BLOCK_BYTES = 5_000_000
 # No word holds a space, so this names the end of a text (and, as a state, its start).
 _END = b" "
 _FIELDS = pa.schema(
@@ -142,7 +144,7 @@ def score_texts(
         F.col(text_col).cast("binary").alias("body"),
         F.coalesce(training, F.lit(False)).alias("training"),
     )
-    texts, ranges = in_blocks(texts, "id", texts.agg(F.sum(F.length("body"))).first()[0] or 0)
+    texts, ranges = in_blocks(texts, "id", texts.agg(F.sum(F.length("body"))).first()[0] or 0, BLOCK_BYTES)
 
     def hashed(tokens: Tokens) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
         """Keys of words and of pairs, each with the order that sorts them."""

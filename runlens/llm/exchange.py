@@ -23,8 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Text bytes of a block; a task holds up to fifty times as much while it works.
-BLOCK_BYTES = 5_000_000
 # Blocks for each range of keys: more make fewer rows and larger tasks.
 BLOCKS_PER_RANGE = 4
 
@@ -38,9 +36,9 @@ _ANSWER_FIELDS = pa.schema(
 )
 
 
-def in_blocks(docs: DataFrame, id_col: str, text_bytes: int) -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, id_col: str, text_bytes: int, block_bytes: int) -> tuple[DataFrame, int]:
     """Adds the column `block`, dealing ids evenly by hash, and returns the number of key ranges that suits it."""
-    blocks = max(1, math.ceil(text_bytes / BLOCK_BYTES))
+    blocks = max(1, math.ceil(text_bytes / block_bytes))
     return docs.withColumn("block", F.pmod(F.xxhash64(id_col), F.lit(blocks))), math.ceil(blocks / BLOCKS_PER_RANGE)
 
 

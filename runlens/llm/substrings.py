@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 from runlens.llm.exchange import REQUEST, answered, answers_to, in_blocks, mix, request
 
 MIN_BYTES = 50
-_PIECE = 1_000_000
+# Text bytes of a block; a task holds up to fifty times as much while it works.
+BLOCK_BYTES = 2_500_000
+_PIECE = 500_000
 
 
 def doubled(names: np.ndarray, have: int, want: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -57,7 +59,8 @@ class Passages:
         anchors, self.ranks, self.doc, self.start = map(np.concatenate, zip(*(parts or [empty])))
         first = np.flatnonzero(_changes(anchors) | _changes(self.doc))
         # In periodic texts a run could go on for ever; its first and last passage have to touch.
-        within = np.arange(len(anchors)) - np.repeat(first, np.diff(np.append(first, len(anchors))))
+        within = np.arange(len(anchors), dtype=np.int32)
+        within -= np.repeat(first.astype(np.int32), np.diff(np.append(first, len(anchors))))
         self.run_first = np.flatnonzero(within % length == 0)
         self.run_length = np.diff(np.append(self.run_first, len(anchors)))
         self.run_anchor = anchors[self.run_first]
@@ -184,7 +187,7 @@ def without_repeats(
         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("body"),
         F.struct(*others).alias("document"),
     )
-    texts, ranges = in_blocks(texts, "id", texts.agg(F.sum(F.length("body"))).first()[0] or 0)
+    texts, ranges = in_blocks(texts, "id", texts.agg(F.sum(F.length("body"))).first()[0] or 0, BLOCK_BYTES)
     result = StructType.fromDDL("n_bytes long, spans array<struct<start:long,stop:long>>, kept binary")
     schema = StructType([texts.schema["document"], *result.fields])
     fields = to_arrow_schema(schema)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from runlens.llm import backoff_model, exchange, queries
+from runlens.llm import backoff_model, queries
 
 
 def plain_scores(rows, weight):
@@ -38,7 +38,7 @@ def plain_scores(rows, weight):
 
 @pytest.mark.parametrize("block_bytes", [8_000_000, 300])
 def test_matches_plain_counts(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(exchange, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(backoff_model, "BLOCK_BYTES", block_bytes)
     rng = random.Random(2)
     texts = [" ".join(rng.choice("a B b c Ü ü dd e\tf new".split(" ")) for _ in range(rng.randint(0, 60))) for _ in range(40)]
     texts += [None, "", " \n", "never seen", "a " * 900]

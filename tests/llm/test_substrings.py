@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from runlens.llm import exchange, queries, substrings
+from runlens.llm import queries, substrings
 
 
 def brute_force(rows: list[tuple[int, str | None]], length: int) -> dict[int, tuple[bytes, int]]:
@@ -43,7 +43,7 @@ def odd_rows(seed: int) -> list[tuple[int, str | None]]:
 
 @pytest.mark.parametrize("length,block_bytes,piece", [(50, 8_000_000, 1_000_000), (50, 900, 130), (16, 2500, 90), (37, 2500, 64)])
 def test_matches_brute_force(spark, monkeypatch, length, block_bytes, piece):
-    monkeypatch.setattr(exchange, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(substrings, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(substrings, "_PIECE", piece)
     rows = odd_rows(length)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
