@@ -22,7 +22,7 @@ _PARTS = regex.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 _WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-_MOST_KEPT = 400_000
+_MOST_KEPT = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -98,21 +98,25 @@ class TokenAutomaton:
     def encode_word(self, word: bytes) -> list[int]:
         """Follows the only path that spells the word.
 
-        `last[i]` is the state after the first `i` bytes; exactly one token
-        that ends there has an arc from the state in which it begins.
+        Long tokens are tried first. A place that leads nowhere is never tried
+        again, as only one path leads to each place.
         """
-        last = [-1]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.tokens.get(word[start:end])
-                if token is not None and (start == 0 or self.has_arc(last[start], token)):
-                    last.append(token)
+        path: list[int] = []
+        ends = [0]
+        dead = set()
+        size, tokens = len(word), self.tokens
+        while ends[-1] < size:
+            start = ends[-1]
+            for end in range(min(size, start + self.longest), start, -1):
+                token = tokens.get(word[start:end])
+                if token is not None and end not in dead and (not path or self.has_arc(path[-1], token)):
+                    path.append(token)
+                    ends.append(end)
                     break
-        path, at = [], len(word)
-        while at:
-            path.append(last[at])
-            at -= len(self.labels[last[at]])
-        return path[::-1]
+            else:
+                dead.add(ends.pop())
+                path.pop()
+        return path
 
     def _part(self, part: str) -> tuple[int, ...]:
         found = self.parts.get(part)

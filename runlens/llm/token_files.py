@@ -44,7 +44,7 @@ class PartEncoder:
         new = [part for part in set(chain.from_iterable(parts)) if part not in self.known]
         for at in range(0, len(new), _AT_ONCE):
             some = new[at : at + _AT_ONCE]
-            for part, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[part] = found.ids
         ids = (chain.from_iterable(map(self.known.__getitem__, p)) for p in parts)
         return [np.fromiter(chain(i, (end_id,)), np.int32) for i in ids]
