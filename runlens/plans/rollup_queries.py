@@ -8,6 +8,7 @@ DuckDB's dialect over the same tables, with the same default parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlens.operators import analytics, dashboard
 from runlens.operators.rollup import merge_rollup
@@ -307,6 +308,9 @@ def api_json_export(
     exported = dashboard.api_json_export(rollup_rows(spark, folder), as_of, model, agent_id)
     exported.write.mode("overwrite").partitionBy("route").text(out)
     written = spark.read.text(out).withColumnRenamed("value", "json")
+    if "route" not in written.columns:
+        # No route has a row, so there are no folders to name them.
+        written = written.withColumn("route", F.lit(None).cast("string"))
     return written.select("route", "json")
 
 

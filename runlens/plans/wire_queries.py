@@ -53,8 +53,9 @@ def split_dead_letters(spark: SparkSession, folder: str, out: str | None = None)
     ``route=event``, so nothing is cached and no record is decoded twice.
     """
     out = out or new_run_dir(spark, "routed-records")
-    wire.route_records(_classified(spark, folder)).write.mode("overwrite").partitionBy("route").parquet(out)
-    routed = spark.read.parquet(out)
+    records = wire.route_records(_classified(spark, folder))
+    records.write.mode("overwrite").partitionBy("route").parquet(out)
+    routed = spark.read.schema(records.schema).parquet(out)
     return wire.split_dead_letters(routed.where(F.col("route") == wire.DEAD_LETTER_ROUTE))
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -46,6 +47,28 @@ def checkpoint_key(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
 
+class RenewedCheckpoint(RuntimeError):
+    """A checkpoint was replaced by a new one at the same path."""
+
+
+def claim_target(spark: SparkSession, target: str, checkpoint: str) -> None:
+    """Note in ``target`` which query writes there from ``checkpoint``.
+
+    Batch numbers are only comparable within one query, whose id Spark keeps
+    in the checkpoint. After a renewal they start again at 0, so new batches
+    would be taken for old ones; that stops the job before it writes.
+    """
+    query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    note = f"{target}/_writers/{checkpoint_key(checkpoint)}"
+    if not path_exists(spark, note):
+        spark.createDataFrame([(query,)], "value string").coalesce(1).write.text(note)
+    elif spark.read.text(note).first()[0] != query:
+        raise RenewedCheckpoint(
+            f"{target} holds batches of an earlier checkpoint at {checkpoint}; restore that checkpoint, or write "
+            "to a new target with a checkpoint at a new path"
+        )
+
+
 def decoded_events(classified: DataFrame, with_error_code: bool) -> DataFrame:
     """Good records as events, with event_timestamp from event_time (epoch ms)."""
     good = wire.decode_versions(classified)
@@ -72,7 +95,7 @@ def _write_dead_letters(classified: DataFrame, path: str | None, batch: str) ->
                 f"{first['reason']}; give a dead-letter folder to route such records"
             )
         return
-    letters.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    letters.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -103,8 +126,12 @@ def ingest_raw_events(
         table.add_column("error_code", "string")
     run_id = str(uuid.uuid4())
     key = checkpoint_key(checkpoint)
+    claimed = set()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if not claimed:
+            claim_target(table.spark, table.root, checkpoint)
+            claimed.add(checkpoint)
         classified = wire.classify_records(batch, registry).persist()
         try:
             _write_dead_letters(classified, dead_letters, f"{key}-{batch_id:010d}")
@@ -214,8 +241,12 @@ def ingest_rollup(
     spark = stream.sparkSession
     # Whether the store holds batches written before the current one.
     store_used = {"earlier": path_exists(spark, store)}
+    claimed = set()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if not claimed:
+            claim_target(spark, store, checkpoint)
+            claimed.add(checkpoint)
         classified = wire.classify_records(batch, registry).persist()
         try:
             tag = f"{key}-{batch_id:010d}"

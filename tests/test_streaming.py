@@ -201,3 +201,31 @@ def test_without_dead_letter_folder_the_job_fails_fast(spark, tmp_path, topic_pa
     )
     with pytest.raises(StreamingQueryException, match="cannot be decoded"):
         query.awaitTermination()
+
+
+@pytest.mark.parametrize("kind", ["raw", "rollup"])
+def test_a_renewed_checkpoint_stops_before_it_skips_or_replaces(spark, tmp_path, topic_parts, registry, kind):
+    from pyspark.errors import StreamingQueryException
+
+    source = tmp_path / "source"
+    source.mkdir()
+    _feed(source, topic_parts[:1])
+    checkpoint, target = tmp_path / "checkpoint", str(tmp_path / "target")
+
+    def start():
+        stream = file_stream(spark, str(source))
+        options = {"dead_letters": str(tmp_path / "dead"), "trigger": {"availableNow": True}}
+        if kind == "raw":
+            return jobs.ingest_raw_events(stream, EventTable(spark, target), str(checkpoint), registry, **options)
+        return jobs.ingest_rollup(stream, target, str(checkpoint), registry, **options)
+
+    def stored():
+        return EventTable(spark, target).current().count() if kind == "raw" else read_rollup(spark, target).agg(F.sum("event_count")).first()[0]
+
+    _run(start)
+    before = stored()
+    checkpoint.rename(tmp_path / "lost")
+    _feed(source, topic_parts)
+    with pytest.raises(StreamingQueryException, match="earlier checkpoint"):
+        start().awaitTermination()
+    assert stored() == before > 0
