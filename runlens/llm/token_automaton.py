@@ -23,6 +23,9 @@ _WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 _MOST_KEPT = 1_000_000
+_WORDS_AT_ONCE = 20_000
+_TABLE_BITS = 20
+_END = 255
 
 
 def byte_letters() -> dict[str, int]:
@@ -53,90 +56,140 @@ class TokenAutomaton:
         letters = byte_letters()
         spelled = parsed["model"]["vocab"]
         self.labels = {i: bytes(letters[c] for c in token) for token, i in spelled.items()}
-        self.tokens = {label: i for i, label in self.labels.items()}
-        self.longest = max(map(len, self.tokens))
-        self.gadgets: dict[tuple[int, int], int] = {}
-        self.made_of: dict[int, tuple[int, int, int]] = {}
+        self.count = max(self.labels) + 1
+        self._spell(self.labels)
+        # Of each token: the merge that made it (-1 for bytes) and its two halves.
+        self.made = np.full(self.count, -1)
+        self.left, self.right = np.zeros(self.count, np.int64), np.zeros(self.count, np.int64)
+        pairs = []
         for order, merge in enumerate(parsed["model"]["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
-            pair = spelled[left], spelled[right]
-            self.gadgets[pair] = order
-            self.made_of.setdefault(spelled[left + right], (order, *pair))
+            token, a, b = spelled[left + right], spelled[left], spelled[right]
+            pairs.append(a * self.count + b)
+            if self.made[token] < 0:
+                self.made[token], self.left[token], self.right[token] = order, a, b
+        self.gadgets = np.argsort(pairs)
+        self.pairs = np.array(pairs, np.int64)[self.gadgets]
+        # The transition table: a place holds the last pair that was asked for, doubled, plus 1 if it is an arc.
+        self.arcs = np.full(1 << _TABLE_BITS, -1)
         added = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.labels |= {i: text.encode() for text, i in added.items()}
         self.added = added
         names = "|".join(map(regex.escape, sorted(added, key=len, reverse=True)))
         self.added_pattern = regex.compile(f"({names})") if added else None
-        self.arcs: dict[tuple[int, int], bool] = {}
-        self.parts: dict[str, tuple[int, ...]] = {}
-
-    def has_arc(self, state: int, token: int) -> bool:
-        """Whether `token` can be read after the token `state`."""
-        known = self.arcs.get((state, token))
-        if known is None:
-            if len(self.arcs) > _MOST_KEPT:
-                self.arcs.clear()
-            known = self.arcs[state, token] = self._derive(state, token)
-        return known
-
-    def _derive(self, state: int, token: int) -> bool:
-        # Undoes gadgets from the last to the first; `until` is the first gadget that came too late for this pair.
-        until = len(self.gadgets)
-        while True:
-            if self.gadgets.get((state, token), until) < until:
-                return False
-            made_state, made_token = self.made_of.get(state), self.made_of.get(token)
-            if made_token and (not made_state or made_token[0] >= made_state[0]):
-                # The new arc exists where its first half could be read after this very gadget had taken its arc away.
-                until, token = made_token[0] + 1, made_token[1]
-            elif made_state:
-                # The new state has the arcs of its second half from before the gadget.
-                until, state = made_state[0], made_state[2]
-            else:
-                return True
-
-    def encode_word(self, word: bytes) -> list[int]:
-        """Follows the only path that spells the word.
-
-        Long tokens are tried first. A place that leads nowhere is never tried
-        again, as only one path leads to each place.
+        self.parts: dict[str, bytes] = {}
+
+    def _spell(self, labels: dict[int, bytes]) -> None:
+        """Makes a tree of the tokens' bytes: node 1 is the root, and 0 stands for no node."""
+        nodes = {b"": 1}
+        steps = []
+        for label in labels.values():
+            for end in range(1, len(label) + 1):
+                if label[:end] not in nodes:
+                    nodes[label[:end]] = len(nodes) + 1
+                    steps.append((nodes[label[: end - 1]], label[end - 1], len(nodes)))
+        self.tree = np.zeros((len(nodes) + 1, 256), np.int32)
+        parents, last, found = np.array(steps).T
+        self.tree[parents, last] = found
+        # The end of a word; no UTF-8 text has this byte.
+        self.tree[:, _END] = 0
+        self.spelled_at = np.full(len(nodes) + 1, -1)
+        self.spelled_at[[nodes[label] for label in labels.values()]] = list(labels)
+        self.sizes = np.zeros(self.count, np.int64)
+        self.sizes[list(labels)] = list(map(len, labels.values()))
+
+    def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Whether each of `tokens` can be read after the token in `states`."""
+        asked = states * self.count + tokens
+        places = (asked * 0x9E3779B1 >> 12) & (len(self.arcs) - 1)
+        known = self.arcs[places]
+        new = np.flatnonzero(known >> 1 != asked)
+        if len(new):
+            known[new] = 2 * asked[new] + self._derive(states[new], tokens[new])
+            self.arcs[places[new]] = known[new]
+        return (known & 1).astype(bool)
+
+    def _derive(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        # Undoes gadgets from the last to the first; `until` is the first gadget that came too late for a pair.
+        result = np.zeros(len(states), bool)
+        open_, until = np.arange(len(states)), np.full(len(states), len(self.pairs))
+        while len(open_):
+            pairs = states * self.count + tokens
+            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            taken = (self.pairs[at] == pairs) & (self.gadgets[at] < until)
+            made_state, made_token = self.made[states], self.made[tokens]
+            result[open_[~taken & (made_state < 0) & (made_token < 0)]] = True
+            # The new arc exists where its first half could be read after this very gadget had taken its arc away;
+            # the new state has the arcs of its second half from before the gadget.
+            by_token = (made_token >= 0) & (made_token >= made_state)
+            until = np.where(by_token, made_token + 1, made_state)
+            states, tokens = np.where(by_token, states, self.right[states]), np.where(by_token, self.left[tokens], tokens)
+            left = ~taken & ((made_state >= 0) | (made_token >= 0))
+            open_, until, states, tokens = open_[left], until[left], states[left], tokens[left]
+        return result
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The tokens of each word, as 32-bit integers.
+
+        Reads all words side by side. Every beginning of a word has exactly one
+        path, so the last token of each follows from those of shorter ones.
         """
-        path: list[int] = []
-        ends = [0]
-        dead = set()
-        size, tokens = len(word), self.tokens
-        while ends[-1] < size:
-            start = ends[-1]
-            for end in range(min(size, start + self.longest), start, -1):
-                token = tokens.get(word[start:end])
-                if token is not None and end not in dead and (not path or self.has_arc(path[-1], token)):
-                    path.append(token)
-                    ends.append(end)
-                    break
-            else:
-                dead.add(ends.pop())
-                path.pop()
-        return path
-
-    def _part(self, part: str) -> tuple[int, ...]:
-        found = self.parts.get(part)
-        if found is None:
-            if len(self.parts) > _MOST_KEPT:
-                self.parts.clear()
-            found = tuple(chain.from_iterable(self.encode_word(w.encode()) for w in _WORDS.findall(part)))
-            if len(part) < 100:
-                self.parts[part] = found
-        return found
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text; the names of added tokens become those tokens."""
-        found: list[int] = []
-        for piece in self.added_pattern.split(text) if self.added_pattern else [text]:
-            if piece in self.added:
-                found.append(self.added[piece])
-            else:
-                found.extend(chain.from_iterable(map(self._part, _PARTS.findall(piece))))
-        return np.array(found, np.int32)
+        data = np.frombuffer(bytes([_END]).join([*words, b""]), np.uint8)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        firsts = np.cumsum(lengths + 1) - lengths - 1
+        starts, nodes, size, found = np.arange(len(data)), np.ones(len(data), np.int32), 0, []
+        while len(starts):
+            nodes = self.tree[nodes, data[starts + size]]
+            starts, nodes = starts[nodes > 0], nodes[nodes > 0]
+            tokens = self.spelled_at[nodes]
+            found.append((starts[tokens >= 0], starts[tokens >= 0] + size, tokens[tokens >= 0]))
+            size += 1
+        starts, ends, tokens = map(np.concatenate, zip(*found))
+        # Places within words, from 0.
+        place = np.arange(len(data)) - np.repeat(firsts, lengths + 1)
+        order = np.argsort(place[ends], kind="stable")
+        starts, ends, tokens = starts[order], ends[order], tokens[order]
+        cuts = np.cumsum(np.bincount(place[ends])).tolist()
+        last = np.zeros(len(data), np.int64)
+        for a, b in zip([0, *cuts], cuts):
+            start, end, token = starts[a:b], ends[a:b], tokens[a:b]
+            fits = (place[start] == 0) | self.has_arc(last[start - 1], token)
+            last[end[fits]] = token[fits]
+        is_end = np.zeros(len(data), bool)
+        at = (firsts + lengths - 1)[lengths > 0]
+        while len(at):
+            is_end[at] = True
+            sizes = self.sizes[last[at]]
+            at = (at - sizes)[sizes <= place[at]]
+        path = last[is_end].astype(np.int32).tobytes()
+        stops = (4 * np.cumsum(is_end)[firsts + lengths]).tolist()
+        return [path[a:b] for a, b in zip([0, *stops], stops)]
+
+    def _learn(self, parts: set[str]) -> dict[str, bytes]:
+        """The tokens of parts that were not seen before."""
+        split = {part: _WORDS.findall(part) for part in parts}
+        words = list(set(chain.from_iterable(split.values())))
+        known: dict[str, bytes] = {}
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[at : at + _WORDS_AT_ONCE]
+            known.update(zip(some, self.encode_words([w.encode() for w in some])))
+        return {part: b"".join(map(known.__getitem__, found)) for part, found in split.items()}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text; the names of added tokens become those tokens."""
+        if len(self.parts) > _MOST_KEPT:
+            self.parts.clear()
+        pieces = [self.added_pattern.split(text) if self.added_pattern else [text] for text in texts]
+        # Names of added tokens stand at the odd places.
+        parts = [[_PARTS.findall(p) if i % 2 == 0 else [p] for i, p in enumerate(split)] for split in pieces]
+        plain = set(chain.from_iterable(chain.from_iterable(split[::2] for split in parts)))
+        known = self.parts
+        known.update(self._learn(plain - known.keys()))
+        names = {name: np.int32(i).tobytes() for name, i in self.added.items()}
+        coded = (
+            b"".join(b"".join(map((names if i % 2 else known).__getitem__, p)) for i, p in enumerate(split)) for split in parts
+        )
+        return [np.frombuffer(c, np.int32) for c in coded]
 
     def decode(self, ids: np.ndarray) -> str:
         """The labels of the arcs, one after the other."""
@@ -165,7 +218,7 @@ def encode_and_decode(docs: DataFrame, definition: str, id_col: str = "doc_id",
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = compiled(definition)
         for batch in in_pieces(batches):
-            ids = [automaton.encode(text or "") for text in batch.column(1).to_pylist()]
+            ids = automaton.encode([text or "" for text in batch.column(1).to_pylist()])
             decoded = pa.array(map(automaton.decode, ids), pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), int_lists(ids), decoded], ["id", "ids", "decoded"])
 

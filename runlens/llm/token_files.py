@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -17,15 +18,18 @@ from runlens.llm.batches import in_pieces, int_lists
 
 ROW_GROUP_BYTES = 32_000_000
 PAGE_BYTES = 256_000
-_MOST_KEPT = 300_000
+_MOST_KEPT = 1_000_000
+# White space, and places where a sign ends a word: tokens never reach across either.
+_CUTS = re.compile(r"[ \n]+|(?<=[a-zA-ZÀ-ÖØ-öø-ÿ])(?=[.,;:!?$*])")
 _AT_ONCE = 5_000
 
 
 class PartEncoder:
     """Encodes texts with the tokenizers library, each distinct part once.
 
-    Texts are cut at spaces and line ends. That changes nothing for a
-    vocabulary that drops white space and merges only within words.
+    Texts are cut at spaces and line ends, and between words and the signs that
+    follow. That changes nothing for a vocabulary that drops white space and
+    merges only within words.
     """
 
     def __init__(self, definition: str) -> None:
@@ -35,19 +39,19 @@ class PartEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        parts = [re.split("[ \n]+", text) for text in texts]
+        parts = [_CUTS.split(text) for text in texts]
         if len(self.known) > _MOST_KEPT:
             self.known.clear()
         new = [part for part in set(chain.from_iterable(parts)) if part not in self.known]
         for at in range(0, len(new), _AT_ONCE):
             some = new[at : at + _AT_ONCE]
             for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = found.ids
-        ids = (chain.from_iterable(map(self.known.__getitem__, p)) for p in parts)
-        return [np.fromiter(chain(i, (end_id,)), np.int32) for i in ids]
+                self.known[part] = array("i", found.ids).tobytes()
+        end = array("i", [end_id]).tobytes()
+        return [np.frombuffer(b"".join((*map(self.known.__getitem__, p), end)), np.int32) for p in parts]
 
 
 _encoders: dict[str, PartEncoder] = {}

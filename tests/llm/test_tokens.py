@@ -37,8 +37,7 @@ def texts(data_root):
 def test_automaton_gives_the_librarys_tokens(library, texts):
     theirs = library("byte_bpe_50k.json")
     ours = token_automaton.TokenAutomaton(queries.tokenizer_file("byte_bpe_50k.json"))
-    for text in texts:
-        ids = ours.encode(text or "")
+    for text, ids in zip(texts, ours.encode([t or "" for t in texts])):
         wanted = theirs.encode(text or "", add_special_tokens=False).ids
         assert ids.tolist() == wanted, text
         assert ours.decode(ids) == theirs.decode(wanted, skip_special_tokens=False) == (text or "")
