@@ -19,8 +19,10 @@ _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def to_utc_datetime(value: str | dt.datetime | dt.date) -> dt.datetime:
-    """Parse a UTC instant given as text or a datetime; naive means UTC."""
+def to_utc_datetime(value: str | dt.datetime | dt.date | None) -> dt.datetime:
+    """Parse a UTC instant given as text or a datetime; naive means UTC, None means now."""
+    if value is None:
+        return dt.datetime.now(dt.timezone.utc)
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value.strip().replace("Z", "+00:00").replace(" UTC", ""))
     elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
@@ -30,14 +32,14 @@ def to_utc_datetime(value: str | dt.datetime | dt.date) -> dt.datetime:
     return value.astimezone(dt.timezone.utc)
 
 
-def epoch_micros(value: str | dt.datetime | dt.date) -> int:
-    """Microseconds since 1970-01-01 UTC of a UTC instant."""
+def epoch_micros(value: str | dt.datetime | dt.date | None) -> int:
+    """Microseconds since 1970-01-01 UTC of a UTC instant, None being now."""
     delta = to_utc_datetime(value) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def utc_literal(value: str | dt.datetime | dt.date, minus_hours: float = 0) -> Column:
-    """A timestamp literal for a UTC instant, optionally moved back by hours.
+def utc_literal(value: str | dt.datetime | dt.date | None, minus_hours: float = 0) -> Column:
+    """A timestamp literal for a UTC instant (None: now), optionally moved back by hours.
 
     The value is computed here, so the optimizer sees a plain literal and can
     push comparisons against it into the Parquet scan.

@@ -183,3 +183,19 @@ def daily_token_usage(rows: DataFrame) -> DataFrame:
         F.sum("total_input_tokens").cast("long").alias("input_tokens"),
         F.sum("total_output_tokens").cast("long").alias("output_tokens"),
     )
+
+
+def model_cost_estimate(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Token totals per UTC day and model, and what they cost. The cost is null
+    for a model that is not listed under exactly its name or lacks a price.
+    Usage is summed first, so one row per day and model meets the price list."""
+    usage = rows.groupBy(utc_date(F.col("time_bucket")).alias("day"), "model").agg(
+        F.sum("total_input_tokens").cast("long").alias("total_input_tokens"),
+        F.sum("total_output_tokens").cast("long").alias("total_output_tokens"),
+    )
+    cost = F.col("total_input_tokens") * F.col("input_usd_per_token") + F.col("total_output_tokens") * F.col(
+        "output_usd_per_token"
+    )
+    return usage.join(prices, "model", "left").select(
+        "day", "model", "total_input_tokens", "total_output_tokens", cost.alias("cost_usd")
+    )

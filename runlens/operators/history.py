@@ -12,12 +12,14 @@ to a sort-merge join otherwise.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import agent_bucket, utc_date, utc_literal
-from runlens.schema import COMMIT_SCHEMA, RAW_COLUMNS
+from runlens.schema import COMMIT_SCHEMA, EVENT_FIELDS, RAW_COLUMNS
 
 Instant = str | dt.datetime
 
@@ -103,24 +105,6 @@ def list_snapshots(rows: DataFrame, commits: DataFrame) -> DataFrame:
     ).orderBy("committed_at", "commit_id")
 
 
-def latest_commit_id(commits: DataFrame) -> F.Column:
-    """Scalar subquery: the id of the newest commit (time, then id)."""
-    return (
-        commits.orderBy(F.col("committed_at").desc(), F.col("commit_id").desc())
-        .limit(1)
-        .select("commit_id")
-        .scalar()
-    )
-
-
-def retained_commits(commits: DataFrame, older_than: Instant) -> DataFrame:
-    """The commit log left after expiring versions committed before
-    ``older_than``; the newest commit always stays."""
-    return commits.where(
-        (F.col("committed_at") >= utc_literal(older_than)) | (F.col("commit_id") == latest_commit_id(commits))
-    )
-
-
 def browse(rows: DataFrame, n: int = 20) -> DataFrame:
     """Any ``n`` rows, for a quick look."""
     return rows.limit(n)
@@ -218,3 +202,52 @@ def replayed_commits(rows: DataFrame, commits: DataFrame) -> DataFrame:
         )
         .orderBy("committed_at", "commit_id")
     )
+
+
+def write_failures(rows: DataFrame, commits: DataFrame) -> DataFrame:
+    """Failed writes, which left rows under a commit id that was never recorded.
+
+    Per failed write: its rows, the first and last event time, and how many of
+    the rows no recorded commit has (`lost_rows`; error_code is not compared).
+    Only recorded rows that equal a failed one leave the scan of the table.
+    """
+    failed = rows.join(commits.select("commit_id"), "commit_id", "left_anti")
+
+    def same(a: DataFrame, b: DataFrame) -> F.Column:
+        return reduce(and_, (a[c].eqNullSafe(b[f"_{c}"]) for c in EVENT_FIELDS))
+
+    def renamed(df: DataFrame) -> DataFrame:
+        return df.select(*(F.col(c).alias(f"_{c}") for c in EVENT_FIELDS)).distinct()
+
+    current, wanted = recorded(rows, commits).select(*EVENT_FIELDS), renamed(failed)
+    landed = renamed(current.join(wanted, same(current, wanted), "left_semi"))
+    lost = failed.join(landed, same(failed, landed), "left_anti").groupBy("commit_id").agg(F.count("*").alias("lost"))
+    found = failed.groupBy("commit_id").agg(
+        F.count("*").alias("failed_rows"),
+        F.min("event_timestamp").alias("first_event_at"),
+        F.max("event_timestamp").alias("last_event_at"),
+    )
+    return found.join(lost, "commit_id", "left").select(*found.columns, F.coalesce("lost", F.lit(0)).alias("lost_rows"))
+
+
+def task_outcomes(events: DataFrame) -> DataFrame:
+    """Attempts, success, duration and use of every task of an agent.
+
+    An event that was delivered repeatedly counts once. Any status but exactly
+    'success' is a failed attempt.
+    """
+    succeeded = F.col("status") == "success"
+    return (
+        events.dropDuplicates(EVENT_FIELDS)
+        .groupBy("agent_id", "task_id")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(~succeeded).alias("failed_attempts"),
+            F.bool_or(succeeded).alias("succeeded"),
+            F.min("event_timestamp").alias("first_event_at"),
+            F.max("event_timestamp").alias("last_event_at"),
+            F.sum("latency_ms").alias("total_latency_ms"),
+            F.sum("input_tokens").alias("total_input_tokens"),
+            F.sum("output_tokens").alias("total_output_tokens"),
+        )
+    )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from runlens.functions.columns import hour_floor
 
 PARTITION_KEY = ["topic", "partition"]
+# The magic byte and the schema id before a record's body.
+HEADER_BYTES = 5
 
 
 def latest_consumer_commits(offsets: DataFrame) -> DataFrame:
@@ -174,13 +176,14 @@ def latency_percentiles_approx(events: DataFrame, accuracy: int = APPROX_ACCURAC
 def topic_retries(records: DataFrame) -> DataFrame:
     """Records a producer wrote again: the same key and value as a record
     at an earlier offset of the same topic partition. Each repeat is listed
-    with the offset of the first copy.
+    with the offset of the first copy. Damaged values that end within their
+    header say nothing about an event and are left out.
 
     The shuffle carries the 32-byte SHA-256 digest of the value instead of
     the value, and groups are single records or a few copies, so no group is
     large.
     """
-    keyed = records.where(F.col("value").isNotNull()).select(
+    keyed = records.where(F.length("value") > HEADER_BYTES).select(
         "topic",
         "partition",
         "offset",

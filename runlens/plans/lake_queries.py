@@ -17,7 +17,7 @@ from runlens.operators import history, metrics
 from runlens.operators.layout import PARTITION_COLUMNS, write_partitioned
 from runlens.operators.reconcile import reconcile_raw_and_rollup as reconcile
 from runlens.operators.rollup import minute_rollup as build_minute_rollup
-from runlens.schema import FOUR_DIMENSIONS, RAW_COLUMNS, RAW_SCHEMA, ROLLUP_DIMENSIONS
+from runlens.schema import EVENT_FIELDS, FOUR_DIMENSIONS, RAW_COLUMNS, RAW_SCHEMA, ROLLUP_DIMENSIONS
 from runlens.session import new_run_dir
 from runlens.sources import tables
 from runlens.sources.files import write_tasks
@@ -323,7 +323,7 @@ TOPIC_RETRIES_SQL = """
 SELECT topic, "partition", "offset", "key", first_offset FROM (
   SELECT topic, "partition", "offset", "key",
          MIN("offset") OVER (PARTITION BY topic, "partition", "key", value) AS first_offset
-  FROM wire_records WHERE value IS NOT NULL
+  FROM wire_records WHERE octet_length(value) > 5
 ) WHERE "offset" > first_offset
 """
 
@@ -331,3 +331,33 @@ SELECT topic, "partition", "offset", "key", first_offset FROM (
 def replayed_commits(spark: SparkSession, folder: str) -> DataFrame:
     """Commits whose rows repeat an earlier commit of the same batch id."""
     return history.replayed_commits(tables.agent_events(spark, folder), tables.commits(spark, folder))
+
+
+def write_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed writes to the raw table and how many of their events were lost."""
+    return history.write_failures(tables.agent_events(spark, folder), tables.commits(spark, folder))
+
+
+_EVENT = ", ".join(EVENT_FIELDS)
+WRITE_FAILURES_SQL = f"""
+WITH failed AS (SELECT * FROM agent_events WHERE commit_id NOT IN (SELECT commit_id FROM commits)),
+landed AS (SELECT DISTINCT hash({_EVENT}) AS h FROM ({_CURRENT_SQL}))
+SELECT commit_id, COUNT(*) AS failed_rows, MIN(event_timestamp) AS first_event_at, MAX(event_timestamp) AS last_event_at,
+       COUNT(*) FILTER (hash({_EVENT}) NOT IN (SELECT h FROM landed)) AS lost_rows
+FROM failed GROUP BY commit_id
+"""
+
+
+def task_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts, success, duration and use of every agent task."""
+    return history.task_outcomes(_current(spark, folder))
+
+
+TASK_OUTCOMES_SQL = f"""
+SELECT agent_id, task_id, COUNT(*) AS attempts, COUNT(*) FILTER (status <> 'success') AS failed_attempts,
+       BOOL_OR(status = 'success') AS succeeded, MIN(event_timestamp) AS first_event_at, MAX(event_timestamp) AS last_event_at,
+       CAST(SUM(latency_ms) AS BIGINT) AS total_latency_ms, CAST(SUM(input_tokens) AS BIGINT) AS total_input_tokens,
+       CAST(SUM(output_tokens) AS BIGINT) AS total_output_tokens
+FROM (SELECT DISTINCT {_EVENT}, event_timestamp FROM ({_CURRENT_SQL}))
+GROUP BY agent_id, task_id
+"""

@@ -1,7 +1,7 @@
 """Queries of the analytics API and the dashboard, over the rollup store.
 
 Defaults: the reporting instant is 2025-03-07 18:00:00 UTC, the model
-'atlas-xl' and the agent 'agent_7'. The SQL constants state each result in
+'atlas-xl' and the agent 'agent_7'; `as_of=None` reports up to now. The SQL constants state each result in
 DuckDB's dialect over the same tables, with the same default parameters.
 """
 
@@ -14,7 +14,7 @@ from runlens.operators import analytics, dashboard
 from runlens.operators.rollup import merge_rollup
 from runlens.sources.rollup_store import read_rollup, write_rollup
 from runlens.sources.files import write_tasks
-from runlens.sources.tables import rollup_rows, table_path
+from runlens.sources.tables import model_prices, rollup_rows, table_path
 from runlens.session import new_run_dir
 
 REPORT_TIME = "2025-03-07 18:00:00"
@@ -326,3 +326,19 @@ SELECT CAST(time_bucket AT TIME ZONE 'UTC' AS DATE) AS day, agent_id, model,
        CAST(SUM(total_output_tokens) AS BIGINT) AS output_tokens
 FROM rollup_rows GROUP BY 1, 2, 3
 """
+
+
+def model_cost_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens and their cost in US dollars per UTC day and model, over all time."""
+    return analytics.model_cost_estimate(rollup_rows(spark, folder), model_prices(spark, folder))
+
+
+MODEL_COST_ESTIMATE_SQL = """
+SELECT day, u.model, total_input_tokens, total_output_tokens,
+       total_input_tokens * input_usd_per_token + total_output_tokens * output_usd_per_token AS cost_usd
+FROM (SELECT CAST(time_bucket AT TIME ZONE 'UTC' AS DATE) AS day, model,
+             CAST(SUM(total_input_tokens) AS BIGINT) AS total_input_tokens,
+             CAST(SUM(total_output_tokens) AS BIGINT) AS total_output_tokens
+      FROM rollup_rows GROUP BY 1, 2) u
+LEFT JOIN model_prices p ON u.model = p.model
+"""

@@ -29,11 +29,11 @@ import datetime as dt
 import json
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runlens.functions.columns import to_utc_datetime
+from runlens.functions.columns import to_utc_datetime, utc_literal
 from runlens.operators import history
 from runlens.operators.layout import PARTITION_COLUMNS, with_partition_columns
 from runlens.schema import COMMIT_SCHEMA, EVENT_SCHEMA
@@ -228,20 +228,32 @@ class EventTable:
     def commits(self) -> DataFrame:
         return self.commit_log().select(*[f.name for f in COMMIT_SCHEMA.fields])
 
-    def expired_before(self) -> dt.datetime | None:
-        cuts = [to_utc_datetime(c["detail"]["older_than"]) for c in self.changes() if c["kind"] == "expire"]
-        return max(cuts) if cuts else None
+    def _retained(self) -> Column:
+        """Whether no expiry has forgotten a commit. Each forgets what was
+        committed before its cutoff, up to the commit that was newest then."""
+        order = F.struct("committed_at", "commit_id")
+        kept = F.lit(True)
+        for c in self.changes():
+            if c["kind"] == "expire":
+                detail = c["detail"]
+                newest = F.struct(
+                    utc_literal(detail["kept_at"]).alias("committed_at"), F.lit(detail["kept"]).cast("long").alias("commit_id")
+                )
+                kept = kept & ((F.col("committed_at") >= utc_literal(detail["older_than"])) | (order >= newest))
+        return kept
 
     def history(self) -> DataFrame:
-        """The retained commit log: expired versions removed, newest kept."""
-        cut = self.expired_before()
-        log = self.commits()
-        return log if cut is None else history.retained_commits(log, cut)
+        """The retained commit log: expired versions removed."""
+        return self.commits().where(self._retained())
 
     def expire_snapshots(self, older_than: str | dt.datetime) -> DataFrame:
-        """Forget versions committed before ``older_than``. The newest version
-        and every row stay; only reads of older versions stop working."""
-        self._record_change("expire", {"older_than": to_utc_datetime(older_than).isoformat()})
+        """Forget versions committed before ``older_than``. The version that is
+        newest now and every row stay; only reads of older versions stop working."""
+        newest = self.commits().agg(F.max(F.struct(F.unix_micros("committed_at"), "commit_id"))).first()[0]
+        if newest is not None:
+            kept_at = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=newest[0])
+            detail = {"older_than": to_utc_datetime(older_than).isoformat(), "kept": newest[1], "kept_at": kept_at.isoformat()}
+            self._record_change("expire", detail)
         return self.history()
 
     # ----- rows -----------------------------------------------------------
@@ -292,7 +304,8 @@ class EventTable:
         return history.time_travel_read(self.rows(), self.commits(), at, self.history()).select(*self.columns())
 
     def snapshots(self) -> DataFrame:
-        return history.list_snapshots(self.current(), self.history())
+        """The retained versions; running totals count rows of expired ones too."""
+        return history.list_snapshots(self.current(), self.commits()).where(self._retained())
 
     def partition(self, agent_id: str, day: str | dt.date) -> DataFrame:
         """Rows of one agent on one UTC day, reading only that day's folder and

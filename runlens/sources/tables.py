@@ -56,3 +56,8 @@ def consumer_offsets(spark: SparkSession, folder: str) -> DataFrame:
 def schema_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The record schema registry."""
     return read_table(spark, folder, "schema_versions")
+
+
+def model_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """US dollars for one input and one output token of each model."""
+    return read_table(spark, folder, "model_prices")

@@ -15,6 +15,7 @@ TABLES = (
     "wire_records",
     "consumer_offsets",
     "schema_versions",
+    "model_prices",
 )
 
 

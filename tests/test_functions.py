@@ -18,6 +18,7 @@ from runlens.functions import (
     truncating_div,
     utc_date,
 )
+from runlens.operators import analytics
 
 
 def test_rates_latency_and_division_round_as_specified(spark):
@@ -74,3 +75,9 @@ def test_agent_buckets(spark):
     rows = spark.createDataFrame([("agent_1",), ("agent_2",), ("agent_3",), ("agent_42",)], "a string")
     got = [r[0] for r in rows.select(agent_bucket(F.col("a"))).collect()]
     assert got == [8, 24, 21, 15]
+
+
+def test_windows_without_an_instant_end_now(spark):
+    hours_ago = lambda n: F.current_timestamp() - F.expr(f"INTERVAL {n} HOURS")
+    rows = spark.range(1).select(F.explode(F.array(hours_ago(2), hours_ago(0))).alias("time_bucket"))
+    assert analytics.trailing(rows, None, 1).count() == 1

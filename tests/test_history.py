@@ -94,6 +94,14 @@ def test_expiry_always_keeps_the_newest_commit(table):
     assert kept == [2]
 
 
+def test_the_kept_version_outlives_later_appends(spark, table):
+    table.expire_snapshots("2030-01-01 00:00:00")
+    table.append(golden_events(spark).where(F.col("task_id") == "task_g"), "run-b", 0, "ckpt")
+    versions = naive_rows(table.snapshots())
+    assert [(r[0], r[5]) for r in versions] == [(2, 11), (10, 12)]
+    assert [table.as_of(r[1]).count() for r in versions] == [11, 12]
+
+
 def test_add_column(table):
     table.add_column("cost_usd", "double")
     rows = table.current()
