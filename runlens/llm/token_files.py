@@ -19,8 +19,9 @@ from runlens.llm.batches import in_pieces, int_lists
 ROW_GROUP_BYTES = 32_000_000
 PAGE_BYTES = 256_000
 _MOST_KEPT = 1_000_000
-# White space, and places where a sign ends a word: tokens never reach across either.
-_CUTS = re.compile(r"[ \n]+|(?<=[a-zA-ZÀ-ÖØ-öø-ÿ])(?=[.,;:!?$*])")
+# A word up to white space or a sign, or else all up to white space: tokens never reach across
+# these ends. The signs leave out the apostrophe of contractions and the bar in special tokens' names.
+_PARTS = re.compile(r"[a-zA-ZÀ-ÖØ-öø-ÿ]++(?![^ \n!-&(-/:-@\[-`{}~])|[^ \n]+")
 _AT_ONCE = 5_000
 
 
@@ -42,7 +43,7 @@ class PartEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        parts = [_CUTS.split(text) for text in texts]
+        parts = [_PARTS.findall(text) for text in texts]
         if len(self.known) > _MOST_KEPT:
             self.known.clear()
         new = [part for part in set(chain.from_iterable(parts)) if part not in self.known]

@@ -17,6 +17,7 @@ ODD = [
     None, "", " ", "\n", "a", "  two  spaces ", "tab\t\ttab \n\n x", "I'll they've 'S 's x's", "<|endoftext|>", "x<|endoftext|> <|endoftext|>y ",
     "<|endof text|>", "<|startoftext|>Z", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "ÀÉ é  nbsp em line \x85 \x1c\x1d x", "数字１２３ ½ ²",
     "😀👍🏽 ‍ zero", "ΑΣ ΟΔΟΣ İstanbul", "\x00\x01\x7f", "www.example.com/a?b=c&d=%20", "1234567890 12,5", "ab" * 500, "\r\n\r\n", " ́x", "ﬁ ǅ",
+    "a=\u0338b a.\u0301 (b)...c-d_e", "naïveœ.Łx'll. a|b <|endoftext|.", "x[1]{y}~z`w^v@u\\t/s",
 ]
 
 
@@ -30,7 +31,7 @@ def texts(data_root):
     import pyarrow.parquet as pq
 
     rng = random.Random(3)
-    made = ["".join(rng.choice("aehint  \n.'s1éß") for _ in range(rng.randint(1, 200))) for _ in range(300)]
+    made = ["".join(rng.choice("aehint  \n.'s1éß,|") for _ in range(rng.randint(1, 200))) for _ in range(300)]
     return ODD + made + pq.read_table(os.path.join(data_root, "odd", "documents.parquet"))["text"].to_pylist()
 
 
