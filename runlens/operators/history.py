@@ -230,6 +230,41 @@ def write_failures(rows: DataFrame, commits: DataFrame) -> DataFrame:
     return found.join(lost, "commit_id", "left").select(*found.columns, F.coalesce("lost", F.lit(0)).alias("lost_rows"))
 
 
+def one_row_per_event(rows: DataFrame, commits: DataFrame) -> DataFrame:
+    """Recorded rows without the copies that retries and replayed batches left.
+
+    Rows are copies when all event fields are equal, nulls included. The commit
+    is the earliest that has the event; error_code is the greatest of any copy,
+    as a copy written before the column existed has none. Copies are reduced
+    within each task before the shuffle.
+    """
+    log = commits.select("commit_id", "committed_at")
+    first = F.min(F.struct("committed_at", "commit_id", "event_timestamp")).alias("first")
+    return (
+        rows.join(log, "commit_id")
+        .groupBy(*EVENT_FIELDS)
+        .agg(first, F.max("error_code").alias("error_code"))
+        .select(*EVENT_FIELDS, "first.event_timestamp", "error_code", "first.commit_id")
+    )
+
+
+def missing_events(good: DataFrame, current: DataFrame) -> DataFrame:
+    """Events that ``good`` has more often than ``current``, as often as they are missing.
+
+    Events are the same when all event fields are equal, nulls included. Both
+    sides are counted in one aggregation, so only one row for each event and
+    task moves. error_code is the greatest of the event's good records.
+    """
+    wanted = good.select(*EVENT_FIELDS, "error_code", F.lit(1).alias("n"))
+    present = current.select(*EVENT_FIELDS, F.lit(None).cast("string").alias("error_code"), F.lit(-1).alias("n"))
+    counted = wanted.unionAll(present).groupBy(*EVENT_FIELDS).agg(F.sum("n").alias("n"), F.max("error_code").alias("error_code"))
+    return (
+        counted.where(F.col("n") > 0)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
+        .select(*EVENT_FIELDS, F.timestamp_millis("event_time").alias("event_timestamp"), "error_code")
+    )
+
+
 def task_outcomes(events: DataFrame) -> DataFrame:
     """Attempts, success, duration and use of every task of an agent.
 

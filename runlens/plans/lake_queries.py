@@ -10,16 +10,20 @@ expiry cutoff 2025-03-03 00:00:00 UTC, the agent 'agent_7' on 2025-03-05.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runlens.operators import history, metrics
 from runlens.operators.layout import PARTITION_COLUMNS, write_partitioned
 from runlens.operators.reconcile import reconcile_raw_and_rollup as reconcile
 from runlens.operators.rollup import minute_rollup as build_minute_rollup
+from runlens.plans import wire_queries
 from runlens.schema import EVENT_FIELDS, FOUR_DIMENSIONS, RAW_COLUMNS, RAW_SCHEMA, ROLLUP_DIMENSIONS
 from runlens.session import new_run_dir
-from runlens.sources import tables
+from runlens.sources import tables, wire
 from runlens.sources.files import write_tasks
 from runlens.sources.lake import COMPACTION_TARGET_BYTES, EventTable
 from runlens.sources.rollup_store import read_rollup, write_rollup
@@ -121,18 +125,14 @@ FROM agent_events
 """
 
 
-def _rollup_job(spark: SparkSession, folder: str, dims, job: str, out: str | None) -> DataFrame:
-    out = out or new_run_dir(spark, job)
-    tasks = write_tasks(spark, [tables.table_path(folder, "agent_events")])
-    rollup = build_minute_rollup(_current(spark, folder), dims, for_storage=True, partitions=tasks)
-    write_rollup(rollup, out, dimensions=dims, clustered=True)
-    return read_rollup(spark, out, merged=False, dimensions=dims)
-
-
 def minute_rollup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rebuild the six-dimension minute rollup from the current raw rows and
     store it by hour."""
-    return _rollup_job(spark, folder, ROLLUP_DIMENSIONS, "minute-rollup", out)
+    out = out or new_run_dir(spark, "minute-rollup")
+    tasks = write_tasks(spark, [tables.table_path(folder, "agent_events")])
+    rollup = build_minute_rollup(_current(spark, folder), ROLLUP_DIMENSIONS, for_storage=True, partitions=tasks)
+    write_rollup(rollup, out, clustered=True)
+    return read_rollup(spark, out, merged=False)
 
 
 _BUCKET = "time_bucket(INTERVAL 1 MINUTE, event_timestamp, TIMESTAMPTZ '1970-01-01 00:00:00+00')"
@@ -149,8 +149,14 @@ GROUP BY ALL
 
 
 def minute_rollup_four_dims(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The minute rollup over agent, model, tool and status only."""
-    return _rollup_job(spark, folder, FOUR_DIMENSIONS, "minute-rollup-4", out)
+    """The minute rollup over agent, model, tool and status only.
+
+    A busy agent has many events for each of these keys, so they are summed
+    in every task before any row moves; only sums are laid out by hour.
+    """
+    out = out or new_run_dir(spark, "minute-rollup-4")
+    write_rollup(build_minute_rollup(_current(spark, folder), FOUR_DIMENSIONS), out, dimensions=FOUR_DIMENSIONS)
+    return read_rollup(spark, out, merged=False, dimensions=FOUR_DIMENSIONS)
 
 
 MINUTE_ROLLUP_FOUR_DIMS_SQL = f"""
@@ -313,6 +319,83 @@ def add_event_column(
 ADD_EVENT_COLUMN_SQL = f"SELECT *, CAST(NULL AS DOUBLE) AS cost_usd FROM ({_CURRENT_SQL}) c"
 
 
+def maintain_event_table(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    target_bytes: int = COMPACTION_TARGET_BYTES,
+    older_than=EXPIRY_CUTOFF,
+) -> DataFrame:
+    """Compact the raw table at ``location`` and expire its old versions, in place;
+    returns the versions that remain. Without a location, a new table over the
+    stored rows of ``folder`` is maintained."""
+    table = EventTable(spark, location) if location else _attached_table(spark, folder, "maintained-events")
+    table.compact(target_bytes)
+    table.expire_snapshots(older_than)
+    return table.snapshots()
+
+
+MAINTAIN_EVENT_TABLE_SQL = f"""
+SELECT * FROM ({LIST_SNAPSHOTS_SQL}) s
+WHERE committed_at >= TIMESTAMPTZ '2025-03-03 00:00:00+00'
+   OR commit_id = (SELECT commit_id FROM commits ORDER BY committed_at DESC, commit_id DESC LIMIT 1)
+ORDER BY committed_at, commit_id
+"""
+
+
+def deduplicate_event_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the raw table with one row per event, by event day and agent bucket;
+    returns the rows as written."""
+    out = out or new_run_dir(spark, "distinct-events")
+    events = history.one_row_per_event(tables.agent_events(spark, folder), tables.commits(spark, folder))
+    write_partitioned(events, out, partitions=write_tasks(spark, [tables.table_path(folder, "agent_events")]))
+    return spark.read.schema(events.schema).parquet(out).select(events.columns)
+
+
+DEDUPLICATE_EVENT_TABLE_SQL = f"""
+SELECT {", ".join(EVENT_FIELDS)}, MIN(event_timestamp) AS event_timestamp, MAX(error_code) AS error_code,
+       arg_min(commit_id, (committed_at, commit_id)) AS commit_id
+FROM agent_events JOIN commits USING (commit_id)
+GROUP BY {", ".join(EVENT_FIELDS)}
+"""
+
+
+def _append_once(table: EventTable, events: DataFrame, job: str) -> int:
+    """Adds events under a commit of their own and returns its id."""
+    run = f"{job}-{uuid.uuid4().hex[:12]}"
+    return table.append(events, run_id=run, batch_id=0, checkpoint=run)
+
+
+def backfill_missing_events(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Append the topic's good records that the raw table lacks, as after a lost
+    checkpoint, and return the appended rows. ``location`` is as in
+    ``maintain_event_table``."""
+    table = EventTable(spark, location) if location else _attached_table(spark, folder, "backfilled-events")
+    missing = history.missing_events(wire_queries.decode_versions(spark, folder), table.current())
+    commit = _append_once(table, missing, "backfill")
+    return table.current().where(F.col("commit_id") == commit).select(missing.columns)
+
+
+def recover_dead_letters(
+    spark: SparkSession, folder: str, location: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Append dead letters whose body is sound to the raw table, and return them.
+
+    ``out`` then holds all dead letters of the topic, those that no schema fits
+    under ``recovered=false``. ``location`` is as in ``maintain_event_table``.
+    """
+    out = out or new_run_dir(spark, "retried-letters")
+    registry = wire.registry_of(tables.schema_versions(spark, folder))
+    letters = wire.split_dead_letters(wire.classify_records(tables.wire_records(spark, folder), registry))
+    tried = wire.retry_dead_letters(letters, registry).withColumn("recovered", F.col("fits").isNotNull())
+    tried.write.partitionBy("recovered").parquet(out)
+    found = spark.read.schema(tried.schema).parquet(out).where("recovered")
+    table = EventTable(spark, location) if location else _attached_table(spark, folder, "recovered-events")
+    events = found.select(*EVENT_FIELDS, F.timestamp_millis("event_time").alias("event_timestamp"), "error_code")
+    _append_once(table, events, "recovery")
+    return found.select("topic", "partition", "offset", F.col("fits").alias("schema_id"), *EVENT_FIELDS, "error_code")
+
+
 def topic_retries(spark: SparkSession, folder: str) -> DataFrame:
     """Records the producer wrote again at a later offset, with the offset
     of the first copy."""

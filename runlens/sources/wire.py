@@ -209,6 +209,41 @@ def split_dead_letters(classified: DataFrame, with_time: bool = False) -> DataFr
     return classified.where(F.col("reason").isNotNull()).select(*columns, *(["timestamp"] if with_time else []))
 
 
+def _decode_by_fit(registry: dict[int, str], kept: list[str]):
+    """mapInArrow body: decode each body with the newest schema that fits all its bytes."""
+    parsed = [(sid, avro_binary.parse_schema(registry[sid])) for sid in sorted(registry, reverse=True)]
+
+    def fitting(value: bytes | None) -> dict:
+        for sid, fields in parsed if value else []:
+            body = value[HEADER_BYTES:]
+            try:
+                row, end = avro_binary.decode(body, fields)
+            except avro_binary.BodyError:
+                continue
+            if body and end == len(body):
+                return {"fits": sid} | {f.name: v for f, v in zip(fields, row)}
+        return {}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [fitting(value) for value in batch.column("value").to_pylist()]
+            arrays = [pa.array([r.get("fits") for r in rows], pa.int32())]
+            arrays += [pa.array([r.get(n) for r in rows], _ARROW_TYPES[_DECODED_KINDS[n]]) for n in DECODED_FIELDS]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *arrays], [*kept, "fits", *DECODED_FIELDS])
+
+    return run
+
+
+def retry_dead_letters(letters: DataFrame, registry: dict[int, str]) -> DataFrame:
+    """Dead letters with ``fits``, the greatest schema id whose schema decodes the body
+    to its last byte whatever the header says, and the fields so decoded.
+
+    ``fits`` and the fields are null where no schema does; those stay dead letters.
+    """
+    added = [T.StructField("fits", T.IntegerType()), *_decoded_struct_fields(DECODED_FIELDS)]
+    return letters.mapInArrow(_decode_by_fit(registry, letters.columns), T.StructType(letters.schema.fields + added))
+
+
 def _decode_fixed(schema_json: str):
     """mapInArrow body: decode every body with one schema, header unchecked,
     bytes after the last field ignored."""
