@@ -42,10 +42,16 @@ class TextModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, text_col: str, language_col: str, id_col: str, sample_rows: int = SAMPLE_ROWS) -> TextModel:
-        """Learns from `sample_rows` labelled texts, those whose ids have the smallest hashes."""
+        """Learns from `sample_rows` labelled texts, those whose ids have the smallest hashes.
+
+        A bound on the hashes, which about twice as many rows meet, keeps each
+        task from sending a whole sample of its own to the driver.
+        """
         usable = labelled.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull())
+        share = min(1.0, (2 * sample_rows + 50) / max(usable.count(), 1))
         rows = (
             usable.select(F.col(text_col).cast("binary").alias("body"), F.col(language_col).alias("language"), F.xxhash64(id_col).alias("order"))
+            .where(F.col("order") <= int(share * 2**64) - 2**63 - 1)
             .orderBy("order", "language")
             .limit(sample_rows)
             .collect()
