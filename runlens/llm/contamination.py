@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,109 +15,176 @@ from runlens.llm.batches import in_pieces
 
 MIN_SIMILARITY = 0.8
 TARGET_RECALL = 0.99
-# Share of sampled steps on which the walks over an item and over an edited copy agree.
-AGREEMENT = 0.95
-SAMPLED_STEPS = 12
-# An item has about one start of a walk in so many bytes.
-START_EVERY = 12
-# Steps of a walk, by the shortest item it suits; a walk reads a byte in two steps.
-WALKS = ((80, 128), (24, 36))
+# Bytes of a gram, by the shortest item it suits.
+GRAMS = ((80, 7), (24, 3))
+# Shared grams are counted for so many neighbouring bytes at once.
+BLOCK = 32
+_CELL_BITS = 16
+# Items that are looked for at once.
+_GROUP = 256
+_TRIALS = 1000
 _SEED = 20
-_PIECE = 250_000
+_PIECE = 1_000_000
 
 
-class Walks:
-    """Random walks that turn edit distance into Hamming distance (Chakraborty, Goldenberg and Koucky).
+def gram_cells(data: np.ndarray, n: int) -> np.ndarray:
+    """A cell number for every `n` neighbouring bytes."""
+    count = max(len(data) - n + 1, 0)
+    mixed = np.zeros(count, np.uint32)
+    for i in range(n):
+        mixed = mixed * np.uint32(0x9E3779B1) + data[i : count + i]
+    return (mixed * np.uint32(0x85EBCA6B) >> np.uint32(32 - _CELL_BITS)).astype(np.int32)
 
-    Step j of a walk puts out the byte it stands on and then, depending on j
-    and that byte alone, moves on or stays. Walks over two strings that differ
-    by an edit soon fall into step again, so most of what they put out is
-    equal. Each hash takes a few random steps; `hashes` many of them miss a
-    pair of equal share AGREEMENT only with probability 1 - TARGET_RECALL.
 
-    Walks that start at neighbouring bytes meet and are then one. Only steps
-    of the second half are sampled, when a tenth of the walks is left.
-    """
+@lru_cache(maxsize=10_000)
+def surviving_grams(size: int, n: int, min_similarity: float, recall: float) -> int:
+    """How many grams of an item are left, in a share `recall` of cases, after as many random edits as `min_similarity` allows."""
+    tried = min(size, 1000)
+    edits = most_edits(tried, min_similarity)
+    order = np.random.default_rng([_SEED, tried, n]).random((_TRIALS, tried))
+    edited = order < np.partition(order, edits, axis=1)[:, edits : edits + 1] if edits < tried else np.ones_like(order, bool)
+    before = np.pad(np.cumsum(edited, axis=1), ((0, 0), (1, 0)))
+    left = np.quantile((before[:, n:] == before[:, :-n]).sum(axis=1), 1 - recall, method="lower")
+    return max(1, int(left * size / tried))
 
-    def __init__(self, steps: int, recall: float) -> None:
-        rng = np.random.default_rng([_SEED, steps])
-        self.steps, self.half = steps, steps // 2
-        self.moves = rng.integers(0, 2, (steps, 256), dtype=np.int32)
-        # Texts are divided by a zero byte, on which every walk ends.
-        self.moves[:, 0] = 0
-        count = math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT**SAMPLED_STEPS))
-        sampled = min(SAMPLED_STEPS, steps - self.half)
-        chosen = [rng.choice(np.arange(self.half, steps), sampled, replace=False) for _ in range(count)]
-        self.sampled = {j: [h for h, c in enumerate(chosen) if j in c] for j in range(self.half, steps)}
-        self.count = count
-
-    def follow(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts, ends and hashes of the walks; of walks that met, the first start."""
-        at = starts.astype(np.int32)
-        for step in range(self.half):
-            at = at + self.moves[step].take(data.take(at))
-            if step % 4 == 3 or step == self.half - 1:
-                new = np.ones(len(at), bool)
-                new[1:] = at[1:] != at[:-1]
-                at, starts = at[new], starts[new]
-        hashes = np.zeros((self.count, len(at)), np.uint64)
-        for step in range(self.half, self.steps):
-            seen = data.take(at)
-            for h in self.sampled[step]:
-                hashes[h] = (hashes[h] + seen + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15 + 2 * step)
-            at = at + self.moves[step].take(seen)
-        return starts, at, hashes
-
-
-class ItemTable:
-    """Hashes of the walks over all items of a size, with the item and the start of each."""
-
-    def __init__(self, items: list[tuple[int, bytes]], steps: int, recall: float) -> None:
-        self.walks = Walks(steps, recall)
-        data = np.frombuffer(b"\0".join([b"", *(text for _, text in items), b""]), np.uint8)
-        sizes = np.array([len(text) for _, text in items])
-        firsts = np.cumsum(sizes + 1) - sizes
-        starts = np.concatenate([np.arange(f, f + n, START_EVERY) for f, n in zip(firsts.tolist(), sizes.tolist())])
-        starts, ends, hashes = self.walks.follow(data, starts)
-        inside = data[ends] != 0
-        self.item = np.searchsorted(firsts, starts[inside], "right") - 1
-        self.offset = starts[inside] - firsts[self.item]
-        self.tables = []
-        for values in hashes[:, inside]:
-            order = np.argsort(values, kind="stable")
-            filled = np.zeros(1 << 20, bool)
-            filled[values >> np.uint64(44)] = True
-            self.tables.append((filled, values[order], order))
-
-    def candidates(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Places in `data` where an item may lie, with the item's number and offset."""
-        starts, _, hashes = self.walks.follow(data, starts)
-        for (filled, table, order), values in zip(self.tables, hashes):
-            some = np.flatnonzero(filled[values >> np.uint64(44)])
-            low, high = np.searchsorted(table, values[some], "left"), np.searchsorted(table, values[some], "right")
-            for place, a, b in zip(starts[some[high > low]].tolist(), low[high > low].tolist(), high[high > low].tolist()):
-                for entry in order[a:b].tolist():
-                    yield place, int(self.item[entry]), int(self.offset[entry])
 
+def most_edits(size: int, min_similarity: float) -> int:
+    return int(size * (1 - min_similarity) + 1e-9)
 
-def closest(item: bytes, text: bytes) -> tuple[int, int]:
-    """The fewest edits that turn `item` into a part of `text`, and where such a part ends first (bit-parallel, after Myers)."""
+
+class GramTable:
+    """Finds parts of texts that share enough grams with an item to be an edited copy of it.
+
+    Each cell of grams has one bit for every item. The bits met in a block of
+    text are added up for 64 items at a time, as binary numbers whose digits
+    lie in separate words.
+    """
+
+    def __init__(self, items: list[bytes], n: int, min_similarity: float, recall: float) -> None:
+        self.items, self.n = items, n
+        self.edits = [most_edits(len(item), min_similarity) for item in items]
+        self.least = [surviving_grams(len(item), n, min_similarity, recall) for item in items]
+        bits = np.zeros((1 << _CELL_BITS, -(-len(items) // 64) * 64), np.uint8)
+        for i, item in enumerate(items):
+            bits[gram_cells(np.frombuffer(item, np.uint8), n), i] = 1
+        self.table = np.packbits(bits, axis=1, bitorder="little").view(np.uint64)
+        # Two fifths of an item are enough to tell most other text from it.
+        slices = [(i, item[at : at + 64]) for i, item in enumerate(items) for at in range(0, max(1, len(item) * 2 // 5), 64)]
+        self.slice_item = np.array([i for i, _ in slices])
+        self.slice_size = np.array([len(part) for _, part in slices])
+        self.slice_masks = np.zeros((len(slices), 256), np.uint64)
+        for row, (_, part) in enumerate(slices):
+            for at, byte in enumerate(part):
+                self.slice_masks[row, byte] |= np.uint64(1 << at)
+
+    def shared(self, data: np.ndarray) -> np.ndarray:
+        """For every item, a running sum over the blocks of `data` of the grams it shares."""
+        padded = np.concatenate([data, np.zeros(self.n - 1 + -len(data) % BLOCK, np.uint8)])
+        cells = np.ascontiguousarray(gram_cells(padded, self.n).reshape(-1, BLOCK).T)
+        digits: list[list[np.ndarray]] = [[] for _ in range(BLOCK.bit_length() + 1)]
+        for some in cells:
+            digits[0].append(self.table.take(some, axis=0))
+            for low, high in zip(digits, digits[1:]):
+                if len(low) < 3:
+                    break
+                a, b, c = low
+                either = a ^ b
+                low[:] = [either ^ c]
+                high.append(a & b | either & c)
+        counts = np.zeros((self.table.shape[1] * 8, 8, cells.shape[1]), np.uint8)
+        for place, words in enumerate(digits):
+            for word in words:
+                packed = np.ascontiguousarray(word.view(np.uint8).T)
+                for bit in range(8):
+                    counts[:, bit] += (packed >> np.uint8(bit) & np.uint8(1)) << np.uint8(place)
+        sums = np.zeros((len(self.items), cells.shape[1] + 1), np.int32)
+        np.cumsum(counts.reshape(-1, cells.shape[1])[: len(self.items)], axis=1, dtype=np.int32, out=sums[:, 1:])
+        return sums
+
+    def candidates(self, data: np.ndarray) -> list[tuple[int, int, int]]:
+        """Items and the parts of `data` that may hold them; parts for the same item do not overlap."""
+        found = []
+        for item, sums in enumerate(self.shared(data)):
+            # So many blocks hold an item with all its edits, wherever it begins.
+            width = min(-(-(len(self.items[item]) + self.edits[item]) // BLOCK) + 1, len(sums) - 1)
+            enough = np.flatnonzero(sums[width:] - sums[:-width] >= self.least[item])
+            if len(enough):
+                cuts = np.flatnonzero(np.diff(enough // width)) + 1
+                firsts, lasts = enough[np.r_[0, cuts]], enough[np.r_[cuts, len(enough)] - 1]
+                found.append(np.stack([np.full(len(firsts), item), firsts * BLOCK, np.minimum((lasts + width) * BLOCK, len(data))]))
+        merged: list[tuple[int, int, int]] = []
+        if found:
+            places = np.concatenate(found, axis=1)
+            for item, start, stop in places[:, self.least_edits(data, *places) <= np.array(self.edits)[places[0]]].T.tolist():
+                if merged and merged[-1][0] == item and start <= merged[-1][2]:
+                    start = merged.pop()[1]
+                merged.append((item, start, stop))
+        return merged
+
+    def least_edits(self, data: np.ndarray, items: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """A lower bound on the edits that turn each item into a part of its place: the sum of those for some slices of it.
+
+        The same steps as in `closest`, for all slices at once.
+        """
+        first = np.searchsorted(self.slice_item, items)
+        count = np.searchsorted(self.slice_item, items, "right") - first
+        place = np.repeat(np.arange(len(items)), count)
+        # Longest first, so that those still read stand in front.
+        order = np.argsort(-(stops - starts)[place], kind="stable")
+        place = place[order]
+        row = (np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum()))[order]
+        begin, length, one = starts[place], (stops - starts)[place], np.uint64(1)
+        top = (self.slice_size[row] - 1).astype(np.uint64)
+        plus, minus = np.full(len(row), ~np.uint64(0)), np.zeros(len(row), np.uint64)
+        edits = self.slice_size[row].copy()
+        best = edits.copy()
+        left = np.searchsorted(-length, -np.arange(length.max()), "left")
+        for step, n in enumerate(left.tolist()):
+            if n < len(plus):
+                plus, minus, edits = plus[:n], minus[:n], edits[:n]
+            equal = self.slice_masks[row[:n], data[begin[:n] + step]]
+            diagonal = (((equal & plus) + plus) ^ plus) | equal | minus
+            up, down = minus | ~(diagonal | plus), plus & diagonal
+            edits = edits + (up >> top[:n] & one).view(np.int64) - (down >> top[:n] & one).view(np.int64)
+            up, down = up << one, down << one
+            plus, minus = down | ~(diagonal | up), up & diagonal
+            np.minimum(best[:n], edits, out=best[:n])
+        return np.bincount(place, best, len(items))
+
+
+def edits_by_end(item: bytes, text: bytes) -> Iterator[int]:
+    """The fewest edits that turn `item` into a part of `text` with each end (bit-parallel, after Myers)."""
     masks: dict[int, int] = {}
     for i, byte in enumerate(item):
         masks[byte] = masks.get(byte, 0) | 1 << i
     full, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
     plus, minus, edits = full, 0, len(item)
-    best = edits, 0
-    for end, byte in enumerate(text, 1):
+    for byte in text:
         equal = masks.get(byte, 0)
         diagonal = (((equal & plus) + plus) ^ plus) | equal | minus
         up, down = minus | ~(diagonal | plus) & full, plus & diagonal
         edits += bool(up & top) - bool(down & top)
         up, down = up << 1 & full, down << 1 & full
         plus, minus = down | ~(diagonal | up) & full, up & diagonal
-        if edits < best[0]:
-            best = edits, end
-    return best
+        yield edits
+
+
+def closest(item: bytes, text: bytes) -> tuple[int, int]:
+    """The fewest edits that turn `item` into a part of `text`, and where such a part ends first."""
+    return min(((edits, end) for end, edits in enumerate(edits_by_end(item, text), 1)), default=(len(item), 0))
+
+
+def copies(item: bytes, text: bytes, most: int) -> Iterator[tuple[int, int, int]]:
+    """Start, stop and edits of each part of `text` that is `item` with at most `most` edits; of overlapping ones, the closest."""
+    best = None
+    for end, edits in enumerate([*edits_by_end(item, text), most + 1], 1):
+        if edits <= most:
+            best = min(best or (edits, end), (edits, end))
+        elif best:
+            edits, stop = best
+            _, length = closest(item[::-1], text[max(0, stop - len(item) - edits) : stop][::-1])
+            yield stop - length, stop, edits
+            best = None
 
 
 def contaminated_spans(
@@ -133,52 +201,46 @@ def contaminated_spans(
 
     Returns `id`, `item_id`, `start`, `stop` (bytes) and `similarity`, which is
     1 minus the edits for each byte of the item, at least `min_similarity`.
-    Every byte of every document begins a walk, so items are found anywhere.
-    Places come from locality-sensitive hashing with the given recall for
-    lightly edited items; each is then checked by its exact edit distance.
+    Edited copies are told by the short runs of bytes (grams) they share with
+    an item, wherever they lie; each is then checked by its exact edit distance.
+    Of copies with as many random edits as `min_similarity` allows, a share
+    `recall` is found, and more of those with fewer edits.
 
     Items shorter than 24 bytes are too short to tell a leak from chance and
     are left out, like null items; of equal items all are reported. Null and
     empty texts hold nothing. Rows with null or repeated ids are searched like
     others. `items` goes to every task and must be small, as benchmarks are.
     """
-    shortest = WALKS[-1][0]
+    shortest = GRAMS[-1][0]
     rows = items.select(F.col(item_id_col).cast("long"), F.col(item_text_col).cast("binary")).where(F.length(item_text_col) >= shortest).collect()
-    known = sorted(((i, bytes(t)) for i, t in rows), key=lambda r: (r[1], r[0] is None, r[0]))
+    ids: dict[bytes, list[int | None]] = {}
+    for item_id, text in rows:
+        # A zero byte divides texts, so it is read as a one, here and in documents.
+        ids.setdefault(bytes(text).replace(b"\0", b"\1"), []).append(item_id)
     groups, upper = [], math.inf
-    for least, steps in WALKS:
-        if some := [r for r in known if least <= len(r[1]) < upper]:
-            groups.append((some, steps))
+    for least, n in GRAMS:
+        some = sorted((t for t in ids if least <= len(t) < upper), key=lambda t: (len(t), t))
+        groups += [(some[i : i + _GROUP], n) for i in range(0, len(some), _GROUP)]
         upper = least
 
-    def found_in(data: np.ndarray, raw: bytes, begins: np.ndarray, tables: list[tuple[list[tuple[int, bytes]], ItemTable]]) -> Iterator[tuple]:
-        for some, table in tables:
-            seen: dict[tuple[int, int], list[int]] = {}
-            for place, item, offset in table.candidates(data, np.arange(len(data))):
-                doc = int(np.searchsorted(begins, place, "right")) - 1
-                item_id, text = some[item]
-                # Edits move an item by a few bytes and met walks by a few more.
-                near, slack = place - offset, len(text) // 4 + 40
-                places = seen.setdefault((doc, item), [])
-                if any(abs(near - p) <= slack for p in places):
-                    continue
-                places.append(near)
-                low, high = int(begins[doc]), int(begins[doc + 1]) - 1
-                start = max(low, near - slack)
-                part = raw[start : min(high, near + len(text) + 2 * slack)]
-                edits, end = closest(text, part)
-                if 1 - edits / len(text) >= min_similarity:
-                    _, length = closest(text[::-1], part[:end][::-1])
-                    yield doc, item_id, start - low + end - length, start - low + end, 1 - edits / len(text)
+    def found_in(data: np.ndarray, raw: bytes, begins: np.ndarray, tables: list[GramTable]) -> Iterator[tuple]:
+        for table in tables:
+            for item, start, stop in table.candidates(data):
+                text = table.items[item]
+                for doc in range(int(np.searchsorted(begins, start, "right")) - 1, int(np.searchsorted(begins, stop, "left"))):
+                    low, high = int(begins[doc]), int(begins[doc + 1]) - 1
+                    first = max(low, start)
+                    for a, b, edits in copies(text, raw[first : min(high, stop)], table.edits[item]):
+                        for item_id in ids[text]:
+                            yield doc, item_id, first - low + a, first - low + b, 1 - edits / len(text)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [(some, ItemTable(some, steps, recall)) for some, steps in groups]
+        tables = [GramTable(some, n, min_similarity, recall) for some, n in groups]
         for batch in in_pieces(batches, size=_PIECE):
-            # A zero byte would end walks, so it is read as a one; edit distances see it the same way.
             texts = [(t or b"").replace(b"\0", b"\1") for t in batch.column(1).to_pylist()]
             raw = b"\0".join([*texts, b""])
             begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-            found = sorted(set(found_in(np.frombuffer(raw, np.uint8), raw, begins, tables)), key=str)
+            found = list(found_in(np.frombuffer(raw, np.uint8), raw, begins, tables)) if raw else []
             ids = batch.column(0).take(pa.array([f[0] for f in found], pa.int64()))
             types = pa.int64(), pa.int64(), pa.int64(), pa.float64()
             others = [pa.array([f[i + 1] for f in found], t) for i, t in enumerate(types)]

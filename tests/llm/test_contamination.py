@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from runlens.llm import contamination, queries
 
 
@@ -56,6 +58,31 @@ def test_finds_whole_and_edited_items_and_nothing_else(spark):
     assert contamination.contaminated_spans(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [5, 10, 20])
+def test_finds_items_with_edits_down_to_the_least_similarity(spark, percent):
+    rng = random.Random(percent)
+    words = lambda n: "".join(rng.choices("etaoin shrdlu cmfwyp", k=n))
+    items = [(i, words(rng.choice([40, 85, 120, 240, 390]))) for i in range(300)]
+    rows = []
+    for i, text in items:
+        changed = list(text)
+        for at in rng.sample(range(len(text)), len(text) * percent // 100):
+            changed[at] = rng.choice(["", rng.choice("etaoin"), changed[at] + rng.choice("etaoin")])
+        rows.append((i, words(rng.randint(0, 300)) + "".join(changed) + words(rng.randint(0, 300))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    found = contamination.contaminated_spans(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len({r.id for r in found if r.id == r.item_id}) >= 0.99 * len(items)
+    assert all(r.id == r.item_id and r.similarity >= 0.8 for r in found)
+
+
+def test_finds_each_copy_in_a_text(spark):
+    item = "The quick brown fox jumps over the lazy dog while seven wizards brew strong coffee at midnight."
+    docs = spark.createDataFrame([(1, item * 3 + " and again " + item)], "doc_id long, text string")
+    found = contamination.contaminated_spans(docs, spark.createDataFrame([(7, item), (8, item)], "item_id long, text string")).collect()
+    n = len(item)
+    assert sorted((r.start, r.stop, r.item_id) for r in found) == [(a, a + n, i) for a in (0, n, 2 * n, 3 * n + 11) for i in (7, 8)]
+
+
 def test_query_finds_every_item_that_a_document_contains(spark, sf001):
     items = spark.read.parquet(f"{sf001}/benchmark.parquet").collect()
     docs = spark.read.parquet(f"{sf001}/documents.parquet").collect()
