@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, islice
 from operator import add
 
 import numpy as np
@@ -17,6 +19,8 @@ from runlens.session import new_run_dir
 
 # Labelled texts that the text model is fitted on.
 SAMPLE_ROWS = 2000
+# Labelled texts of each language at least, or all if it has fewer.
+LANGUAGE_ROWS = 20
 UNKNOWN = "und"
 _CELLS = 1 << 16
 # Three bytes overlap, so each counts for a third.
@@ -44,18 +48,26 @@ class TextModel:
     def fit(cls, labelled: DataFrame, text_col: str, language_col: str, id_col: str, sample_rows: int = SAMPLE_ROWS) -> TextModel:
         """Learns from `sample_rows` labelled texts, those whose ids have the smallest hashes.
 
+        Languages with under LANGUAGE_ROWS texts among them are drawn anew, with
+        so many texts each or all they have, so that every label is known.
+
         A bound on the hashes, which about twice as many rows meet, keeps each
         task from sending a whole sample of its own to the driver.
         """
-        usable = labelled.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull())
-        share = min(1.0, (2 * sample_rows + 50) / max(usable.count(), 1))
-        rows = (
-            usable.select(F.col(text_col).cast("binary").alias("body"), F.col(language_col).alias("language"), F.xxhash64(id_col).alias("order"))
-            .where(F.col("order") <= int(share * 2**64) - 2**63 - 1)
-            .orderBy("order", "language")
-            .limit(sample_rows)
-            .collect()
+        usable = labelled.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull()).select(
+            F.col(text_col).cast("binary").alias("body"), F.col(language_col).alias("language"), F.xxhash64(id_col).alias("order")
         )
+        known = {r.language: r["count"] for r in usable.groupBy("language").count().collect()}
+        bound = lambda wanted, count: int(min(1.0, (2 * wanted + 50) / max(count, 1)) * 2**64) - 2**63 - 1
+        rows = usable.where(F.col("order") <= bound(sample_rows, sum(known.values()))).orderBy("order", "language").limit(sample_rows).collect()
+        drawn = Counter(r.language for r in rows)
+        rare = [(name, bound(LANGUAGE_ROWS, count)) for name, count in known.items() if drawn[name] < min(count, LANGUAGE_ROWS)]
+        if rare:
+            bounds = labelled.sparkSession.createDataFrame(rare, "language string, bound long")
+            found = usable.join(F.broadcast(bounds), "language").where(F.col("order") <= F.col("bound")).collect()
+            rows = [r for r in rows if r.language not in dict(rare)]
+            for _, some in groupby(sorted(found, key=lambda r: (r.language, r.order)), key=lambda r: r.language):
+                rows += islice(some, LANGUAGE_ROWS)
         languages = sorted({r.language for r in rows})
         shares = np.full((len(languages) + 1, _CELLS), 0.1)
         for r in rows:

@@ -25,6 +25,18 @@ def test_held_out_accuracy_and_odd_rows(spark, sf001):
     assert languages.identify_languages(odd.limit(0), model, "doc_id", F.col("text"), none, none, none).count() == 0
 
 
+def test_language_of_a_few_rows_is_known(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    # Greek sentences made up for the test.
+    greek = ["Η γάτα κοιμάται στον ήλιο και ο σκύλος τρέχει στον κήπο.", "Ο ήλιος λάμπει και η γάτα τρέχει στον κήπο με τον σκύλο.", "Στον κήπο ο σκύλος κοιμάται και η γάτα κοιτάζει τον ήλιο."]
+    few = spark.createDataFrame([(-1 - i, text, "el") for i, text in enumerate(greek)], "doc_id long, text string, lang string")
+    labelled, none = docs.union(few), F.lit(None)
+    model = languages.TextModel.fit(labelled, "text", "lang", "doc_id", sample_rows=50)
+    assert model.languages == ["de", "el", "en", "es", "fr", languages.UNKNOWN]
+    found = languages.identify_languages(labelled, model, "doc_id", F.col("text"), F.col("lang"), none, none)
+    assert [r.language for r in found.where("id < 0").collect()] == ["el"] * 3
+
+
 def test_hosts_and_declarations_settle_short_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = languages.TextModel.fit(docs, "text", "lang", "doc_id")
