@@ -20,9 +20,11 @@ from runlens.llm import (
     shards,
     simhash,
     substrings,
+    token_alignment,
     token_automaton,
     token_files,
     top_products,
+    whitening,
 )
 from runlens.session import new_run_dir
 from runlens.sources.tables import read_table
@@ -138,3 +140,43 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every place where a document holds a benchmark item."""
     docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     return contamination.contaminated_spans(docs, items).withColumnRenamed("id", "doc_id")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens in two vocabularies fit together, and how common these matches are."""
+    docs = read_table(spark, folder, "documents")
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    aligned = token_alignment.aligned_tokens(docs, tokenizer_file("byte_bpe_50k.json"), model)
+
+    def ids(side: F.Column) -> F.Column:
+        return F.array_join(side.cast("array<string>"), ",")
+
+    text = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
+    path = new_run_dir(spark, "alignment")
+    aligned.withColumns(
+        {
+            "n_groups": F.size("groups").cast("long"),
+            "groups_sha256": F.when(F.size("groups") > 0, F.sha2(text, 256)).otherwise(""),
+        }
+    ).drop("groups").write.parquet(path)
+    stored = spark.read.parquet(path)
+    return (
+        stored.select("block", "place", F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "groups_sha256")
+        .join(token_alignment.link_support(stored), ["block", "place"])
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The values of all embeddings on their 32 strongest components, scaled to variance 1."""
+    entry = lambda c: F.floor(c.cast("double") * 64) + 1_000_000
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", F.when(whitening.finite(F.col("embedding")), F.transform("embedding", entry)).alias("vector")
+    )
+    found = whitening.whitened(vectors, "vec_id", "vector")
+    deviation = F.aggregate("offsets", F.lit(0).cast("long"), lambda total, o: total + o * o)
+    return found.select(
+        F.col("id").alias("vec_id"), "n", deviation.alias("deviation"), "explained", "identity_error", F.posexplode("whitened").alias("i", "whitened")
+    ).select(
+        "vec_id", (F.col("i") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", F.col("i")).alias("explained"), "identity_error"
+    )
