@@ -21,7 +21,7 @@ from runlens.llm.token_automaton import byte_letters
 # The word pattern of byte-level BPE vocabularies.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Texts that are aligned at once; their distinct links are counted before they are shuffled.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 ALIGNED_SCHEMA = (
     "block long, place int, id long, n_a long, n_b long, groups array<struct<a: array<int>, b: array<int>>>, "
