@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runlens.llm.batches import in_pieces
 from runlens.session import new_run_dir
@@ -90,6 +91,7 @@ def identify_languages(
     declared: Column,
     suffix: Column,
     host: Column,
+    with_rows: bool = False,
 ) -> DataFrame:
     """The most probable language of each text: `id`, `language`, `probability` and `text_language`.
 
@@ -103,15 +105,16 @@ def identify_languages(
     `und` stands for text in none of the model's languages. A null `declared`,
     `suffix` or `host` is evidence for nothing, and a null text counts as
     empty. Rows with null or repeated ids are judged like others. An empty
-    table gives an empty result.
+    table gives an empty result. `with_rows` adds each row of `docs` as the
+    struct `row`, so that whole texts need no join with their language.
     """
     spark, n = docs.sparkSession, len(model.languages)
+    kept = ["id", "declared", "suffix", "host", *(["row"] if with_rows else [])]
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
             found = [model.log_likelihoods(t or b"").tolist() for t in batch.column(1).to_pylist()]
-            others = [batch.column(i) for i in (0, 2, 3, 4)]
-            yield pa.RecordBatch.from_arrays([*others, pa.array(found, pa.list_(pa.float64()))], ["id", "declared", "suffix", "host", "text"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found, pa.list_(pa.float64()))], [*kept, "text"])
 
     path = new_run_dir(spark, "languages")
     texts = docs.select(
@@ -120,8 +123,10 @@ def identify_languages(
         declared.cast("string").alias("declared"),
         F.coalesce(suffix.cast("string"), F.lit("")).alias("suffix"),
         host.cast("string").alias("host"),
+        *([F.struct(*(docs[c] for c in docs.columns)).alias("row")] if with_rows else []),
     )
-    texts.mapInArrow(per_batch, "id long, declared string, suffix string, host string, text array<double>").write.parquet(path)
+    schema = T.StructType([texts.schema[c] for c in kept]).add("text", T.ArrayType(T.DoubleType()))
+    texts.mapInArrow(per_batch, schema).write.parquet(path)
     judged = spark.read.parquet(path).withColumn("guess", F.array_position("text", F.array_max("text")).cast("int") - 1)
 
     def counted(*keys: str) -> DataFrame:
@@ -144,11 +149,12 @@ def identify_languages(
         "declared", F.array(*(F.log((F.col("votes")[i] + 0.5) / (overall[i] + 1.0)) for i in range(n))).alias("said")
     )
     fused = judged.join(hosts, ["host", "suffix"], "left").join(said, "declared", "left").select(
-        "id", "guess", F.array(*(_sum(F.col("text")[i], F.log(F.coalesce("prior", whole)[i]), F.col("said")[i]) for i in range(n))).alias("weight")
+        *(["row"] if with_rows else []), "id", "guess", F.array(*(_sum(F.col("text")[i], F.log(F.coalesce("prior", whole)[i]), F.col("said")[i]) for i in range(n))).alias("weight")
     )
     top = F.array_max("weight")
     names = F.array(*(F.lit(name) for name in model.languages))
     return fused.select(
+        *(["row"] if with_rows else []),
         "id",
         names[F.array_position("weight", top).cast("int") - 1].alias("language"),
         (1 / F.reduce(F.transform("weight", lambda w: F.exp(w - top)), F.lit(0.0), lambda a, b: a + b)).alias("probability"),
