@@ -22,10 +22,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drops documents whose text is in none of the languages of the labelled documents."""
     model = languages.TextModel.fit(read_table(spark, folder, "documents"), "text", "lang", "doc_id")
     found = languages.identify_languages(
-        docs, model, "doc_id", text=F.col("text"), declared=F.col("lang"), suffix=F.lit(None), host=F.col("source")
+        docs,
+        model,
+        "doc_id",
+        text=F.col("text"),
+        declared=F.col("lang"),
+        suffix=F.lit(None),
+        host=F.col("source"),
+        with_rows=True,
     )
-    rejected = found.where(F.col("language") == languages.UNKNOWN).select(F.col("id").alias("rejected"))
-    return docs.join(rejected, docs["doc_id"] == rejected["rejected"], "left_anti")
+    return found.where(F.col("language") != languages.UNKNOWN).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
