@@ -146,22 +146,11 @@ def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How each document's tokens in two vocabularies fit together, and how common these matches are."""
     docs = read_table(spark, folder, "documents")
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
-    aligned = token_alignment.aligned_tokens(docs, tokenizer_file("byte_bpe_50k.json"), model)
-
-    def ids(side: F.Column) -> F.Column:
-        return F.array_join(side.cast("array<string>"), ",")
-
-    text = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
     path = new_run_dir(spark, "alignment")
-    aligned.withColumns(
-        {
-            "n_groups": F.size("groups").cast("long"),
-            "groups_sha256": F.when(F.size("groups") > 0, F.sha2(text, 256)).otherwise(""),
-        }
-    ).drop("groups").write.parquet(path)
+    token_alignment.aligned_tokens(docs, tokenizer_file("byte_bpe_50k.json"), model, digests=True).write.parquet(path)
     stored = spark.read.parquet(path)
     return (
-        stored.select("block", "place", F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "groups_sha256")
+        stored.select("block", "place", F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", F.col("groups").alias("groups_sha256"))
         .join(token_alignment.link_support(stored), ["block", "place"])
         .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import base64
+import hashlib
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,8 +23,9 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # Texts that are aligned at once; their distinct links are counted before they are shuffled.
 BLOCK_BYTES = 1_000_000
 
+GROUPS_TYPE = "array<struct<a: array<int>, b: array<int>>>"
 ALIGNED_SCHEMA = (
-    "block long, place int, id long, n_a long, n_b long, groups array<struct<a: array<int>, b: array<int>>>, "
+    "block long, place int, id long, n_a long, n_b long, n_groups long, groups {}, "
     "links array<int>, times array<int>, pairs array<long>, docs array<int>"
 )
 
@@ -72,11 +73,13 @@ class PieceTokens:
 class Alignment:
     """Tokens `a` and `b` of some texts, cut into groups at the bytes where tokens of both end.
 
-    `a_cuts` and `b_cuts` say where groups begin among the tokens, `left` and
-    `right` which tokens overlap, in order of `left`.
+    `a_group` and `b_group` number each token's group, `a_cuts` and `b_cuts` say
+    where groups begin among the tokens, `left` and `right` which tokens
+    overlap, in order of `left`.
     """
 
     a_group: np.ndarray
+    b_group: np.ndarray
     a_cuts: np.ndarray
     b_cuts: np.ndarray
     left: np.ndarray
@@ -99,20 +102,39 @@ def align(a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
     begins[1:] = starts[order][1:] >= reached[:-1]
     group = np.empty(len(order), np.int64)
     group[order] = np.cumsum(begins) - 1
-    n, a_group = int(begins.sum()), group[: len(a_sizes)]
-    cuts = [np.concatenate([[0], np.cumsum(np.bincount(g, minlength=n))]) for g in (a_group, group[len(a_sizes) :])]
+    groups = group[: len(a_sizes)], group[len(a_sizes) :]
+    cuts = [np.concatenate([[0], np.cumsum(np.bincount(g, minlength=int(begins.sum())))]) for g in groups]
     first = np.searchsorted(b_ends, a_starts, "right")
     count = np.searchsorted(b_starts, a_ends, "left") - first
     left = np.repeat(np.arange(len(a_sizes)), count)
     right = np.arange(len(left)) + np.repeat(first - np.cumsum(count) + count, count)
-    return Alignment(a_group, *cuts, left, right)
+    return Alignment(*groups, *cuts, left, right)
 
 
 def _lists(cuts: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), values)
 
 
-def _aligned_block(block: int, ids: pa.Array, texts: list[str | None], a: ByteTokens, b: PieceTokens) -> pa.RecordBatch:
+class GroupWriter:
+    """Writes groups of token ids as text: `1,2|3;4|5` are the groups (1 2, 3) and (4, 5)."""
+
+    def __init__(self, a_count: int, b_count: int) -> None:
+        self.b_names = 2 * a_count
+        self.names = [b"%d%s" % (i, mark) for n, last in ((a_count, b"|"), (b_count, b";")) for i in range(n) for mark in (b",", last)]
+
+    def write(self, a_ids: np.ndarray, b_ids: np.ndarray, found: Alignment, text_cuts: np.ndarray) -> list[bytes]:
+        """The groups of each text; `text_cuts` says where texts begin among the tokens of both."""
+        named = np.empty(len(a_ids) + len(b_ids), np.int64)
+        a_at, b_at = np.arange(len(a_ids)), np.arange(len(b_ids))
+        named[a_at + found.b_cuts[found.a_group]] = 2 * a_ids + (a_at + 1 == found.a_cuts[found.a_group + 1])
+        named[b_at + found.a_cuts[found.b_group + 1]] = self.b_names + 2 * b_ids + (b_at + 1 == found.b_cuts[found.b_group + 1])
+        parts = zip(text_cuts.tolist(), text_cuts[1:].tolist())
+        return [b"".join(map(self.names.__getitem__, named[i:j].tolist()))[:-1] for i, j in parts]
+
+
+def _aligned_block(
+    block: int, ids: pa.Array, texts: list[str | None], a: ByteTokens, b: PieceTokens, writer: GroupWriter | None
+) -> pa.RecordBatch:
     spaced = [" " + (text or "") for text in texts]
     coded_a, coded_b = a.encode(spaced), b.encode([text or "" for text in texts])
     none = np.empty(0, np.int64)
@@ -123,9 +145,13 @@ def _aligned_block(block: int, ids: pa.Array, texts: list[str | None], a: ByteTo
     a_ids, b_ids = (np.concatenate([none, *side]) for side in zip(*both))
     a_cuts, b_cuts = (np.cumsum([0, *map(len, side)]) for side in zip(*both))
     found = align(a.sizes[a_ids], b.sizes[b_ids])
-    groups = pa.StructArray.from_arrays(
-        [_lists(found.a_cuts, pa.array(a_ids, pa.int32())), _lists(found.b_cuts, pa.array(b_ids, pa.int32()))], ["a", "b"]
-    )
+    group_cuts = np.append(found.a_group, len(found.a_cuts) - 1)[a_cuts]
+    if writer:
+        written = writer.write(a_ids, b_ids, found, a_cuts + b_cuts)
+        groups = pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in written])
+    else:
+        sides = [_lists(found.a_cuts, pa.array(a_ids, pa.int32())), _lists(found.b_cuts, pa.array(b_ids, pa.int32()))]
+        groups = _lists(group_cuts, pa.StructArray.from_arrays(sides, ["a", "b"]))
     pairs, code = np.unique(a_ids[found.left] << 32 | b_ids[found.right], return_inverse=True)
     text_of = np.searchsorted(a_cuts, found.left, "right") - 1
     held, times = np.unique(text_of * max(len(pairs), 1) + code, return_counts=True)
@@ -139,7 +165,8 @@ def _aligned_block(block: int, ids: pa.Array, texts: list[str | None], a: ByteTo
         ids,
         pa.array(np.diff(a_cuts)),
         pa.array(np.diff(b_cuts)),
-        _lists(np.append(found.a_group, len(found.a_cuts) - 1)[a_cuts], groups),
+        pa.array(np.diff(group_cuts)),
+        groups,
         _lists(cuts, pa.array(code, pa.int32())),
         _lists(cuts, pa.array(times, pa.int32())),
         _lists(once, pa.array(pairs)),
@@ -148,19 +175,27 @@ def _aligned_block(block: int, ids: pa.Array, texts: list[str | None], a: ByteTo
     return pa.RecordBatch.from_arrays(columns, ALIGNED_NAMES)
 
 
-ALIGNED_NAMES = ["block", "place", "id", "n_a", "n_b", "groups", "links", "times", "pairs", "docs"]
+ALIGNED_NAMES = ["block", "place", "id", "n_a", "n_b", "n_groups", "groups", "links", "times", "pairs", "docs"]
 _loaded: dict[tuple[str, bytes], tuple[ByteTokens, PieceTokens]] = {}
 
 
-def aligned_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def aligned_tokens(
+    docs: DataFrame,
+    byte_tokenizer: str,
+    piece_model: bytes,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    digests: bool = False,
+) -> DataFrame:
     """Every text in the tokens of a byte-level BPE (`a`) and a SentencePiece vocabulary (`b`), aligned by bytes.
 
     `byte_tokenizer` is the text of the first one's file, `piece_model` the
     content of the second one's. Both read the text with a space before it.
     One row for each row of `docs`, null and repeated ids included:
 
-    - `id`, and the counts `n_a` and `n_b` of its tokens;
-    - `groups`: the tokens of both between any two places where both end one;
+    - `id`, and the counts `n_a` and `n_b` of its tokens and `n_groups` of groups;
+    - `groups`: the tokens of both between any two places where both end one,
+      or with `digests` the SHA-256 of what `GroupWriter` writes for them;
     - `links` and `times`: which distinct pairs of tokens overlap in the text
       and how often, as numbers of the pairs in the row's block;
     - `block` and `place`, which name the row, and in a block's first row its
@@ -177,11 +212,15 @@ def aligned_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_
         if files not in _loaded:
             _loaded.clear()
             _loaded[files] = ByteTokens(byte_tokenizer), PieceTokens(piece_model)
+        a, b = _loaded[files]
+        writer = GroupWriter(len(a.sizes), len(b.sizes)) if digests else None
         task = TaskContext.get().partitionId()
         for i, piece in enumerate(in_pieces(batches, size=BLOCK_BYTES)):
-            yield _aligned_block(task << 32 | i, piece.column(0), piece.column(1).to_pylist(), *_loaded[files])
+            yield _aligned_block(task << 32 | i, piece.column(0), piece.column(1).to_pylist(), a, b, writer)
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(per_batch, ALIGNED_SCHEMA)
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        per_batch, ALIGNED_SCHEMA.format("string" if digests else GROUPS_TYPE)
+    )
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
