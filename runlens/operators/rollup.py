@@ -72,6 +72,7 @@ def merge_rollup(
     dimensions: Sequence[str] = ROLLUP_DIMENSIONS,
     for_storage: bool = False,
     partitions: int | None = None,
+    metrics: Sequence[str] = ROLLUP_METRICS,
 ) -> DataFrame:
     """One row per (time_bucket, dimensions): the sums of the partial rows.
     ``for_storage`` clusters by time as in ``minute_rollup``."""
@@ -79,7 +80,7 @@ def merge_rollup(
     if for_storage:
         rows = clustered_by_time(rows, dims, partitions)
     return rows.groupBy("time_bucket", *dims).agg(
-        *[F.sum(m).cast("long").alias(m) for m in ROLLUP_METRICS]
+        *[F.sum(m).cast("long").alias(m) for m in metrics]
     )
 
 

@@ -29,14 +29,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
 
 
-def parquet_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the Parquet files under ``path``, from a file listing
+def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Names of the files and folders directly in ``folder`` that start with
+    ``prefix``; none when there is no such folder."""
+    if not path_exists(spark, folder):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop_path)
+    return [name for name in (status.getPath().getName() for status in listed) if name.startswith(prefix)]
+
+
+def parquet_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the Parquet files under ``paths``, from a file listing
     (the files' contents are not read)."""
     listed = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .load(path)
+        .load(list(paths))
         .agg(F.sum("length"))
         .first()[0]
     )
@@ -47,7 +57,7 @@ def write_tasks(spark: SparkSession, paths: Iterable[str], task_bytes: int = TAS
     """Tasks for a job that rewrites the data at ``paths``: one per
     ``task_bytes`` of input, and no fewer than the session's shuffle
     partitions."""
-    total = sum(parquet_bytes(spark, p) for p in paths)
+    total = parquet_bytes(spark, *paths)
     try:
         configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     except (TypeError, ValueError):

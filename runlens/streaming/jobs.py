@@ -4,9 +4,8 @@ the checkpoint, or when a batch is replayed, the stored result is the same
 as if every record had been processed exactly once.
 
 The raw-table writer records each batch as one commit and skips a batch
-already committed. The rollup indexer writes each batch's partial rows into
-that batch's own folder, split by hour, so a replay replaces rather than
-adds. Neither sets a watermark: late events are kept,
+already committed. The rollup indexer writes each batch's partial rows under
+that batch's own name, so a replay replaces rather than adds. Neither sets a watermark: late events are kept,
 and a late event adds a partial row to its old minute.
 """
 
@@ -20,26 +19,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from runlens.functions.columns import to_utc_datetime, utc_date
+from runlens.functions.columns import to_utc_datetime
 from runlens.operators import dashboard
 from runlens.operators.rollup import minute_rollup
 from runlens.schema import EVENT_FIELDS
 from runlens.sources import wire
 from runlens.sources.files import path_exists
 from runlens.sources.lake import EventTable
-from runlens.sources.rollup_store import (
-    BATCH_COLUMN,
-    HOUR_COLUMN,
-    hour_label,
-    rollup_schema,
-    write_rollup,
-)
+from runlens.sources.rollup_store import RollupStore, hour_label
 
 # Trigger interval of the production jobs.
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
+# Micro-batches after which the rollup indexer compacts its stores: an hour's worth.
+COMPACT_EVERY = 120
 
 
 def checkpoint_key(checkpoint: str) -> str:
@@ -150,70 +144,31 @@ class DashboardTables:
     folder: str
     as_of: str | dt.datetime | None = None
 
-    @property
-    def changes(self) -> str:
-        return f"{self.folder}/changes"
+    def changes(self, spark: SparkSession) -> RollupStore:
+        """The figure changes, a few rows per minute that add up like a rollup."""
+        columns = dashboard.CONTRIBUTION_COLUMNS
+        return RollupStore(spark, f"{self.folder}/changes", columns[1:3], columns[3:])
 
 
-_CHANGES_SCHEMA = T.StructType(
-    [
-        T.StructField("time_bucket", T.TimestampType()),
-        T.StructField("model", T.StringType()),
-        T.StructField("status", T.StringType()),
-    ]
-    + [T.StructField(c, T.LongType()) for c in dashboard.CONTRIBUTION_COLUMNS[3:]]
-    + [T.StructField("event_date", T.DateType()), T.StructField(BATCH_COLUMN, T.StringType())]
-)
-
-
-def record_figure_changes(
-    spark: SparkSession,
-    batch_rollup: DataFrame,
-    store: str,
-    tag: str,
-    out: DashboardTables,
-    earlier_batches: bool = True,
-) -> None:
+def record_figure_changes(batch_rollup: DataFrame, store: RollupStore, tag: str, out: DashboardTables) -> None:
     """Store how batch ``tag`` changes the dashboard figures.
 
     The prior state is the store without this batch's own rows, read only in
     the hours the batch touches, so a replayed batch computes the same
-    changes and overwrites them. ``earlier_batches=False`` says the store
-    held nothing before this batch, so there is nothing to read.
+    changes and overwrites them.
     """
-    if earlier_batches:
-        hours = [r[0] for r in batch_rollup.select(hour_label(F.col("time_bucket"))).distinct().collect()]
-        prior = (
-            spark.read.schema(rollup_schema())
-            .parquet(store)
-            .where(F.col(HOUR_COLUMN).isin(hours) & (F.col(BATCH_COLUMN) != F.lit(tag)))
-        )
-    else:
-        prior = spark.createDataFrame([], rollup_schema())
-    # A few rows per minute touched: one file per batch and UTC day.
-    (
-        dashboard.figure_changes(batch_rollup, prior)
-        .withColumn("event_date", utc_date(F.col("time_bucket")))
-        .coalesce(1)
-        .write.mode("overwrite")
-        .partitionBy("event_date")
-        .parquet(f"{out.changes}/{BATCH_COLUMN}={tag}")
-    )
+    hours = [r[0] for r in batch_rollup.select(hour_label(F.col("time_bucket"))).distinct().collect()]
+    prior = store.read(merged=False, hours=hours, without_batch=tag)
+    # A few rows per minute touched: one file per batch and hour.
+    changes = dashboard.figure_changes(batch_rollup, prior).coalesce(1)
+    out.changes(store.spark).write(changes, tag, clustered=True)
 
 
 def refresh_results(spark: SparkSession, out: DashboardTables) -> None:
     """Overwrite the traffic, errors, latency and summary tables from the
     stored figure changes of the trailing day, a few rows per minute."""
     as_of = to_utc_datetime(out.as_of) if out.as_of else dt.datetime.now(dt.timezone.utc)
-    since = as_of - dt.timedelta(hours=24)
-    changes = (
-        spark.read.schema(_CHANGES_SCHEMA)
-        .parquet(out.changes)
-        .where(F.col("event_date") >= F.lit(since.date()))
-        .groupBy("time_bucket", "model", "status")
-        .agg(*[F.sum(c).alias(c) for c in dashboard.CONTRIBUTION_COLUMNS[3:]])
-        .persist()
-    )
+    changes = out.changes(spark).read(since=as_of - dt.timedelta(hours=24)).persist()
     try:
         for name, df in dashboard.figures_from_changes(changes, as_of).items():
             df.coalesce(1).write.mode("overwrite").parquet(f"{out.folder}/{name}")
@@ -229,6 +184,7 @@ def ingest_rollup(
     dead_letters: str | None = None,
     results: DashboardTables | None = None,
     trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the per-minute rollup current: each micro-batch's good records
     are rolled up and written as partial rows into the store by hour.
@@ -236,11 +192,13 @@ def ingest_rollup(
     With ``results``, each batch also records how it changes the dashboard
     figures, and the result tables are rebuilt from those changes and
     overwritten after every batch; no batch rescans the day of rollup rows.
+
+    Every ``compact_every`` batches the partial rows are summed, so a batch
+    lists and reads no more in an old store than in a new one.
     """
     key = checkpoint_key(checkpoint)
     spark = stream.sparkSession
-    # Whether the store holds batches written before the current one.
-    store_used = {"earlier": path_exists(spark, store)}
+    rollups = RollupStore(spark, store)
     claimed = set()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -251,15 +209,20 @@ def ingest_rollup(
         try:
             tag = f"{key}-{batch_id:010d}"
             _write_dead_letters(classified, dead_letters, tag)
-            rollup = minute_rollup(decoded_events(classified, False), for_storage=True).persist()
-            write_rollup(rollup, store, batch=tag, clustered=True)
-            if results is not None:
-                record_figure_changes(spark, rollup, store, tag, results, store_used["earlier"])
-            store_used["earlier"] = True
-            rollup.unpersist()
+            # A batch is compacted only after all its parts were written, so a held one needs nothing more.
+            if not rollups.holds(tag):
+                rollup = minute_rollup(decoded_events(classified, False), for_storage=True).persist()
+                rollups.write(rollup, tag, clustered=True)
+                if results is not None:
+                    record_figure_changes(rollup, rollups, tag, results)
+                rollup.unpersist()
         finally:
             classified.unpersist()
         if results is not None:
             refresh_results(spark, results)
+        if (batch_id + 1) % compact_every == 0:
+            if results is not None:
+                results.changes(spark).compact()
+            rollups.compact()
 
     return _start(stream, handle, checkpoint, trigger, f"rollup-{key}")

@@ -14,7 +14,7 @@ from runlens.operators.rollup import minute_rollup
 from runlens.schema import EVENT_FIELDS
 from runlens.sources import tables, wire
 from runlens.sources.lake import EventTable
-from runlens.sources.rollup_store import read_rollup
+from runlens.sources.rollup_store import RollupStore, read_rollup
 from runlens.streaming import jobs
 from runlens.streaming.topic import file_stream
 
@@ -130,6 +130,7 @@ def test_rollup_ingest_and_dashboard_refresh(spark, tmp_path, topic_parts, regis
             dead_letters=str(tmp_path / "dead"),
             results=results,
             trigger={"availableNow": True},
+            compact_every=3,
         )
 
     _feed(source, topic_parts[:3])
@@ -141,6 +142,7 @@ def test_rollup_ingest_and_dashboard_refresh(spark, tmp_path, topic_parts, regis
     want = minute_rollup(expected_events.drop("error_code"))
     got = read_rollup(spark, store)
     assert _multiset(got) == _multiset(want)
+    assert RollupStore(spark, store).state().number == 1
     partial = read_rollup(spark, store, merged=False)
     assert partial.agg(F.sum("event_count")).first()[0] == expected_events.count()
     summary = spark.read.parquet(f"{results.folder}/summary")
