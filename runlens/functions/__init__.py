@@ -1,4 +1,4 @@
-"""Column expressions shared by the jobs, and the per-record Avro helper."""
+"""Column expressions shared by the jobs, and the Avro codec."""
 
 from runlens.functions.columns import (
     agent_bucket,

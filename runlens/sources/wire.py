@@ -2,10 +2,10 @@
 
 A record's value is a magic byte (0), a 4-byte big-endian schema id and an
 Avro binary body written with that schema. Unframing and the header checks are
-plain column expressions and stay in the JVM. Decoding a body walks
-variable-length fields one after another, and encoding builds one, so both
-run as Arrow-batched ``mapInArrow`` steps around the small per-record helper
-in ``runlens.functions.avro_binary``.
+plain column expressions and stay in the JVM. Bodies have fields of varying
+length, which columns cannot address, so decoding and encoding run as
+``mapInArrow`` steps: ``runlens.functions.avro_binary`` works on one field of
+all records of a batch at a time.
 
 Checks on a record, in order, and the dead-letter reason of the first that
 fails: value is null (null_value), shorter than 5 bytes (short_header),
@@ -18,7 +18,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from pyspark.sql import types as T
 from runlens.functions import avro_binary
 from runlens.schema import EVENT_FIELDS
 
-# Ship the per-record helper to executors by value, so workers need not
+# Ship the codec to executors by value, so workers need not
 # have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[avro_binary.__name__])
 
@@ -117,41 +119,44 @@ def _decoded_struct_fields(names: Sequence[str]) -> list[T.StructField]:
     return [T.StructField(n, _SPARK_TYPES[_DECODED_KINDS[n]]) for n in names]
 
 
+def _decode_bodies(values: pa.Array, rows: np.ndarray, fields: tuple[avro_binary.Field, ...]):
+    """The columns of the bodies in ``rows`` of a value column, which are sound, and which are used to the last byte."""
+    data, starts, ends = avro_binary.byte_ranges(values)
+    columns, ok, stops = avro_binary.decode(data, starts[rows] + HEADER_BYTES, ends[rows], fields)
+    return {f.name: c for f, c in zip(fields, columns)}, ok, ok & (stops == ends[rows])
+
+
+def _in_place(parts: list[tuple[np.ndarray, pa.Array]], n: int, kind: pa.DataType) -> pa.Array:
+    """A column of ``n`` values put together from those of some rows each; other rows are null."""
+    order = np.full(n, -1)
+    first = 0
+    for rows, values in parts:
+        order[rows] = first + np.arange(len(rows))
+        first += len(rows)
+    values = pa.concat_arrays([v.cast(kind) for _, v in parts]) if parts else pa.array([], kind)
+    return values.take(pa.array(order, mask=order < 0))
+
+
 def _decode_by_header(registry: dict[int, str], names: list[str]):
     """mapInArrow body: decode each record by its header's schema id."""
     parsed = {sid: avro_binary.parse_schema(text) for sid, text in registry.items()}
-    positions = {sid: {f.name: i for i, f in enumerate(fields)} for sid, fields in parsed.items()}
-    arrow_types = [_ARROW_TYPES[_DECODED_KINDS[n]] for n in names]
+    types = {n: _ARROW_TYPES[_DECODED_KINDS[n]] for n in names}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column("value").to_pylist()
-            sids = batch.column("schema_id").to_pylist()
-            header = batch.column("header_reason").to_pylist()
-            out = [[] for _ in names]
-            reasons = []
-            for value, sid, reason in zip(values, sids, header):
-                decoded = None
-                if reason is None:
-                    fields = parsed.get(sid)
-                    if fields is None:
-                        reason = "unknown_schema"
-                    else:
-                        body = value[HEADER_BYTES:]
-                        try:
-                            row, end = avro_binary.decode(body, fields)
-                            if end != len(body):
-                                reason = "bad_body"
-                            else:
-                                decoded = row
-                        except avro_binary.BodyError:
-                            reason = "bad_body"
-                reasons.append(reason)
-                where = positions.get(sid) if decoded is not None else None
-                for i, name in enumerate(names):
-                    j = where.get(name) if where else None
-                    out[i].append(decoded[j] if j is not None else None)
-            arrays = [pa.array(col, type=t) for col, t in zip(out, arrow_types)]
+            reasons = np.array(batch.column("header_reason").to_pylist(), object)
+            sids = pc.fill_null(batch.column("schema_id"), -1).to_numpy(zero_copy_only=False)
+            unread = batch.column("header_reason").is_null().to_numpy(zero_copy_only=False)
+            parts = {n: [] for n in names}
+            reasons[unread & ~np.isin(sids, list(parsed))] = "unknown_schema"
+            for sid, fields in parsed.items():
+                rows = np.flatnonzero(unread & (sids == sid))
+                columns, _, exact = _decode_bodies(batch.column("value"), rows, fields)
+                reasons[rows[~exact]] = "bad_body"
+                for n in names:
+                    if n in columns:
+                        parts[n].append((rows[exact], columns[n].filter(pa.array(exact))))
+            arrays = [_in_place(parts[n], batch.num_rows, types[n]) for n in names]
             yield pa.RecordBatch.from_arrays(
                 batch.columns + [pa.array(reasons, type=pa.string())] + arrays,
                 names=batch.schema.names + ["reason"] + names,
@@ -213,22 +218,19 @@ def _decode_by_fit(registry: dict[int, str], kept: list[str]):
     """mapInArrow body: decode each body with the newest schema that fits all its bytes."""
     parsed = [(sid, avro_binary.parse_schema(registry[sid])) for sid in sorted(registry, reverse=True)]
 
-    def fitting(value: bytes | None) -> dict:
-        for sid, fields in parsed if value else []:
-            body = value[HEADER_BYTES:]
-            try:
-                row, end = avro_binary.decode(body, fields)
-            except avro_binary.BodyError:
-                continue
-            if body and end == len(body):
-                return {"fits": sid} | {f.name: v for f, v in zip(fields, row)}
-        return {}
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [fitting(value) for value in batch.column("value").to_pylist()]
-            arrays = [pa.array([r.get("fits") for r in rows], pa.int32())]
-            arrays += [pa.array([r.get(n) for r in rows], _ARROW_TYPES[_DECODED_KINDS[n]]) for n in DECODED_FIELDS]
+            values, n = batch.column("value"), batch.num_rows
+            left = np.flatnonzero(pc.fill_null(pc.greater(pc.binary_length(values), HEADER_BYTES), False).to_numpy(zero_copy_only=False))
+            parts: dict[str, list] = {name: [] for name in ("fits", *DECODED_FIELDS)}
+            for sid, fields in parsed:
+                columns, _, exact = _decode_bodies(values, left, fields)
+                columns["fits"] = pa.array(np.full(len(left), sid))
+                for name in parts.keys() & columns.keys():
+                    parts[name].append((left[exact], columns[name].filter(pa.array(exact))))
+                left = left[~exact]
+            arrays = [_in_place(parts["fits"], n, pa.int32())]
+            arrays += [_in_place(parts[name], n, _ARROW_TYPES[_DECODED_KINDS[name]]) for name in DECODED_FIELDS]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *arrays], [*kept, "fits", *DECODED_FIELDS])
 
     return run
@@ -248,26 +250,13 @@ def _decode_fixed(schema_json: str):
     """mapInArrow body: decode every body with one schema, header unchecked,
     bytes after the last field ignored."""
     fields = avro_binary.parse_schema(schema_json)
-    arrow_types = [_ARROW_TYPES[f.kind] for f in fields]
-    names = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [[] for _ in fields]
-            for value in batch.column("value").to_pylist():
-                row = None
-                if value is not None and len(value) > HEADER_BYTES:
-                    try:
-                        row, _ = avro_binary.decode(value[HEADER_BYTES:], fields)
-                    except avro_binary.BodyError:
-                        row = None
-                for i in range(len(fields)):
-                    out[i].append(row[i] if row is not None else None)
-            keep = [batch.column(n) for n in ("topic", "partition", "offset")]
-            yield pa.RecordBatch.from_arrays(
-                keep + [pa.array(c, type=t) for c, t in zip(out, arrow_types)],
-                names=["topic", "partition", "offset"] + names,
-            )
+            # Values without a body start after their end, which leaves nothing to read.
+            columns, _, _ = _decode_bodies(batch.column("value"), np.arange(batch.num_rows), fields)
+            keep = ["topic", "partition", "offset"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keep), *columns.values()], [*keep, *columns])
 
     return run
 
@@ -300,12 +289,8 @@ def _encode_batches(schema_json: str, schema_id: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(n).to_pylist() for n in names]
-            values = [header + avro_binary.encode(row, fields) for row in zip(*columns)]
-            keys = [None if a is None else a.encode("utf-8") for a in batch.column("agent_id").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.binary()), pa.array(values, pa.binary())], names=["key", "value"]
-            )
+            values = avro_binary.encode([batch.column(n) for n in names], fields, header)
+            yield pa.RecordBatch.from_arrays([batch.column("agent_id").cast(pa.binary()), values], ["key", "value"])
 
     return run
 

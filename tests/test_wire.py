@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from runlens.functions import avro_binary
 from runlens.schema import TOPIC_SCHEMA
 from runlens.sources import wire
+from tests import avro_records
 from tests.fixtures import golden_events
 
 # Golden rows 1 and 3, framed with schema id 1; row 3 again with error_code
@@ -41,9 +43,9 @@ def records(spark, values):
 
 def test_helper_decodes_java_bytes():
     v1 = avro_binary.parse_schema(wire.V1_SCHEMA_JSON)
-    assert avro_binary.decode(ROW1_V1[5:], v1) == (ROW1, len(ROW1_V1) - 5)
+    assert avro_records.decode(ROW1_V1[5:], v1) == (ROW1, len(ROW1_V1) - 5)
     v2 = avro_binary.parse_schema(V2_SCHEMA_JSON)
-    assert avro_binary.decode(ROW3_V2[5:], v2)[0] == ROW3 + ("E42",)
+    assert avro_records.decode(ROW3_V2[5:], v2)[0] == ROW3 + ("E42",)
 
 
 def test_helper_rejects_other_schemas():
@@ -63,11 +65,49 @@ def test_helper_round_trip(n, s, maybe, i):
         '{"type":"record","name":"r","fields":[{"name":"a","type":"long"},{"name":"b","type":"string"},'
         '{"name":"c","type":["null","string"]},{"name":"d","type":"int"}]}'
     )
-    body = avro_binary.encode((n, s, maybe, i), fields)
-    assert avro_binary.decode(body, fields) == ((n, s, maybe, i), len(body))
+    body = avro_records.encode((n, s, maybe, i), fields)
+    assert avro_records.decode(body, fields) == ((n, s, maybe, i), len(body))
     if body:
-        with pytest.raises(avro_binary.BodyError):
-            avro_binary.decode(body[:-1], fields)
+        with pytest.raises(avro_records.BodyError):
+            avro_records.decode(body[:-1], fields)
+
+
+def _one_by_one(body, fields):
+    try:
+        return avro_records.decode(body, fields)
+    except avro_records.BodyError:
+        return None
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.text(), st.one_of(st.none(), st.text()), st.integers(-(2**31), 2**31 - 1))), st.randoms())
+def test_columns_equal_single_records(rows, rng):
+    """All records of a batch at once give what each gives alone, also when bytes are damaged on purpose."""
+    fields = avro_binary.parse_schema(
+        '{"type":"record","name":"r","fields":[{"name":"a","type":"long"},{"name":"b","type":"string"},'
+        '{"name":"c","type":["string","null"]},{"name":"d","type":"int"}]}'
+    )
+    columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate([pa.int64(), pa.string(), pa.string(), pa.int32()])]
+    bodies = avro_binary.encode(columns, fields, b"h").to_pylist()
+    assert bodies == [b"h" + avro_records.encode(r, fields) for r in rows]
+    damaged = []
+    for body in bodies:
+        body = bytearray(body)
+        for _ in range(rng.choice([0, 0, 1, 3])):
+            body[rng.randrange(1, len(body))] = rng.choice([0, 1, 2, 0x7F, 0x80, 0xFF, rng.randrange(256)])
+        damaged.append(bytes(body[: rng.choice([len(body), len(body), rng.randrange(len(body) + 1)])]) + b"x" * rng.choice([0, 0, 9]))
+    data, starts, ends = avro_binary.byte_ranges(pa.array([None, *damaged, b"other"], pa.binary())[1:-1])
+    found, ok, stops = avro_binary.decode(data, starts + 1, ends, fields)
+    single = [_one_by_one(body[1:], fields) for body in damaged]
+    assert ok.tolist() == [s is not None for s in single]
+    assert [tuple(c[i].as_py() for c in found) for i in range(len(single))] == [s[0] if s else (None,) * 4 for s in single]
+    assert all(stop - start - 1 == s[1] for stop, start, s in zip(stops, starts, single) if s)
+
+
+def test_null_in_a_required_field_is_an_error():
+    fields = avro_binary.parse_schema('{"type":"record","name":"r","fields":[{"name":"a","type":"long"}]}')
+    with pytest.raises(ValueError, match="a is not nullable"):
+        avro_binary.encode([pa.array([1, None])], fields)
 
 
 def test_unframe_edge_cases(spark):
