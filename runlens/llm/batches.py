@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,24 @@ import pyarrow.compute as pc
 
 PIECE_BYTES = 4_000_000
 
+_held: dict[Hashable, Any] = {}
+
+
+def held(key: Hashable, build: Callable[[], Any]) -> Any:
+    """A large helper such as a compiled vocabulary, built once in each Python process.
+
+    Processes outlive their tasks, so only the helper asked for last is kept.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = build()
+    return _held[key]
+
+
+def let_go() -> None:
+    """Frees the memory of the helper that an earlier task left."""
+    _held.clear()
+
 
 def in_pieces(batches: Iterable[pa.RecordBatch], column: int = 1, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts batches so that the texts in `column` hold about `size` bytes; a longer text stands alone."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runlens.llm.batches import in_pieces
+from runlens.llm.batches import in_pieces, let_go
 from runlens.session import new_run_dir
 
 # Labelled texts that the text model is fitted on.
@@ -112,6 +112,7 @@ def identify_languages(
     kept = ["id", "declared", "suffix", "host", *(["row"] if with_rows else [])]
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in in_pieces(batches):
             found = [model.log_likelihoods(t or b"").tolist() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found, pa.list_(pa.float64()))], [*kept, "text"])
@@ -126,8 +127,8 @@ def identify_languages(
         *([F.struct(*(docs[c] for c in docs.columns)).alias("row")] if with_rows else []),
     )
     schema = T.StructType([texts.schema[c] for c in kept]).add("text", T.ArrayType(T.DoubleType()))
-    texts.mapInArrow(per_batch, schema).write.parquet(path)
-    judged = spark.read.parquet(path).withColumn("guess", F.array_position("text", F.array_max("text")).cast("int") - 1)
+    texts.mapInArrow(per_batch, schema).write.parquet(f"{path}/texts")
+    judged = spark.read.parquet(f"{path}/texts").withColumn("guess", F.array_position("text", F.array_max("text")).cast("int") - 1)
 
     def counted(*keys: str) -> DataFrame:
         votes = F.array(*(F.count_if(F.col("guess") == i) for i in range(n)))
@@ -148,6 +149,10 @@ def identify_languages(
     said = counted("declared").select(
         "declared", F.array(*(F.log((F.col("votes")[i] + 0.5) / (overall[i] + 1.0)) for i in range(n))).alias("said")
     )
+    # Once written, their sizes are known, and while they are small no text moves to meet them.
+    hosts.write.parquet(f"{path}/hosts")
+    said.write.parquet(f"{path}/said")
+    hosts, said = spark.read.parquet(f"{path}/hosts"), spark.read.parquet(f"{path}/said")
     fused = judged.join(hosts, ["host", "suffix"], "left").join(said, "declared", "left").select(
         *(["row"] if with_rows else []), "id", "guess", F.array(*(_sum(F.col("text")[i], F.log(F.coalesce("prior", whole)[i]), F.col("said")[i]) for i in range(n))).alias("weight")
     )

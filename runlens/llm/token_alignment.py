@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.batches import in_pieces
+from runlens.llm.batches import held, in_pieces
 from runlens.llm.token_automaton import byte_letters
 
 # The word pattern of byte-level BPE vocabularies.
@@ -176,7 +176,6 @@ def _aligned_block(
 
 
 ALIGNED_NAMES = ["block", "place", "id", "n_a", "n_b", "n_groups", "groups", "links", "times", "pairs", "docs"]
-_loaded: dict[tuple[str, bytes], tuple[ByteTokens, PieceTokens]] = {}
 
 
 def aligned_tokens(
@@ -206,17 +205,16 @@ def aligned_tokens(
     Block numbers depend on how the rows are dealt to tasks, so write the
     result before it is used twice.
     """
-    files = (byte_tokenizer, piece_model)
+
+    def load() -> tuple[ByteTokens, PieceTokens, GroupWriter]:
+        a, b = ByteTokens(byte_tokenizer), PieceTokens(piece_model)
+        return a, b, GroupWriter(len(a.sizes), len(b.sizes))
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if files not in _loaded:
-            _loaded.clear()
-            _loaded[files] = ByteTokens(byte_tokenizer), PieceTokens(piece_model)
-        a, b = _loaded[files]
-        writer = GroupWriter(len(a.sizes), len(b.sizes)) if digests else None
+        a, b, writer = held((byte_tokenizer, piece_model), load)
         task = TaskContext.get().partitionId()
         for i, piece in enumerate(in_pieces(batches, size=BLOCK_BYTES)):
-            yield _aligned_block(task << 32 | i, piece.column(0), piece.column(1).to_pylist(), a, b, writer)
+            yield _aligned_block(task << 32 | i, piece.column(0), piece.column(1).to_pylist(), a, b, writer if digests else None)
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
         per_batch, ALIGNED_SCHEMA.format("string" if digests else GROUPS_TYPE)

@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.batches import in_pieces, int_lists
+from runlens.llm.batches import held, in_pieces, int_lists
 
 # Unicode white space; Python's own class holds four control characters more.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -196,15 +196,9 @@ class TokenAutomaton:
         return b"".join(map(self.labels.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-_compiled: dict[str, TokenAutomaton] = {}
-
-
 def compiled(definition: str) -> TokenAutomaton:
     """The automaton of a tokenizer file, built once in each process."""
-    if definition not in _compiled:
-        _compiled.clear()
-        _compiled[definition] = TokenAutomaton(definition)
-    return _compiled[definition]
+    return held(definition, lambda: TokenAutomaton(definition))
 
 
 def encode_and_decode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
