@@ -16,10 +16,16 @@ from runlens.sources.tables import read_table
 
 # A passage of over 50 words has over 100 bytes; shorter repeats are left alone.
 REPEATED_BYTES = 101
+# Whole texts pass between Spark and Python in batches of so many rows.
+BATCH_ROWS = "1000"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose text is in none of the languages of the labelled documents."""
+    """Drops documents whose text is in none of the languages of the labelled documents.
+
+    As the first stage, it also sets the session's Arrow batches to a size that suits whole texts.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     model = languages.TextModel.fit(read_table(spark, folder, "documents"), "text", "lang", "doc_id")
     found = languages.identify_languages(
         docs,
