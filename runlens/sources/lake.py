@@ -5,7 +5,7 @@ Layout under the table's root folder:
     data/commit_id=<K>/event_date=<D>/agent_bucket=<B>/   rows written by commit K
     commits/commit_id=<K>/                                one commit log row
     changes/change_id=<N>/                                one table change
-    compacted-<N>/event_date=<D>/agent_bucket=<B>/        rows rewritten by change N
+    compacted/event_date=<D>/version=<V>/agent_bucket=<B>/   a day's rows in files of good size
     data-after-<N>/commit_id=<K>/...                      rows of commits after compaction N
     commit-log-<N>/                                       commit log folded by change N
     commits-after-<N>/commit_id=<K>/                      commit log rows after that
@@ -28,6 +28,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import uuid
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +44,8 @@ from runlens.sources.files import parquet_bytes, path_exists
 
 # Target size of the files written by compaction.
 COMPACTION_TARGET_BYTES = 134_217_728
+# The folder that Spark writes rows without a partition value to.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Commits after which the writer folds the commit log into one file.
 LOG_CHECKPOINT_EVERY = 1000
 
@@ -175,6 +180,19 @@ class EventTable:
         last = self._latest("log_checkpoint")
         return f"{self.root}/commits" if last is None else f"{self.root}/commits-after-{last['change_id']}"
 
+    def _compacted_days(self) -> dict[str, str]:
+        """The version of each day that was compacted."""
+        versions = {}
+        for c in self.changes():
+            if c["kind"] == "compact":
+                versions |= dict.fromkeys(c["detail"]["days"], c["detail"]["version"])
+        return versions
+
+    def _compacted_paths(self, days: Iterable[str] | None = None) -> list[str]:
+        versions = self._compacted_days()
+        chosen = versions if days is None else [d for d in days if d in versions]
+        return [f"{self.root}/compacted/event_date={d}/version={versions[d]}" for d in sorted(chosen)]
+
     def _own_commit_log(self) -> DataFrame | None:
         parts = []
         last = self._latest("log_checkpoint")
@@ -257,32 +275,39 @@ class EventTable:
         return self.history()
 
     # ----- rows -----------------------------------------------------------
-    def _read(self, path: str, partitioned: bool) -> DataFrame:
+    def _read(self, *paths: str, partitioned: bool, base: str | None = None) -> DataFrame:
         fields = list(self.schema().fields)
         if partitioned:
             fields += [T.StructField("event_date", T.DateType()), T.StructField("agent_bucket", T.IntegerType())]
-        return self.spark.read.schema(T.StructType(fields)).parquet(path)
+        reader = self.spark.read.schema(T.StructType(fields))
+        return (reader.option("basePath", base) if base else reader).parquet(*paths)
 
-    def rows(self) -> DataFrame:
-        """All landed rows, including rows of unrecorded commits, with the
-        layout columns when every source has them."""
-        last = self._latest("compact")
+    def _uncompacted(self) -> list[DataFrame]:
+        """Landed rows that no compaction has rewritten yet."""
         parts = []
-        if last is not None:
-            parts.append(self._read(last["detail"]["path"], partitioned=True))
-            # A writer that had not yet seen the compaction may have added
-            # commits to the folder in use before it.
-            previous = last["detail"]["previous_data"]
-            if path_exists(self.spark, previous):
-                late = self._read(previous, partitioned=True)
-                parts.append(late.where(F.col("commit_id") > F.lit(last["detail"]["through_commit"])))
-        else:
+        last = self._latest("compact")
+        if last is None:
             for c in self.changes():
                 if c["kind"] == "attach":
                     parts.append(with_partition_columns(self._read(c["detail"]["events"], partitioned=False)))
+        elif path_exists(self.spark, last["detail"]["previous_data"]):
+            # A writer that had not yet seen the compaction may have added
+            # commits to the folder in use before it.
+            late = self._read(last["detail"]["previous_data"], partitioned=True)
+            parts.append(late.where(F.col("commit_id") > F.lit(last["detail"]["through_commit"])))
         own = self._data_folder()
         if path_exists(self.spark, own):
             parts.append(self._read(own, partitioned=True))
+        return parts
+
+    def rows(self) -> DataFrame:
+        """All landed rows, including rows of unrecorded commits, with the
+        layout columns when every source has them."""
+        parts = self._uncompacted()
+        compacted = self._compacted_paths()
+        if compacted:
+            rows = self._read(*compacted, partitioned=True, base=f"{self.root}/compacted")
+            parts.append(rows.select(*self.columns(), *PARTITION_COLUMNS))
         if not parts:
             empty = T.StructType(
                 self.schema().fields
@@ -381,49 +406,53 @@ class EventTable:
             self.checkpoint_log()
         return commit_id
 
-    def data_bytes(self) -> int:
-        """Bytes of the Parquet files the current rows live in."""
-        paths = []
-        last = self._latest("compact")
-        if last is not None:
-            paths.append(last["detail"]["path"])
-        else:
-            paths += [c["detail"]["events"] for c in self.changes() if c["kind"] == "attach"]
-        if path_exists(self.spark, self._data_folder()):
-            paths.append(self._data_folder())
-        return sum(parquet_bytes(self.spark, p) for p in paths)
-
     def compact(self, target_bytes: int = COMPACTION_TARGET_BYTES) -> DataFrame:
-        """Rewrite the current rows into files near ``target_bytes``.
-
-        The rows keep their commit ids, so every version reads as before;
-        rows of unrecorded commits, which no version shows, are left out. The
-        output keeps the day and bucket folders. Rows are range-partitioned
-        on (day, bucket, event time) into about total/target tasks, so each
-        task writes about one target-sized file and a large bucket is split
-        over several tasks. Commits after the compaction land in a new data
-        folder that is read beside the compacted files; the replaced folders
+        """Rewrite the days that got new rows into files near ``target_bytes``.
+
+        Writers leave small files, one or more for each commit, day and
+        bucket. The days they touched are read with what was compacted of them
+        before and written as new versions; other days stay as they are, and
+        without new commits nothing is written at all.
+
+        The rows keep their commit ids, so every version of the table reads as
+        before; rows of unrecorded commits, which no version shows, are left
+        out. Rows are range-partitioned on (day, bucket, event time) into about
+        total/target tasks, so each task writes about one target-sized file and
+        a large bucket is split over several tasks. Later commits land in a new
+        data folder that is read beside the compacted files; replaced folders
         are no longer read or listed.
         """
         through = self.last_commit_id()
+        fresh = self._uncompacted()
+        named = F.coalesce(F.col("event_date").cast("string"), F.lit(_NULL_FOLDER))
+        layout = reduce(DataFrame.union, [part.select(*PARTITION_COLUMNS) for part in fresh]).distinct().collect() if fresh else []
+        days = sorted({_NULL_FOLDER if r["event_date"] is None else str(r["event_date"]) for r in layout})
+        if not days:
+            return self.current()
         previous_data = self._data_folder()
-        recorded = history.recorded(self.rows(), self.commits().where(F.col("commit_id") <= F.lit(through)))
-        laid_out = with_partition_columns(recorded.select(*self.columns()))
+        recorded = history.recorded(self.rows().where(named.isin(days)), self.commits().where(F.col("commit_id") <= F.lit(through)))
         # Each (day, bucket) folder needs a file of its own, so the write can
         # use up to one task per folder, and no fewer tasks than the target
         # size asks for.
-        folders = laid_out.select(*PARTITION_COLUMNS).distinct().count()
+        sources = [*self._compacted_paths(days), *(f for f in self._uncompacted_folders() if path_exists(self.spark, f))]
         cores = self.spark.sparkContext.defaultParallelism
-        files = max(math.ceil(self.data_bytes() / target_bytes), min(folders, cores), 1)
-        change_id = max([c["change_id"] for c in self.changes()], default=-1) + 1
-        path = f"{self.root}/compacted-{change_id}"
+        files = max(math.ceil(parquet_bytes(self.spark, *sources) / target_bytes), min(len(layout), cores), 1)
+        version = uuid.uuid4().hex[:12]
         (
-            laid_out.repartitionByRange(files, *PARTITION_COLUMNS, "event_time")
+            with_partition_columns(recorded.select(*self.columns(), F.lit(version).alias("version")))
+            .repartitionByRange(files, *PARTITION_COLUMNS, "event_time")
             .sortWithinPartitions(*PARTITION_COLUMNS, "event_time")
-            .write.mode("overwrite")
-            .partitionBy(*PARTITION_COLUMNS)
-            .parquet(path)
+            .write.mode("append")
+            .partitionBy(PARTITION_COLUMNS[0], "version", *PARTITION_COLUMNS[1:])
+            .parquet(f"{self.root}/compacted")
         )
-        detail = {"path": path, "through_commit": through, "files": files, "previous_data": previous_data}
+        written = [d for d in days if path_exists(self.spark, f"{self.root}/compacted/event_date={d}/version={version}")]
+        detail = {"days": written, "version": version, "through_commit": through, "files": files, "previous_data": previous_data}
         self._record_change("compact", detail)
         return self.current()
+
+    def _uncompacted_folders(self) -> list[str]:
+        last = self._latest("compact")
+        if last is None:
+            return [*(c["detail"]["events"] for c in self.changes() if c["kind"] == "attach"), self._data_folder()]
+        return [last["detail"]["previous_data"], self._data_folder()]

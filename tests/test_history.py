@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,10 +77,34 @@ def test_compaction_keeps_rows_and_history(table):
     assert sorted(map(tuple, table.as_of("2024-01-02 12:10:45").collect())) == before
     with pytest.raises(history.NoVersionError):
         table.as_of("2024-01-02 12:09:00")
-    day_folders = table.spark.read.parquet(table.changes()[-1]["detail"]["path"]).select("event_date").distinct()
+    day_folders = table.spark.read.parquet(f"{table.root}/compacted").select("event_date").distinct()
     assert day_folders.count() == 2
 
 
+def _files(table):
+    return {str(p.relative_to(table.root)) for p in Path(table.root).rglob("*.parquet")}
+
+
+def test_second_compaction_writes_no_file(table):
+    table.compact(target_bytes=1024)
+    before = _files(table)
+    table.compact(target_bytes=1024)
+    assert _files(table) == before
+
+
+def test_compaction_rewrites_only_days_with_new_rows(table):
+    table.compact(target_bytes=1024)
+    before = _files(table)
+    later = golden_events(table.spark).where("event_timestamp >= '2024-01-02 11:59:30'")
+    table.append(later, "later run", 0, "later")
+    want = sorted(map(tuple, table.current().collect()), key=repr)
+    table.compact(target_bytes=1024)
+    assert sorted(map(tuple, table.current().collect()), key=repr) == want
+    rewritten = {f for f in _files(table) - before if f.startswith("compacted/")}
+    assert rewritten and all(f.startswith("compacted/event_date=2024-01-02/") for f in rewritten)
+    assert len(want) == 11 + later.count()
+
+
 def test_expiry_keeps_rows(table):
     kept = [r[0] for r in naive_rows(table.expire_snapshots("2024-01-02 12:10:15"))]
     assert sorted(kept) == [1, 2]
