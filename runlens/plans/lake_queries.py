@@ -26,6 +26,7 @@ from runlens.session import new_run_dir
 from runlens.sources import tables, wire
 from runlens.sources.files import write_tasks
 from runlens.sources.lake import COMPACTION_TARGET_BYTES, EventTable
+from runlens.sources.latency_summaries import latency_percentiles_between, summarise_new_events
 from runlens.sources.rollup_store import read_rollup, write_rollup
 
 TRAVEL_TIME = "2025-03-04 12:00:00"
@@ -235,6 +236,19 @@ def latency_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.latency_percentiles_approx(_current(spark, folder))
 
 
+def latency_window_percentiles(
+    spark: SparkSession, folder: str, from_hour="2025-03-03 06:00:00", to_hour="2025-03-05 18:00:00", location: str | None = None
+) -> DataFrame:
+    """Approximate p95 and p99 of latency per model and status between two hours.
+
+    Brings the hourly summaries at ``location`` (by default new ones) up to
+    date with the raw table, then answers from them alone.
+    """
+    path = location or new_run_dir(spark, "latency-summaries")
+    summarise_new_events(tables.agent_events(spark, folder), tables.commits(spark, folder), path)
+    return latency_percentiles_between(spark, path, from_hour, to_hour)
+
+
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Records each consumer group still has to read, per topic partition."""
     return metrics.consumer_lag(tables.wire_records(spark, folder), tables.consumer_offsets(spark, folder))
