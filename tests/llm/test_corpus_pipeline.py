@@ -31,3 +31,15 @@ def test_passages_over_fifty_words_are_cut(spark, odd):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_passages(spark, docs, odd).collect()}
     assert found == {1: (rows[0][1], 9), 2: ("other é", 7), 4: ("", None)}
+
+
+def test_columns_of_any_name_pass_the_stages(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").limit(40)
+    for name in ("is_cut", "row", "kept", "spans"):
+        docs = docs.withColumn(name, F.lit(7))
+    passage = "a passage of many words that two documents share " * 4
+    shared = docs.limit(2).withColumn("text", F.concat(F.lit(passage), F.col("doc_id").cast("string")))
+    found = corpus_pipeline.cut_repeated_passages(spark, shared, odd)
+    assert found.columns == docs.columns
+    assert sorted(len(r.text) == r.n_chars for r in found.collect() if passage not in r.text) == [True]
+    assert corpus_pipeline.keep_known_languages(spark, docs, odd).columns == docs.columns
