@@ -48,14 +48,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages that an earlier document has; documents of which nothing is left go."""
     found = substrings.without_repeats(docs, min_bytes=REPEATED_BYTES, whole_characters=True)
-    cut = F.size("spans") > 0
-    left = found.select("document.*", cut.alias("is_cut"), F.decode("kept", "UTF-8").alias("text"))
-    n_chars = F.when(F.col("is_cut"), F.char_length("text")).otherwise(F.col("n_chars"))
-    return (
-        left.where(~F.col("is_cut") | (F.trim("text") != ""))
-        .withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
-        .select(docs.columns)
-    )
+    cut, text = F.size("spans") > 0, F.decode("kept", "UTF-8")
+    n_chars = F.when(cut, F.char_length(text)).otherwise(F.col("document.n_chars"))
+    changed = {"text": text, "n_chars": n_chars.cast(docs.schema["n_chars"].dataType)}
+    columns = (changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns)
+    return found.where(~cut | (F.trim(text) != "")).select(*columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
