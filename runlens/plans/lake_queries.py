@@ -11,6 +11,7 @@ expiry cutoff 2025-03-03 00:00:00 UTC, the agent 'agent_7' on 2025-03-05.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -333,6 +334,33 @@ def add_event_column(
 ADD_EVENT_COLUMN_SQL = f"SELECT *, CAST(NULL AS DOUBLE) AS cost_usd FROM ({_CURRENT_SQL}) c"
 
 
+def trace_lookup(
+    spark: SparkSession, folder: str, trace_ids: Iterable[str] | None = None, location: str | None = None
+) -> DataFrame:
+    """All events of the given traces, by trace and time, whatever their day.
+
+    Ids are compared exactly; unknown ids and an empty list give no rows. By
+    default the first and the last trace in code point order are looked up, and
+    an unknown one. ``location`` is a raw table whose files have filters of their
+    trace ids; without it, one is written from the stored rows first.
+    """
+    table = EventTable(spark, location) if location else _attached_table(spark, folder, "traced-events")
+    if not location:
+        table.compact()
+    if trace_ids is None:
+        ends = table.current().agg(F.min("trace_id"), F.max("trace_id")).first()
+        trace_ids = [*(i for i in ends if i is not None), "unknown"]
+    return table.traces(trace_ids).orderBy("trace_id", "event_timestamp")
+
+
+TRACE_LOOKUP_SQL = f"""
+WITH c AS ({_CURRENT_SQL})
+SELECT * FROM c
+WHERE trace_id IN ((SELECT min(trace_id) FROM c), (SELECT max(trace_id) FROM c), 'unknown')
+ORDER BY trace_id, event_timestamp
+"""
+
+
 def maintain_event_table(
     spark: SparkSession,
     folder: str,

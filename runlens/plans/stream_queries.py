@@ -10,6 +10,7 @@ Kafka source with the 30-second trigger of ``runlens.streaming.jobs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlens.schema import EVENT_FIELDS
 from runlens.session import new_run_dir
@@ -17,10 +18,16 @@ from runlens.sources import tables, wire
 from runlens.sources.lake import EventTable
 from runlens.sources.rollup_store import read_rollup
 from runlens.streaming import jobs
-from runlens.streaming.topic import file_stream
+from runlens.streaming.topic import file_stream, next_offset
 
 REPORT_TIME = "2025-03-07 18:00:00"
 CATCH_UP = {"availableNow": True}
+# Stored bytes of the topic that one micro-batch decodes when a job catches up.
+BATCH_BYTES = 32 * 2**30
+
+
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    return file_stream(spark, tables.table_path(folder, "wire_records"), max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _registry(spark: SparkSession, folder: str) -> dict[int, str]:
@@ -31,7 +38,7 @@ def _ingest(spark: SparkSession, folder: str, job: str, with_error_code: bool) -
     run = new_run_dir(spark, job)
     table = EventTable(spark, f"{run}/table")
     query = jobs.ingest_raw_events(
-        file_stream(spark, tables.table_path(folder, "wire_records")),
+        _topic(spark, folder),
         table,
         f"{run}/checkpoint",
         _registry(spark, folder),
@@ -57,11 +64,42 @@ def ingest_evolved_events(spark: SparkSession, folder: str) -> DataFrame:
     return table.current().select(*EVENT_FIELDS, "event_timestamp", "error_code")
 
 
+def resume_lost_checkpoint(
+    spark: SparkSession, folder: str, reached: dict[str, dict[str, int]] | None = None
+) -> DataFrame:
+    """The raw-table writer loses its checkpoint midway and goes on with a new one.
+
+    The first run lands each partition's records before the offsets in
+    ``reached`` (by topic and partition; the middle of each by default). The
+    second knows only what the table keeps with its commits. Returns the table's
+    rows: every good record once.
+    """
+    if reached is None:
+        middle = F.floor((F.min("offset") + F.max("offset")) / 2).alias("middle")
+        reached = {}
+        for r in tables.wire_records(spark, folder).groupBy("topic", "partition").agg(middle).collect():
+            reached.setdefault(r["topic"], {})[str(r["partition"])] = r["middle"]
+    run = new_run_dir(spark, "resume-raw")
+    records = _topic(spark, folder)
+    for checkpoint, some in (("lost", records.where(F.col("offset") < next_offset(reached))), ("new", records)):
+        jobs.ingest_raw_events(
+            some,
+            EventTable(spark, f"{run}/table"),
+            f"{run}/checkpoint-{checkpoint}",
+            _registry(spark, folder),
+            dead_letters=f"{run}/dead_letters",
+            with_error_code=True,
+            trigger=CATCH_UP,
+            resume=True,
+        ).awaitTermination()
+    return EventTable(spark, f"{run}/table").current().select(*EVENT_FIELDS, "event_timestamp", "error_code")
+
+
 def _rollup(spark: SparkSession, folder: str, job: str, results: bool) -> tuple[str, str]:
     run = new_run_dir(spark, job)
     store = f"{run}/rollup"
     query = jobs.ingest_rollup(
-        file_stream(spark, tables.table_path(folder, "wire_records")),
+        _topic(spark, folder),
         store,
         f"{run}/checkpoint",
         _registry(spark, folder),

@@ -18,6 +18,9 @@ earlier rows and commits, an added column, an expiry cutoff, a compaction.
 The change and commit logs hold one row per operation or micro-batch, so
 the small reads of them on the driver do not grow with the data.
 
+A commit also records how far the topic had been read, so that a new
+checkpoint can go on there. Files carry Bloom filters of the trace ids.
+
 Where the Iceberg runtime is installed, the same operations are its SQL:
 ``TIMESTAMP AS OF``, ``<table>.snapshots``, ``CALL rewrite_data_files``,
 ``CALL expire_snapshots`` and ``ALTER TABLE ... ADD COLUMN``.
@@ -46,12 +49,25 @@ from runlens.sources.files import parquet_bytes, path_exists
 COMPACTION_TARGET_BYTES = 134_217_728
 # The folder that Spark writes rows without a partition value to.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Trace ids lie all over a file, where its column ranges rule nothing out.
+# The filter's size follows the ids that a file holds.
+_FILE_OPTIONS = {
+    "parquet.bloom.filter.enabled#trace_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+# Spark passes so many values of one IN list to the files' filters one by one.
+_PUSHED_VALUES = 10
 # Commits after which the writer folds the commit log into one file.
 LOG_CHECKPOINT_EVERY = 1000
 
 LOG_SCHEMA = T.StructType(
     COMMIT_SCHEMA.fields
-    + [T.StructField("checkpoint", T.StringType()), T.StructField("added_rows", T.LongType())]
+    + [
+        T.StructField("checkpoint", T.StringType()),
+        T.StructField("added_rows", T.LongType()),
+        # The next offset of every topic partition, as JSON: {topic: {partition: offset}}.
+        T.StructField("next_offsets", T.StringType()),
+    ]
 )
 CHANGE_SCHEMA = T.StructType(
     [
@@ -86,6 +102,7 @@ class EventTable:
         # from the logs once and kept current by ``append``.
         self._last_commit: int | None = None
         self._committed: dict[str, int] | None = None
+        self._next_offsets: dict[str, dict[str, int]] = {}
         self._since_log_checkpoint = 0
 
     # ----- the change log -------------------------------------------------
@@ -228,11 +245,8 @@ class EventTable:
                 attached = self.spark.read.parquet(c["detail"]["commits"]).select(
                     *[f.name for f in COMMIT_SCHEMA.fields]
                 )
-                parts.append(
-                    attached.withColumn("checkpoint", F.lit(None).cast("string")).withColumn(
-                        "added_rows", F.lit(None).cast("long")
-                    )
-                )
+                missing = LOG_SCHEMA.fields[len(COMMIT_SCHEMA.fields) :]
+                parts.append(attached.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in missing)))
         own = self._own_commit_log()
         if own is not None:
             parts.append(own)
@@ -338,6 +352,19 @@ class EventTable:
         one_day = history.agent_day_events(self.rows(), agent_id, day)
         return history.recorded(one_day, self.commits()).select(*self.columns())
 
+    def traces(self, trace_ids: Iterable[str]) -> DataFrame:
+        """Current rows with one of the trace ids, whatever their day.
+
+        Row groups whose Bloom filter or dictionary has none of the ids are not
+        read. That needs an equality per id, which Spark only makes of short lists.
+        """
+        ids = sorted(set(trace_ids))
+        lists = [F.col("trace_id").isin(ids[i : i + _PUSHED_VALUES]) for i in range(0, len(ids), _PUSHED_VALUES)]
+        while len(lists) > 1:  # in pairs, so that the condition is not nested deeply
+            lists = [reduce(Column.__or__, lists[i : i + 2]) for i in range(0, len(lists), 2)]
+        found = self.rows().where(lists[0] if lists else F.lit(False))
+        return history.recorded(found, self.commits()).select(*self.columns())
+
     # ----- writing --------------------------------------------------------
     def last_commit_id(self) -> int:
         """The highest commit id in use, recorded or left in attached rows."""
@@ -356,6 +383,8 @@ class EventTable:
                 .agg(F.max("batch_id").alias("batch_id"))
             )
             self._committed = {r[0]: int(r[1]) for r in newest.collect()}
+            offsets = self.commit_log().where(F.col("next_offsets").isNotNull()).agg(F.max_by("next_offsets", "commit_id"))
+            self._next_offsets = json.loads(offsets.first()[0] or "{}")
             folder = self._commits_folder()
             self._since_log_checkpoint = (
                 self.spark.read.schema(LOG_SCHEMA).parquet(folder).count() if path_exists(self.spark, folder) else 0
@@ -366,19 +395,49 @@ class EventTable:
         self._load_writer_state()
         return batch_id <= self._committed.get(checkpoint, -1)
 
-    def append(self, events: DataFrame, run_id: str, batch_id: int, checkpoint: str) -> int | None:
+    def next_commit_id(self) -> int:
+        """The id that the next commit gets; a failed attempt's id is used again."""
+        self._load_writer_state()
+        return self._last_commit + 1
+
+    def start_offsets(self, checkpoint: str, resume: bool = False) -> dict[str, dict[str, int]]:
+        """The topic offsets at which ``checkpoint`` takes over from a lost one,
+        by topic and partition; empty for one that began with the topic.
+
+        With ``resume``, a checkpoint new to the table takes over where the
+        latest commit ended. That is recorded, so it holds for every later start.
+        """
+        for c in self.changes():
+            if c["kind"] == "resume" and c["detail"]["checkpoint"] == checkpoint:
+                return c["detail"]["next_offsets"]
+        self._load_writer_state()
+        if not resume or checkpoint in self._committed:
+            return {}
+        self._record_change("resume", {"checkpoint": checkpoint, "next_offsets": self._next_offsets})
+        return self._next_offsets
+
+    def append(
+        self,
+        events: DataFrame,
+        run_id: str,
+        batch_id: int,
+        checkpoint: str,
+        next_offsets: dict[str, dict[str, int]] | None = None,
+    ) -> int | None:
         """Append one micro-batch as one commit; idempotent per (checkpoint,
         batch id).
 
         A batch already recorded is skipped. Otherwise the rows are written
         to the folder of the next commit id, replacing what a failed attempt
         of the same commit may have left, and the commit is then recorded.
+        ``next_offsets`` names the topic partitions that the batch read and
+        where to go on in them; the commit records them with all others.
         Returns the commit id, or None when the batch was already committed.
         """
         self._changes = None
         if self.committed_batch(checkpoint, batch_id):
             return None
-        commit_id = self._last_commit + 1
+        commit_id = self.next_commit_id()
         rows = with_partition_columns(events)
         for name in self.columns():
             if name not in rows.columns:
@@ -388,11 +447,14 @@ class EventTable:
         (
             rows.repartitionByRange(*PARTITION_COLUMNS, "event_time")
             .write.mode("overwrite")
+            .options(**_FILE_OPTIONS)
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(folder)
         )
         added = self._read(folder, partitioned=True).count()
-        entry = [(commit_id, _now(), run_id, batch_id, checkpoint, added)]
+        known = self._next_offsets
+        offsets = known | {topic: known.get(topic, {}) | read for topic, read in (next_offsets or {}).items()}
+        entry = [(commit_id, _now(), run_id, batch_id, checkpoint, added, json.dumps(offsets, sort_keys=True))]
         (
             self.spark.createDataFrame(entry, LOG_SCHEMA)
             .coalesce(1)
@@ -400,6 +462,7 @@ class EventTable:
             .parquet(f"{self._commits_folder()}/commit_id={commit_id}")
         )
         self._last_commit = commit_id
+        self._next_offsets = offsets
         self._committed[checkpoint] = batch_id
         self._since_log_checkpoint += 1
         if self._since_log_checkpoint >= LOG_CHECKPOINT_EVERY:
@@ -443,6 +506,7 @@ class EventTable:
             .repartitionByRange(files, *PARTITION_COLUMNS, "event_time")
             .sortWithinPartitions(*PARTITION_COLUMNS, "event_time")
             .write.mode("append")
+            .options(**_FILE_OPTIONS)
             .partitionBy(PARTITION_COLUMNS[0], "version", *PARTITION_COLUMNS[1:])
             .parquet(f"{self.root}/compacted")
         )

@@ -29,6 +29,7 @@ from runlens.sources import wire
 from runlens.sources.files import path_exists
 from runlens.sources.lake import EventTable
 from runlens.sources.rollup_store import RollupStore, hour_label
+from runlens.streaming.topic import next_offset
 
 # Trigger interval of the production jobs.
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
@@ -59,7 +60,7 @@ def claim_target(spark: SparkSession, target: str, checkpoint: str) -> None:
     elif spark.read.text(note).first()[0] != query:
         raise RenewedCheckpoint(
             f"{target} holds batches of an earlier checkpoint at {checkpoint}; restore that checkpoint, or write "
-            "to a new target with a checkpoint at a new path"
+            "to a new target with a checkpoint at a new path (a raw table can be resumed from a new path)"
         )
 
 
@@ -106,6 +107,7 @@ def ingest_raw_events(
     dead_letters: str | None = None,
     with_error_code: bool = False,
     trigger: dict | None = None,
+    resume: bool = False,
 ) -> StreamingQuery:
     """Decode topic records and append them to the raw table, one commit per
     micro-batch, laid out by event day and agent bucket.
@@ -114,6 +116,11 @@ def ingest_raw_events(
     added to the table first when missing, so earlier rows read it as null.
     Undecodable records go to ``dead_letters``; without it the job stops at
     the first one.
+
+    After a checkpoint is lost, ``resume`` lets a new one, at a new path, go on
+    behind the last commit: records of partitions read before are skipped up to
+    the offsets that the table keeps with its commits. A topic's partitions must
+    arrive in the order of their offsets, as they do from Kafka.
     """
     table.create_if_missing()
     if with_error_code and "error_code" not in table.columns():
@@ -121,15 +128,24 @@ def ingest_raw_events(
     run_id = str(uuid.uuid4())
     key = checkpoint_key(checkpoint)
     claimed = set()
+    start = table.start_offsets(key, resume)
+    if start:
+        stream = stream.where(F.col("offset") >= next_offset(start))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not claimed:
             claim_target(table.spark, table.root, checkpoint)
             claimed.add(checkpoint)
+        if table.committed_batch(key, batch_id):
+            return
         classified = wire.classify_records(batch, registry).persist()
         try:
-            _write_dead_letters(classified, dead_letters, f"{key}-{batch_id:010d}")
-            table.append(decoded_events(classified, with_error_code), run_id, batch_id, key)
+            # Named for the commit: what a failed attempt left is replaced, also by another checkpoint.
+            _write_dead_letters(classified, dead_letters, f"{checkpoint_key(table.root)}-{table.next_commit_id():010d}")
+            read: dict[str, dict[str, int]] = {}
+            for r in classified.groupBy("topic", "partition").agg(F.max("offset").alias("last")).collect():
+                read.setdefault(r["topic"], {})[str(r["partition"])] = r["last"] + 1
+            table.append(decoded_events(classified, with_error_code), run_id, batch_id, key, read)
         finally:
             classified.unpersist()
 

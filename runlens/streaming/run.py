@@ -34,6 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--dead-letters")
     parser.add_argument("--table", help="raw table folder (raw job)")
     parser.add_argument("--with-error-code", action="store_true", help="store the version-2 field")
+    parser.add_argument("--resume", action="store_true", help="go on where the table's last commit ended (raw job, new checkpoint)")
+    parser.add_argument("--partitions", type=int, help="partitions of the topic; --resume then starts Kafka behind what was read")
     parser.add_argument("--store", help="rollup store folder (rollup job)")
     parser.add_argument("--dashboard", help="dashboard result folder (rollup job)")
     parser.add_argument("--trigger", default="30 seconds")
@@ -41,22 +43,28 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(f"runlens-{args.job}")
+    table = EventTable(spark, args.table) if args.job == "raw" else None
     if args.files:
         stream = topic.file_stream(spark, args.files, args.max_per_trigger)
     else:
         cores = spark.sparkContext.defaultParallelism
-        stream = topic.kafka_stream(spark, args.bootstrap, args.topic, args.max_per_trigger, min_partitions=cores)
+        start = "earliest"
+        if table and args.resume and args.partitions:
+            offsets = table.start_offsets(jobs.checkpoint_key(args.checkpoint), resume=True)
+            start = topic.kafka_offsets(offsets, args.topic, args.partitions)
+        stream = topic.kafka_stream(spark, args.bootstrap, args.topic, args.max_per_trigger, cores, start)
     registry = wire.registry_of(spark.read.parquet(args.registry))
     trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
     if args.job == "raw":
         query = jobs.ingest_raw_events(
             stream,
-            EventTable(spark, args.table),
+            table,
             args.checkpoint,
             registry,
             dead_letters=args.dead_letters,
             with_error_code=args.with_error_code,
             trigger=trigger,
+            resume=args.resume,
         )
     else:
         results = jobs.DashboardTables(args.dashboard) if args.dashboard else None

@@ -228,3 +228,28 @@ def test_replayed_commits_match_a_brute_force_count(spark, data_root, name):
             first = min((d for d in earlier if seen[d] & set(repeated)), key=order)
             want.append((c, first, len(repeated), len(mine)))
     assert got == sorted(want)
+
+
+def test_trace_lookup_skips_files_without_the_trace(spark, tmp_path):
+    traces = [f"{i * 7919 % 60_000:05d}-trace" for i in range(60_000)]
+    event = golden_events(spark).where("agent_id = 'agent_1'").drop("trace_id").limit(1)
+    ids = spark.createDataFrame([(t,) for t in traces], "trace_id string")
+    # One file for each of six days; every day's ids span the whole range.
+    day = F.substring("trace_id", 5, 1).cast("int") % 6
+    events = event.crossJoin(ids).withColumn("event_timestamp", F.timestamp_seconds(1_700_000_000 + day * 86_400))
+    table = EventTable(spark, str(tmp_path / "traced")).create_if_missing()
+    table.append(events, "run", 0, "ckpt")
+    wanted = [traces[5], traces[5], "12345-TRACE", "unknown"]
+    found = table.traces(wanted)
+    assert [r["trace_id"] for r in found.collect()] == [traces[5]]
+    assert table.traces([]).count() == 0
+    assert table.traces(traces[:500]).count() == 500
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = table.traces(wanted)
+        found.collect()
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        read = [leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(read) <= 20_000

@@ -3,20 +3,24 @@ results equal the batch computation over all records, each counted once."""
 
 from __future__ import annotations
 
+import json
 import os
+import shutil
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from runlens.operators import analytics, dashboard
 from runlens.operators.rollup import minute_rollup
+from runlens.plans import stream_queries
 from runlens.schema import EVENT_FIELDS
 from runlens.sources import tables, wire
 from runlens.sources.lake import EventTable
 from runlens.sources.rollup_store import RollupStore, read_rollup
 from runlens.streaming import jobs
-from runlens.streaming.topic import file_stream
+from runlens.streaming.topic import file_stream, kafka_offsets
 
 AS_OF = "2025-03-07 18:00:00"
 PARTS = 4
@@ -114,6 +118,68 @@ def test_raw_ingest_survives_restart_and_replay(spark, tmp_path, topic_parts, re
     assert [r["total_rows"] for r in snapshots][-1] == got.count()
 
 
+@pytest.fixture(scope="module")
+def one_day(spark, sf001, tmp_path_factory):
+    """A folder of stored tables whose topic log has the records of one day."""
+    folder = tmp_path_factory.mktemp("one-day")
+    log = pq.read_table(tables.table_path(sf001, "wire_records"))
+    days = pc.strftime(log["timestamp"], "%F")
+    pq.write_table(log.filter(pc.equal(days, "2025-03-05")), folder / "wire_records.parquet")
+    shutil.copy(tables.table_path(sf001, "schema_versions"), folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize("recorded", [True, False], ids=["stopped after a commit", "stopped before recording a commit"])
+def test_new_checkpoint_goes_on_behind_the_last_commit(spark, tmp_path, one_day, registry, recorded):
+    source = tmp_path / "source"
+    source.mkdir()
+    root = tmp_path / "table"
+    log = pq.read_table(tables.table_path(one_day, "wire_records"))
+    third = -(-log.num_rows // 3)
+
+    def land(part, checkpoint, resume):
+        pq.write_table(log.slice(part * third, third), source / f"part-{part}.parquet")
+        _run(
+            lambda: jobs.ingest_raw_events(
+                file_stream(spark, str(source)),
+                EventTable(spark, str(root)),
+                str(tmp_path / checkpoint),
+                registry,
+                dead_letters=str(tmp_path / "dead"),
+                with_error_code=True,
+                trigger={"availableNow": True},
+                resume=resume,
+            )
+        )
+
+    land(0, "lost", resume=False)
+    if not recorded:
+        shutil.rmtree(root / "commits" / "commit_id=0")
+    land(1, "new", resume=True)
+    # A later start of the new checkpoint needs no word of the resumption.
+    land(2, "new", resume=False)
+    classified = wire.classify_records(tables.wire_records(spark, one_day), registry)
+    got = EventTable(spark, str(root)).current().select(*EVENT_FIELDS, "event_timestamp", "error_code")
+    assert _multiset(got) == _multiset(jobs.decoded_events(classified, with_error_code=True))
+    place = ["topic", "partition", "offset", "reason"]
+    letters = wire.split_dead_letters(classified)
+    assert _multiset(spark.read.parquet(str(tmp_path / "dead")).select(place)) == _multiset(letters.select(place))
+
+
+def test_resumed_table_does_not_depend_on_the_stop(spark, one_day, registry):
+    classified = wire.classify_records(tables.wire_records(spark, one_day), registry)
+    want = _multiset(jobs.decoded_events(classified, with_error_code=True))
+    first = tables.wire_records(spark, one_day).first()
+    # One partition is finished, the others are not reached.
+    for reached in (None, {first["topic"]: {str(first["partition"]): 10**9}}):
+        assert _multiset(stream_queries.resume_lost_checkpoint(spark, one_day, reached)) == want
+
+
+def test_kafka_offsets_name_every_partition():
+    offsets = kafka_offsets({"runs": {"0": 17, "2": 5}, "other": {"1": 9}}, "runs", 4)
+    assert json.loads(offsets) == {"runs": {"0": 17, "1": -2, "2": 5, "3": -2}}
+
+
 def test_rollup_ingest_and_dashboard_refresh(spark, tmp_path, topic_parts, registry, expected_events):
     source = tmp_path / "source"
     source.mkdir()
