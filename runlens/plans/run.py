@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import argparse
 
-from runlens.plans import lake_queries, rollup_queries, stream_queries, wire_queries
+from runlens.plans import alert_queries, lake_queries, rollup_queries, stream_queries, upkeep_queries, wire_queries
 from runlens.session import build_session
 
-MODULES = (rollup_queries, lake_queries, wire_queries, stream_queries)
+MODULES = (rollup_queries, lake_queries, upkeep_queries, alert_queries, wire_queries, stream_queries)
 
 
 def find_query(name: str):

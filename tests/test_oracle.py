@@ -8,10 +8,10 @@ import os
 
 import pytest
 
-from runlens.plans import lake_queries, rollup_queries, upkeep_queries, wire_queries
+from runlens.plans import alert_queries, lake_queries, rollup_queries, upkeep_queries, wire_queries
 from tests.oracle import assert_same, duck
 
-MODULES = [rollup_queries, lake_queries, upkeep_queries, wire_queries]
+MODULES = [alert_queries, rollup_queries, lake_queries, upkeep_queries, wire_queries]
 # Queries whose result is ordered, and the column the order is descending on.
 DESCENDING = {
     "traffic_last_hour": 0,
