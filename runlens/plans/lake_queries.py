@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runlens.operators import history, metrics
+from runlens.operators import history, metrics, repairs
 from runlens.operators.layout import PARTITION_COLUMNS, write_partitioned
 from runlens.operators.reconcile import reconcile_raw_and_rollup as reconcile
 from runlens.operators.rollup import minute_rollup as build_minute_rollup
@@ -402,6 +402,48 @@ GROUP BY {", ".join(EVENT_FIELDS)}
 """
 
 
+def unify_spellings(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Give each model, tool and status of the raw table one spelling, its most
+    frequent one, in place; returns the table's rows. ``location`` is as in
+    ``maintain_event_table``."""
+    table = EventTable(spark, location) if location else _attached_table(spark, folder, "unified-events")
+    replaced = new_run_dir(spark, "replaced-spellings")
+    repairs.replaced_spellings(table.current()).write.parquet(replaced)
+    spellings = spark.read.parquet(replaced)
+    return table.update(lambda rows: repairs.with_spellings(rows, spellings))
+
+
+_SPELLINGS_SQL = ", ".join(
+    f"""{c}_names AS (
+  SELECT lower(trim({c}, ' ')) AS name, {c} AS spelling FROM c GROUP BY {c}
+  QUALIFY row_number() OVER (PARTITION BY lower(trim({c}, ' ')) ORDER BY COUNT(*) DESC, {c}) = 1)"""
+    for c in repairs.NAME_COLUMNS
+)
+UNIFY_SPELLINGS_SQL = f"""
+WITH c AS ({_CURRENT_SQL}), {_SPELLINGS_SQL}
+SELECT c.* REPLACE (m.spelling AS model, t.spelling AS tool, s.spelling AS status) FROM c
+LEFT JOIN model_names m ON m.name = lower(trim(c.model, ' '))
+LEFT JOIN tool_names t ON t.name = lower(trim(c.tool, ' '))
+LEFT JOIN status_names s ON s.name = lower(trim(c.status, ' '))
+"""
+
+
+def fill_event_costs(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Write the cost of every event's tokens into the raw table's column
+    cost_usd, which is added if missing; returns the table's rows.
+    ``location`` is as in ``maintain_event_table``."""
+    table = EventTable(spark, location) if location else _attached_table(spark, folder, "priced-events")
+    if "cost_usd" not in table.columns():
+        table.add_column("cost_usd", "double")
+    return table.update(lambda rows: repairs.with_costs(rows, tables.model_prices(spark, folder)))
+
+
+FILL_EVENT_COSTS_SQL = f"""
+SELECT c.*, c.input_tokens * p.input_usd_per_token + c.output_tokens * p.output_usd_per_token AS cost_usd
+FROM ({_CURRENT_SQL}) c LEFT JOIN model_prices p ON p.model = c.model
+"""
+
+
 def _append_once(table: EventTable, events: DataFrame, job: str) -> int:
     """Adds events under a commit of their own and returns its id."""
     run = f"{job}-{uuid.uuid4().hex[:12]}"

@@ -32,10 +32,10 @@ import datetime as dt
 import json
 import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -485,10 +485,32 @@ class EventTable:
         data folder that is read beside the compacted files; replaced folders
         are no longer read or listed.
         """
+        return self._rewrite(self._fresh_layout(), lambda rows: rows, target_bytes)
+
+    def update(self, change: Callable[[DataFrame], DataFrame], target_bytes: int = COMPACTION_TARGET_BYTES) -> DataFrame:
+        """Replace the table's rows by what ``change`` makes of them.
+
+        ``change`` returns one row for each row, with a boolean column ``changed``.
+        Days with changed rows are written as new versions, together with those
+        that a compaction would rewrite; other days stay as they are, and without
+        a changed row nothing is written. Rows keep their commit ids, so every
+        version of the table has its rows as before, with the new values.
+
+        ``change`` is applied twice, so what it looks up must not depend on this table.
+        """
+        changed = change(with_partition_columns(self.current())).where("changed")
+        layout = changed.select(*PARTITION_COLUMNS).distinct().collect()
+        return self._rewrite({*layout, *self._fresh_layout()}, change, target_bytes) if layout else self.current()
+
+    def _fresh_layout(self) -> set[Row]:
+        """The days and buckets with rows that no compaction has rewritten yet."""
+        fresh = [part.select(*PARTITION_COLUMNS) for part in self._uncompacted()]
+        return set(reduce(DataFrame.union, fresh).distinct().collect()) if fresh else set()
+
+    def _rewrite(self, layout: set[Row], change: Callable[[DataFrame], DataFrame], target_bytes: int) -> DataFrame:
+        """Write new versions of all days in ``layout``, with their recorded rows as ``change`` returns them."""
         through = self.last_commit_id()
-        fresh = self._uncompacted()
         named = F.coalesce(F.col("event_date").cast("string"), F.lit(_NULL_FOLDER))
-        layout = reduce(DataFrame.union, [part.select(*PARTITION_COLUMNS) for part in fresh]).distinct().collect() if fresh else []
         days = sorted({_NULL_FOLDER if r["event_date"] is None else str(r["event_date"]) for r in layout})
         if not days:
             return self.current()
@@ -502,7 +524,7 @@ class EventTable:
         files = max(math.ceil(parquet_bytes(self.spark, *sources) / target_bytes), min(len(layout), cores), 1)
         version = uuid.uuid4().hex[:12]
         (
-            with_partition_columns(recorded.select(*self.columns(), F.lit(version).alias("version")))
+            with_partition_columns(change(recorded).select(*self.columns(), F.lit(version).alias("version")))
             .repartitionByRange(files, *PARTITION_COLUMNS, "event_time")
             .sortWithinPartitions(*PARTITION_COLUMNS, "event_time")
             .write.mode("append")
