@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -187,6 +188,27 @@ def copies(item: bytes, text: bytes, most: int) -> Iterator[tuple[int, int, int]
             best = None
 
 
+class WordTable:
+    """Finds items that stand in a text verbatim, as whole words."""
+
+    # Bytes of letters and digits, those of all characters beyond ASCII included.
+    IN_WORD = frozenset(byte for byte in range(256) if byte >= 128 or chr(byte).isalnum())
+
+    def __init__(self, items: Iterable[bytes]) -> None:
+        self.automaton = ahocorasick.Automaton()
+        for item in items:
+            # One character for each byte keeps all positions.
+            self.automaton.add_word(item.decode("latin-1"), item)
+        self.automaton.make_automaton()
+
+    def places(self, raw: bytes) -> Iterator[tuple[bytes, int, int]]:
+        if len(self.automaton):
+            for last, item in self.automaton.iter(raw.decode("latin-1")):
+                start, stop = last + 1 - len(item), last + 1
+                if not self.IN_WORD.intersection(raw[max(start - 1, 0) : start] + raw[stop : stop + 1]):
+                    yield item, start, stop
+
+
 def contaminated_spans(
     docs: DataFrame,
     items: DataFrame,
@@ -196,6 +218,7 @@ def contaminated_spans(
     item_text_col: str = "text",
     min_similarity: float = MIN_SIMILARITY,
     recall: float = TARGET_RECALL,
+    short_items: bool = False,
 ) -> DataFrame:
     """The places where documents hold benchmark items, also edited ones.
 
@@ -206,12 +229,14 @@ def contaminated_spans(
     Of copies with as many random edits as `min_similarity` allows, a share
     `recall` is found, and more of those with fewer edits.
 
-    Items shorter than 24 bytes are too short to tell a leak from chance and
-    are left out, like null items; of equal items all are reported. Null and
+    Items shorter than 24 bytes are too short to tell an edited copy from chance.
+    With `short_items` they are found where they stand verbatim as whole words;
+    otherwise they are left out, so that a text does not count as a leak for a
+    common word. Null and empty items are never found; of equal items all are reported. Null and
     empty texts hold nothing. Rows with null or repeated ids are searched like
     others. `items` goes to every task and must be small, as benchmarks are.
     """
-    shortest = GRAMS[-1][0]
+    shortest = 1 if short_items else GRAMS[-1][0]
     rows = items.select(F.col(item_id_col).cast("long"), F.col(item_text_col).cast("binary")).where(F.length(item_text_col) >= shortest).collect()
     ids: dict[bytes, list[int | None]] = {}
     for item_id, text in rows:
@@ -222,6 +247,7 @@ def contaminated_spans(
         some = sorted((t for t in ids if least <= len(t) < upper), key=lambda t: (len(t), t))
         groups += [(some[i : i + _GROUP], n) for i in range(0, len(some), _GROUP)]
         upper = least
+    short = [t for t in ids if len(t) < GRAMS[-1][0]]
 
     def found_in(data: np.ndarray, raw: bytes, begins: np.ndarray, tables: list[GramTable]) -> Iterator[tuple]:
         for table in tables:
@@ -236,15 +262,19 @@ def contaminated_spans(
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [GramTable(some, n, min_similarity, recall) for some, n in groups]
+        words = WordTable(short)
         for batch in in_pieces(batches, size=_PIECE):
             texts = [(t or b"").replace(b"\0", b"\1") for t in batch.column(1).to_pylist()]
             raw = b"\0".join([*texts, b""])
             begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
             found = list(found_in(np.frombuffer(raw, np.uint8), raw, begins, tables)) if raw else []
-            ids = batch.column(0).take(pa.array([f[0] for f in found], pa.int64()))
+            for item, start, stop in words.places(raw):
+                doc = int(np.searchsorted(begins, start, "right")) - 1
+                found += [(doc, item_id, start - int(begins[doc]), stop - int(begins[doc]), 1.0) for item_id in ids[item]]
+            rows = batch.column(0).take(pa.array([f[0] for f in found], pa.int64()))
             types = pa.int64(), pa.int64(), pa.int64(), pa.float64()
             others = [pa.array([f[i + 1] for f in found], t) for i, t in enumerate(types)]
-            yield pa.RecordBatch.from_arrays([ids, *others], ["id", "item_id", "start", "stop", "similarity"])
+            yield pa.RecordBatch.from_arrays([rows, *others], ["id", "item_id", "start", "stop", "similarity"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("body")).mapInArrow(
         per_batch, "id long, item_id long, start long, stop long, similarity double"

@@ -139,7 +139,7 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every place where a document holds a benchmark item."""
     docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
-    return contamination.contaminated_spans(docs, items).withColumnRenamed("id", "doc_id")
+    return contamination.contaminated_spans(docs, items, short_items=True).withColumnRenamed("id", "doc_id")
 
 
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:

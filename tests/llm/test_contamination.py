@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -89,3 +90,20 @@ def test_query_finds_every_item_that_a_document_contains(spark, sf001):
     wanted = {(d.doc_id, i.item_id) for d in docs for i in items if i.text in (d.text or "")}
     found = {(r.doc_id, r.item_id) for r in queries.benchmark_leaks(spark, sf001).collect()}
     assert wanted and wanted <= found and len(found) < 1.2 * len(wanted) + 3
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    items = ["the answer", "answer", "Zoë", "a+b", "", None, "answer"]
+    texts = ["the answer, answers; the answer", "answer", "Zoë said: a+b, not a+bc or ZoëZoë", "the", "", None, "of the\nanswer\0answer"]
+    wanted = []
+    for i, text in enumerate(texts):
+        for n, item in enumerate(items):
+            if item and text:
+                for match in re.finditer(rf"(?<!\w)(?={re.escape(item)}(?!\w))", text):
+                    start = len(text[: match.start()].encode())
+                    wanted.append((i, n, start, start + len(item.encode()), 1.0))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.contaminated_spans(docs, benchmark, short_items=True)
+    assert sorted(map(tuple, found.collect())) == sorted(wanted) and len(wanted) > 10
+    assert contamination.contaminated_spans(docs, benchmark).count() == 0
