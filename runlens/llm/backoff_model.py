@@ -80,6 +80,13 @@ class BackoffAutomaton:
         at = np.minimum(np.searchsorted(self.pairs, move), len(self.pairs) - 1)
         return np.where(self.pairs[at] == move, self.arcs[at], failed)
 
+    def longer_weights(self, lower: np.ndarray, state_counts: np.ndarray, counts: np.ndarray, weight: float) -> np.ndarray:
+        """The weights of moves from states of two words, where `lower` are those from the last word alone.
+
+        Without such an arc in the training texts, this is the failure arc's weight and the lower one.
+        """
+        return np.log10((counts + weight * 10**lower) / (state_counts + weight))
+
 
 class Tokens:
     """The texts of a block as word numbers, each text closed by the end sign."""
@@ -101,6 +108,11 @@ class Tokens:
         self.states[self.starts] = end
         self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
         self.pairs, self.pair_of = np.unique(self.states * len(numbers) + self.words, return_inverse=True)
+        # A text's first word has no pair before it, so it takes part in no triple.
+        self.later = np.ones(len(self.words), bool)
+        self.later[self.starts] = False
+        before = self.pair_of[np.flatnonzero(self.later) - 1]
+        self.triples, self.triple_of = np.unique(before * len(numbers) + self.words[self.later], return_inverse=True)
 
 
 def _sums(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -136,7 +148,7 @@ def score_texts(
     training texts both scores are 0.
 
     The model grows with the corpus and no machine holds all of it: a block of
-    texts asks for the counts of its own words and word pairs, builds the
+    texts asks for the counts of its own words, word pairs and triples, builds the
     automaton from them and follows it from left to right.
     """
     texts = docs.select(
@@ -147,21 +159,24 @@ def score_texts(
     texts, ranges = in_blocks(texts, "id", texts.agg(F.sum(F.length("body"))).first()[0] or 0, BLOCK_BYTES)
 
     def hashed(tokens: Tokens) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
-        """Keys of words and of pairs, each with the order that sorts them."""
+        """Keys of words, pairs and triples, each with the order that sorts them."""
         state, word = np.divmod(tokens.pairs, len(tokens.hashes))
-        both = tokens.hashes, mix(tokens.hashes[state], tokens.hashes[word])
-        return tuple((keys, np.argsort(keys)) for keys in both)
+        pairs = mix(tokens.hashes[state], tokens.hashes[word])
+        state, word = np.divmod(tokens.triples, len(tokens.hashes))
+        return tuple((keys, np.argsort(keys)) for keys in (tokens.hashes, pairs, mix(pairs[state], tokens.hashes[word])))
 
     def count(table: pa.Table) -> pa.Table:
         tokens = Tokens(table.column("body").to_pylist())
         learnt = np.repeat(table.column("training").to_numpy(), tokens.lengths)
         block = table.column("block")[0].as_py()
-        (words, by_word), (pairs, by_pair) = hashed(tokens)
+        (words, by_word), (pairs, by_pair), (triples, by_triple) = hashed(tokens)
         word_counts = np.bincount(tokens.words[learnt], minlength=len(words))
         pair_counts = np.bincount(tokens.pair_of[learnt], minlength=len(pairs))
+        triple_counts = np.bincount(tokens.triple_of[learnt[tokens.later]], minlength=len(triples))
         return pa.concat_tables([
             request(block, 1, words[by_word], word_counts[by_word], ranges),
             request(block, 2, pairs[by_pair], pair_counts[by_pair], ranges, first_range=ranges),
+            request(block, 3, triples[by_triple], triple_counts[by_triple], ranges, first_range=2 * ranges),
         ])
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -172,9 +187,14 @@ def score_texts(
             found = np.empty(len(order), np.int64)
             found[order] = answers_to(answers, step, np.int64)
             counts.append(found)
-        word_counts, pair_counts = counts
+        word_counts, pair_counts, triple_counts = counts
         total = Totals(*totals_of(answers, 1).tolist())
         model = BackoffAutomaton.build(word_counts, tokens.pairs, pair_counts, total, prior_weight)
+        scores = model.weights(tokens.states, tokens.words)
+        before = tokens.pair_of[np.flatnonzero(tokens.later) - 1]
+        scores[tokens.later] = model.longer_weights(
+            scores[tokens.later], pair_counts[before], triple_counts[tokens.triple_of], prior_weight
+        )
         base = np.log10((word_counts + BASE_COUNT) / (total.tokens + BASE_COUNT * (total.words + 1)))
         per_text = lambda values: np.add.reduceat(values, tokens.starts)
         columns = [
@@ -183,7 +203,7 @@ def score_texts(
             per_text((word_counts > 0)[tokens.words].astype(np.int64)),
             np.full(len(tokens.lengths), total.tokens),
             per_text(base[tokens.words]),
-            per_text(model.weights(tokens.states, tokens.words)),
+            per_text(scores),
         ]
         return pa.Table.from_arrays([pa.array(c) for c in columns], schema=_FIELDS)
 

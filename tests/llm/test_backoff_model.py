@@ -15,12 +15,13 @@ from runlens.llm import backoff_model, queries
 
 def plain_scores(rows, weight):
     split = lambda t: [*(t or "").encode().lower().split(), None]
-    words, pairs, states = Counter(), Counter(), Counter()
+    words, pairs, triples = Counter(), Counter(), Counter()
     for _, text, training in rows:
         if training:
             tokens = split(text)
             words.update(tokens)
             pairs.update(zip([None, *tokens], tokens))
+            triples.update(zip([None, *tokens], tokens, tokens[1:]))
     n, v = words.total(), len(words)
     once, twice = (sum(c == k for c in words.values()) for k in (1, 2))
     d = (once + 1) / (once + 2 * twice + 2)
@@ -29,9 +30,10 @@ def plain_scores(rows, weight):
     for i, text, _ in rows:
         tokens = split(text)
         base = sum(math.log10((words[w] + 0.1) / (n + 0.1 * (v + 1))) for w in tokens)
-        score = sum(
-            math.log10((pairs[u, w] + weight * share(w)) / (words[u] + weight)) for u, w in zip([None, *tokens], tokens)
-        )
+        after_one = lambda v, w: (pairs[v, w] + weight * share(w)) / (words[v] + weight)
+        after_two = lambda u, v, w: (triples[u, v, w] + weight * after_one(v, w)) / (pairs[u, v] + weight)
+        score = math.log10(after_one(None, tokens[0]))
+        score += sum(math.log10(after_two(*three)) for three in zip([None, *tokens], tokens, tokens[1:]))
         result[i] = (len(tokens), sum(words[w] > 0 for w in tokens), n, base, score)
     return result
 
