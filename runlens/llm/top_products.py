@@ -13,7 +13,8 @@ CANDIDATES_PER_CELL = 8192
 QUERIES_PER_CELL = 4096
 SEGMENTS = (1, 4, 16)
 _TILE = 1024
-_PAIRS = 500_000
+# Finer bounds pay off only where vectors are much longer than their statistics.
+_WIDTH_PER_SEGMENT = 32
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -32,29 +33,42 @@ def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
     """For each query the `k` other vectors with the largest products, ties to smaller ids: query index, id and product.
 
     Candidates come in tiles, longest vectors first, so the k-th best product
-    so far is soon high. Bounds from ever finer segments discard pairs that
-    cannot reach it, and only survivors are multiplied in full.
+    so far is soon high. Bounds from ever finer segments discard queries and
+    candidates of a tile that cannot reach it, and only what remains is
+    multiplied in full, as one matrix.
     """
-    order = np.argsort(-np.einsum("ij,ij->i", vectors.astype(float), vectors.astype(float)), kind="stable")
-    ids, vectors = ids[order], vectors[order]
-    query_levels = [segment_statistics(queries.astype(float), s) for s in SEGMENTS]
-    slack = 1e-6 + 1e-9 * np.linalg.norm(queries.astype(float), axis=1)
-    threshold = np.full(len(queries), -np.inf)
+    queries_f, vectors_f = queries.astype(float), vectors.astype(float)
+    reach, lengths = np.linalg.norm(queries_f, axis=1), np.linalg.norm(vectors_f, axis=1)
+    # Below this, sums in floating point are exact, and their matrix products many times faster.
+    if reach.max() * lengths.max() < 2**52:
+        queries, vectors = queries_f, vectors_f
+    order = np.argsort(-lengths, kind="stable")
+    ids, vectors, lengths = ids[order], vectors[order], lengths[order]
+    segments = [s for s in SEGMENTS if s == 1 or s * _WIDTH_PER_SEGMENT <= queries.shape[1]]
+    query_levels = [segment_statistics(queries_f, s) for s in segments]
+    slack = 1e-6 + 1e-9 * reach
+    lowest = np.iinfo(np.int64).min
+    threshold = np.full(len(queries), lowest)
     best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     for at in range(0, len(ids), _TILE):
         tile, tile_ids = vectors[at : at + _TILE], ids[at : at + _TILE]
-        levels = [segment_statistics(tile.astype(float), s) for s in SEGMENTS]
-        least = threshold - slack * (1 + np.linalg.norm(tile[0].astype(float)))
-        possible = (query_levels[0] @ levels[0].T >= least[:, None]) & (query_ids[:, None] != tile_ids)
-        q_all, x_all = np.nonzero(possible)
-        found = [best]
-        for start in range(0, len(q_all), _PAIRS):
-            q, x = q_all[start : start + _PAIRS], x_all[start : start + _PAIRS]
-            for ours, theirs in zip(query_levels[1:], levels[1:]):
-                keep = np.einsum("ij,ij->i", ours[q], theirs[x]) >= least[q]
-                q, x = q[keep], x[keep]
-            found.append((q, tile_ids[x], np.einsum("ij,ij->i", queries[q], tile[x])))
-        q, i, score = map(np.concatenate, zip(*found))
+        least = threshold - slack * (1 + lengths[at])
+        rows, columns = np.arange(len(queries)), np.arange(len(tile))
+        for ours, count in zip(query_levels, segments):
+            possible = ours[rows] @ segment_statistics(tile[columns].astype(float), count).T >= least[rows, None]
+            rows, columns = rows[possible.any(axis=1)], columns[possible.any(axis=0)]
+            if not len(rows):
+                break
+        if not len(rows):
+            continue
+        products = queries[rows] @ tile[columns].T
+        products[query_ids[rows, None] == tile_ids[columns]] = lowest
+        enough = threshold[rows]
+        if len(columns) > k:
+            enough = np.maximum(enough, np.partition(products, -k, axis=1)[:, -k].astype(np.int64))
+        q, x = np.nonzero((products >= enough[:, None]) & (products > lowest))
+        found = rows[q], tile_ids[columns[x]], products[q, x].astype(np.int64)
+        q, i, score = map(np.concatenate, zip(best, found))
         order = np.lexsort((i, -score, q))
         q, i, score = q[order], i[order], score[order]
         rank = np.arange(len(q)) - np.searchsorted(q, q)
@@ -88,8 +102,9 @@ def top_products(vectors: DataFrame, queries: Column, k: int, scale: int, id_col
     )
     rows, asking = whole.agg(F.count("*"), F.count_if("asks")).first()
     across, down = max(1, math.ceil(rows / CANDIDATES_PER_CELL)), max(1, math.ceil(asking / QUERIES_PER_CELL))
-    column = F.pmod(F.xxhash64("id"), F.lit(across))
-    row = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(down))
+    # Both sides need keys of one type: equal numbers of other types go to other tasks and never meet.
+    column = F.pmod(F.xxhash64("id"), F.lit(across)).cast("int")
+    row = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(down)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     wanted = whole.where("asks").dropDuplicates(["id"]).select("id", "vector", row.alias("row"), every(across).alias("column"))
     offered = whole.select("id", "vector", column.alias("column"), every(down).alias("row"))
