@@ -7,7 +7,6 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ _MOST_KEPT = 1_000_000
 # these ends. The signs leave out the apostrophe of contractions and the bar in special tokens' names.
 _PARTS = re.compile(r"[a-zA-ZÀ-ÖØ-öø-ÿ]++(?![^ \n!-&(-/:-@\[-`{}~])|[^ \n]+")
 _AT_ONCE = 5_000
+_WORDS_AT_ONCE = 500
 
 
 class PartEncoder:
@@ -44,16 +44,38 @@ class PartEncoder:
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         parts = [_PARTS.findall(text) for text in texts]
+        distinct = set().union(*parts)
+        new = distinct.difference(self.known)
         if len(self.known) > _MOST_KEPT:
-            self.known.clear()
-        new = [part for part in set(chain.from_iterable(parts)) if part not in self.known]
-        for at in range(0, len(new), _AT_ONCE):
-            some = new[at : at + _AT_ONCE]
-            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = array("i", found.ids).tobytes()
+            self.known = {part: self.known[part] for part in distinct - new}
+        words = [part for part in new if part.isalpha()]
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            self._learn_words(words[at : at + _WORDS_AT_ONCE])
+        self._learn([part for part in new if not part.isalpha()])
         end = array("i", [end_id]).tobytes()
         return [np.frombuffer(b"".join((*map(self.known.__getitem__, p), end)), np.int32) for p in parts]
 
+    def _learn(self, parts: list[str]) -> None:
+        for at in range(0, len(parts), _AT_ONCE):
+            some = parts[at : at + _AT_ONCE]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = array("i", found.ids).tobytes()
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encodes words of letters as one text with a digit between, which costs less than a text for each.
+
+        Where the digit's token does not part them all, each is encoded alone.
+        """
+        digit = self.tokenizer.encode("1", add_special_tokens=False).ids
+        text = "".join(f"{word} 1 " for word in words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(ids == digit[0]) if len(digit) == 1 else []
+        if len(ends) != len(words):
+            self._learn(words)
+            return
+        data, stops = ids.tobytes(), (4 * ends).tolist()
+        self.known.update(zip(words, (data[a:b] for a, b in zip([0, *(stop + 4 for stop in stops)], stops))))
+
 
 _encoders: dict[str, PartEncoder] = {}
 

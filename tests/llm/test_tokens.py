@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -51,6 +52,28 @@ def test_part_encoder_gives_the_librarys_tokens(library, texts):
         assert ids.tolist() == [*theirs.encode(text or "", add_special_tokens=False).ids, 2], text
 
 
+def test_part_encoder_encodes_new_words_together(library, monkeypatch):
+    """A call of the library for each word costs more than the word; few stay known when too many are."""
+    theirs = library("word_bpe_49k.json")
+    ours = token_files.PartEncoder(queries.tokenizer_file("word_bpe_49k.json"))
+    monkeypatch.setattr(token_files, "_MOST_KEPT", 100)
+    given = []
+
+    class Counted:
+        encode = staticmethod(theirs.encode)
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return theirs.encode_batch_fast(texts, **options)
+
+    ours.tokenizer = Counted()
+    words = ["".join(p) for p in itertools.product("aeiß", "nrst", "数oé", "xy", "aeiou")]
+    for part in (words[:300], words[200:], words[:50]):
+        text = " ".join(part)
+        assert ours.encode([text, "", text], 2)[2].tolist() == [*theirs.encode(text, add_special_tokens=False).ids, 2]
+    assert len(given) <= 5
+
+
 def test_round_trip_query(spark, odd, library):
     theirs = library("byte_bpe_50k.json")
     docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
