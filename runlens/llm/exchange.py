@@ -31,7 +31,7 @@ ANSWER = "block long, step int, key_range int, answers binary, totals binary"
 _REQUEST_FIELDS = pa.schema(
     [("key_range", pa.int32()), ("block", pa.int64()), ("step", pa.int32()), ("keys", pa.binary()), ("numbers", pa.binary())]
 )
-_ANSWER_FIELDS = pa.schema(
+ANSWER_FIELDS = pa.schema(
     [("block", pa.int64()), ("step", pa.int32()), ("key_range", pa.int32()), ("answers", pa.binary()), ("totals", pa.binary())]
 )
 
@@ -62,6 +62,25 @@ def from_planes(data: bytes, dtype: str | np.dtype | type) -> np.ndarray:
     return np.frombuffer(np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1).T.tobytes(), dtype)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Planes of numbers that are not negative, in the narrowest type that holds them all."""
+    dtype = np.min_scalar_type(int(numbers.max(initial=0)))
+    return bytes([dtype.itemsize]) + to_planes(numbers.astype(dtype))
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return from_planes(data[1:], f"u{data[0]}")
+
+
+def _bounds(ranges: int) -> np.ndarray:
+    return np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+
+
+def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """The range to which each 64-bit key belongs."""
+    return np.searchsorted(_bounds(ranges), keys, side="right")
+
+
 def request(
     block: int, step: int, keys: np.ndarray, numbers: np.ndarray | None, ranges: int, first_range: int = 0
 ) -> pa.Table:
@@ -70,8 +89,7 @@ def request(
     Every range is asked, also those in which the block has no key. Keys of
     another kind take numbers of ranges that begin elsewhere.
     """
-    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
-    cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+    cuts = [0, *np.searchsorted(keys, _bounds(ranges)).tolist(), len(keys)]
     rows = [
         {"key_range": first_range + i, "block": block, "step": step, "keys": to_planes(keys[a:b]), "numbers": b"" if numbers is None else to_planes(numbers[a:b])}
         for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
@@ -104,7 +122,7 @@ def answered(
         parts = np.split(answers, np.cumsum([len(k) for k in keys])[:-1])
         columns = [table.column(c) for c in ("block", "step", "key_range")]
         values = [pa.array(map(to_planes, parts), pa.binary()), pa.array([totals] * len(keys), pa.binary())]
-        return pa.Table.from_arrays([*columns, *values], schema=_ANSWER_FIELDS)
+        return pa.Table.from_arrays([*columns, *values], schema=ANSWER_FIELDS)
 
     return requests.groupBy("key_range").applyInArrow(per_range, ANSWER)
 

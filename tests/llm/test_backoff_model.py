@@ -55,6 +55,42 @@ def test_matches_plain_counts(spark, monkeypatch, block_bytes):
         assert r.base_score == pytest.approx(base) and r.score == pytest.approx(score)
 
 
+def test_followers_of_frequent_pairs_counted_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(backoff_model, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(backoff_model, "FOLLOWED_USES", 40)
+    rng = random.Random(5)
+    texts = [" ".join(f"of the {rng.choice('abcdefghijk')}" for _ in range(rng.randint(1, 30))) for _ in range(60)]
+    rows = [(i, t, i % 3 == 0) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    found = {r.id: r.score for r in backoff_model.score_texts(docs, F.col("training"), prior_weight=3.0).collect()}
+    assert found == pytest.approx({i: wanted[-1] for i, wanted in plain_scores(rows, 3.0).items()})
+
+
+def shuffled_bytes(plan):
+    """What the exchanges of an executed plan wrote; one that is used again counts once."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return shuffled_bytes(plan.plan())
+    if name == "ReusedExchangeExec":
+        return 0
+    written = plan.metrics().apply("shuffleBytesWritten").value() if name == "ShuffleExchangeExec" else 0
+    return written + sum(shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_exchanges_stay_near_the_size_of_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(backoff_model, "BLOCK_BYTES", 500_000)
+    rng = np.random.default_rng(7)
+    ranks = np.minimum(rng.zipf(1.3, 400_000), 200_000).reshape(1000, 400)
+    rows = [(i, " ".join(f"w{x:x}" for x in text)) for i, text in enumerate(ranks.tolist())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = backoff_model.score_texts(docs, F.lit(True))
+    assert len(scores.collect()) == len(rows)
+    written = shuffled_bytes(scores._jdf.queryExecution().executedPlan())
+    assert 0 < written < 2 * sum(len(t) for _, t in rows)
+
+
 def test_the_moves_from_a_state_sum_to_one():
     tokens = np.array([0, 1, 2, 1, 1, 2, 3, 1, 0, 1, 2, 0])  # 0 ends a text, 4 is unknown
     words = np.bincount(tokens, minlength=5)
