@@ -22,8 +22,10 @@ _PARTS = regex.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 _WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-_MOST_KEPT = 1_000_000
-_WORDS_AT_ONCE = 20_000
+# More of these cost less time and more memory, which each of an executor's Python processes takes.
+_MOST_KEPT = 300_000
+_WORDS_AT_ONCE = 5_000
+_TEXT_BYTES = 1_000_000
 _TABLE_BITS = 20
 _END = 255
 
@@ -88,13 +90,18 @@ class TokenAutomaton:
                 if label[:end] not in nodes:
                     nodes[label[:end]] = len(nodes) + 1
                     steps.append((nodes[label[: end - 1]], label[end - 1], len(nodes)))
-        self.tree = np.zeros((len(nodes) + 1, 256), np.int32)
         parents, last, found = np.array(steps).T
-        self.tree[parents, last] = found
+        # Nodes that others follow come first: the rows of the rest are never written and so take no memory.
+        inner = np.zeros(len(nodes) + 1, bool)
+        inner[[0, *parents]] = True
+        number = np.empty(len(inner), np.int64)
+        number[np.argsort(~inner, kind="stable")] = np.arange(len(inner))
+        self.tree = np.zeros((len(inner), 256), np.int32)
+        self.tree[number[parents], last] = number[found]
         # The end of a word; no UTF-8 text has this byte.
-        self.tree[:, _END] = 0
-        self.spelled_at = np.full(len(nodes) + 1, -1)
-        self.spelled_at[[nodes[label] for label in labels.values()]] = list(labels)
+        self.tree[: inner.sum(), _END] = 0
+        self.spelled_at = np.full(len(inner), -1)
+        self.spelled_at[number[[nodes[label] for label in labels.values()]]] = list(labels)
         self.sizes = np.zeros(self.count, np.int64)
         self.sizes[list(labels)] = list(map(len, labels.values()))
 
@@ -177,14 +184,15 @@ class TokenAutomaton:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; the names of added tokens become those tokens."""
-        if len(self.parts) > _MOST_KEPT:
-            self.parts.clear()
         pieces = [self.added_pattern.split(text) if self.added_pattern else [text] for text in texts]
         # Names of added tokens stand at the odd places.
         parts = [[_PARTS.findall(p) if i % 2 == 0 else [p] for i, p in enumerate(split)] for split in pieces]
         plain = set(chain.from_iterable(chain.from_iterable(split[::2] for split in parts)))
+        new = plain - self.parts.keys()
+        if len(self.parts) > _MOST_KEPT:
+            self.parts = {part: self.parts[part] for part in plain - new}
         known = self.parts
-        known.update(self._learn(plain - known.keys()))
+        known.update(self._learn(new))
         names = {name: np.int32(i).tobytes() for name, i in self.added.items()}
         coded = (
             b"".join(b"".join(map((names if i % 2 else known).__getitem__, p)) for i, p in enumerate(split)) for split in parts
@@ -211,7 +219,7 @@ def encode_and_decode(docs: DataFrame, definition: str, id_col: str = "doc_id",
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = compiled(definition)
-        for batch in in_pieces(batches):
+        for batch in in_pieces(batches, size=_TEXT_BYTES):
             ids = automaton.encode([text or "" for text in batch.column(1).to_pylist()])
             decoded = pa.array(map(automaton.decode, ids), pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), int_lists(ids), decoded], ["id", "ids", "decoded"])

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -45,6 +46,20 @@ def test_automaton_gives_the_librarys_tokens(library, texts):
         assert ours.decode(ids) == theirs.decode(wanted, skip_special_tokens=False) == (text or "")
 
 
+def test_automaton_takes_little_memory_for_new_words(monkeypatch):
+    ours = token_automaton.TokenAutomaton(queries.tokenizer_file("byte_bpe_50k.json"))
+    words = ["".join(p) for p in itertools.product("aeio", "nrst", "aeio", "nrst", "aeio", "nrst", "aeio")]
+    tracemalloc.start()
+    first = ours.encode([" ".join(words)])[0].tolist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25_000_000
+    monkeypatch.setattr(token_automaton, "_MOST_KEPT", 100)
+    some = " ".join(words[:50])
+    assert first[:20] == ours.encode([some])[0].tolist()[:20]
+    assert len(ours.parts) == 50
+
+
 def test_part_encoder_gives_the_librarys_tokens(library, texts):
     theirs = library("word_bpe_49k.json")
     ours = token_files.PartEncoder(queries.tokenizer_file("word_bpe_49k.json"))
