@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -18,13 +17,49 @@ from runlens.llm.batches import in_pieces, int_lists
 ROW_GROUP_BYTES = 32_000_000
 PAGE_BYTES = 256_000
 _MOST_KEPT = 1_000_000
-# A word up to white space or a sign, or else all up to white space: tokens never reach across
-# these ends. The signs leave out the apostrophe of contractions and the bar in special tokens' names.
-_PARTS = re.compile(r"[a-zA-ZÀ-ÖØ-öø-ÿ]++(?![^ \n!-&(-/:-@\[-`{}~])|[^ \n]+")
+# A text is cut at these, and between a word of letters after them and the sign that ends it: tokens never reach
+# across. The signs leave out the apostrophe of contractions and the bar in special tokens' names.
+_WHITE = b" \n"
+_SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~"
+_LETTERS = b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Letters from U+00C0 to U+00FF have two bytes: this one, then one of the others.
+_LATIN, _LATIN_ENDS = 0xC3, bytes(b for b in range(0x80, 0xC0) if b not in (0x97, 0xB7))
 _AT_ONCE = 5_000
 _WORDS_AT_ONCE = 500
 
 
+def _among(chosen: bytes) -> np.ndarray:
+    """A table that tells of each byte whether it is one of `chosen`."""
+    return np.isin(np.arange(256), list(chosen))
+
+
+_IS_WHITE, _IS_SIGN, _IS_LETTER, _ENDS_LATIN = map(_among, (_WHITE, _SIGNS, _LETTERS, _LATIN_ENDS))
+
+
+def text_parts(texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+    """The parts of all texts, one after the other, and how many there are up to the end of each text."""
+    coded = [text.encode() for text in texts]
+    joined = b"\n".join([b"", *coded, b""])
+    data = np.frombuffer(joined, np.uint8)
+    letters = _IS_LETTER[data]
+    latin = np.flatnonzero(data == _LATIN)
+    latin = latin[_ENDS_LATIN[data[latin + 1]]]
+    letters[latin] = letters[latin + 1] = True
+    # Parts begin after white space, or at a sign with nothing but letters between it and white space.
+    others = np.flatnonzero(~letters)
+    white = _IS_WHITE[data[others]]
+    gaps = np.diff(others) > 1
+    begins = white.copy()
+    begins[:-1] &= gaps | ~white[1:]
+    begins[-1] = False
+    begins[1:] |= _IS_SIGN[data[others[1:]]] & white[:-1] & gaps
+    places = (others + white)[begins]
+    text = joined.translate(None, _WHITE)
+    offsets = np.append(places - np.cumsum(white)[begins], len(text)).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(places), pa.py_buffer(offsets), pa.py_buffer(text))
+    return parts, np.searchsorted(places, np.cumsum([len(c) + 1 for c in coded]))
+
+
 class PartEncoder:
     """Encodes texts with the tokenizers library, each distinct part once.
 
@@ -43,17 +78,25 @@ class PartEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        parts = [_PARTS.findall(text) for text in texts]
-        distinct = set().union(*parts)
-        new = distinct.difference(self.known)
+        parts, stops = text_parts(texts)
+        found = parts.dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        new = [part for part in distinct if part not in self.known]
         if len(self.known) > _MOST_KEPT:
-            self.known = {part: self.known[part] for part in distinct - new}
+            self.known = {part: self.known[part] for part in distinct if part in self.known}
         words = [part for part in new if part.isalpha()]
         for at in range(0, len(words), _WORDS_AT_ONCE):
             self._learn_words(words[at : at + _WORDS_AT_ONCE])
         self._learn([part for part in new if not part.isalpha()])
-        end = array("i", [end_id]).tobytes()
-        return [np.frombuffer(b"".join((*map(self.known.__getitem__, p), end)), np.int32) for p in parts]
+        # The end of a text is one more part.
+        coded = [*map(self.known.__getitem__, distinct), array("i", [end_id]).tobytes()]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        tokens = pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32))
+        )
+        order = np.insert(found.indices.to_numpy(), stops, len(distinct))
+        ids = tokens.take(pa.array(order)).flatten().to_numpy()
+        return np.split(ids, np.cumsum(sizes[order])[stops + np.arange(len(stops))][:-1])
 
     def _learn(self, parts: list[str]) -> None:
         for at in range(0, len(parts), _AT_ONCE):

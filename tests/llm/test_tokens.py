@@ -67,6 +67,33 @@ def test_part_encoder_gives_the_librarys_tokens(library, texts):
         assert ids.tolist() == [*theirs.encode(text or "", add_special_tokens=False).ids, 2], text
 
 
+def test_parts_end_at_white_space_and_at_signs_after_words():
+    texts = ["", "one, two.three\n\n x's", "  ", "été! 3,4 a×b é÷.", "<|endoftext|> b<|endoftext|>", "tab\tx"]
+    wanted = [
+        [], ["one", ",", "two", ".three", "x's"], [], ["été", "!", "3,4", "a×b", "é÷."], ["<|endoftext|>", "b", "<|endoftext|>"], ["tab\tx"],
+    ]
+    parts, stops = token_files.text_parts(texts)
+    assert parts.to_pylist() == list(itertools.chain.from_iterable(wanted))
+    assert stops.tolist() == list(itertools.accumulate(map(len, wanted)))
+
+
+def test_part_encoder_looks_up_each_distinct_part_once(library):
+    """A look-up for every word of the texts costs more than all else but the tokenizers library."""
+    looked_up = []
+
+    class Counted(dict):
+        def __getitem__(self, part):
+            looked_up.append(part)
+            return super().__getitem__(part)
+
+    ours = token_files.PartEncoder(queries.tokenizer_file("word_bpe_49k.json"))
+    ours.known = Counted()
+    text = "again and again, " * 1000
+    wanted = library("word_bpe_49k.json").encode(text, add_special_tokens=False).ids
+    assert [ids.tolist() for ids in ours.encode([text, text], 2)] == [[*wanted, 2]] * 2
+    assert sorted(looked_up) == [",", "again", "and"]
+
+
 def test_part_encoder_encodes_new_words_together(library, monkeypatch):
     """A call of the library for each word costs more than the word; few stay known when too many are."""
     theirs = library("word_bpe_49k.json")
